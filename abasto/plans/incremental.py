@@ -158,7 +158,8 @@ def _merged_days(store: StoredTables, sales: DataFrame, load_id: str) -> DataFra
 def _merged_products(store: StoredTables, prices: DataFrame, more_than: int) -> DataFrame:
     """The new summary of the products that a load has lines for."""
     stored = store.read(PRICE_COUNTS, matching=prices.select("product").distinct())
-    return summarize_prices(prices.unionByName(stored), more_than)
+    both = prices.unionByName(stored).groupBy("product", "unit_price")
+    return summarize_prices(both.agg(F.sum("lines").alias("lines")), more_than)
 
 
 def _calendar_spans(store: StoredTables, sales: DataFrame) -> tuple[Span, Span]:
