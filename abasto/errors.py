@@ -13,5 +13,9 @@ class NoTrainingDataError(AbastoError):
     """No product has enough history to fit a model on."""
 
 
+class ConcurrentWriteError(AbastoError):
+    """Another job published to the same output while this one was writing."""
+
+
 class ConfigurationError(AbastoError):
     """The Spark session lacks a setting that jobs cannot run safely without."""

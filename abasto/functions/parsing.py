@@ -1,7 +1,7 @@
 """Tolerant readers for the text fields of a sales export. What cannot be read becomes null."""
 
 import datetime
-import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,15 +12,22 @@ MISSING_MARKS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
+# The characters that Unicode classes as white space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0            "
+    "    　"
+)
+
 # A sale date outside these bounds is a typing error.
 EARLIEST_DATE = datetime.date(1678, 1, 1)
 LATEST_DATE = datetime.date(2261, 12, 31)
 
-_NUMBER = r"^\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
-_OUTER_SPACE = r"(?U)^\s++|\s(?<!\s\s)\s*+\z"
+_NUMBER_CHARACTERS = r"^[0-9.eE+\s-]++\z"
+_USUAL_DATE = r"^\d\d/\d\d/\d{4}\z"
 _MONTH_FIRST = r"(\d{1,2})/(\d{1,2})/(\d{4})"
 _YEAR_FIRST = r"(\d{4})-(\d\d)-(\d\d)"
 _TIME_OF_DAY = r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_ANY_DATE = rf"(?s)^(?:(?:{_MONTH_FIRST}|{_YEAR_FIRST})(?:{_TIME_OF_DAY})?\z|.*)"
 
 
 def null_if_missing(text: Column) -> Column:
@@ -29,14 +36,14 @@ def null_if_missing(text: Column) -> Column:
 
 
 def trim_space(text: Column) -> Column:
-    """Remove outer Unicode white space; Spark's ``trim`` leaves tabs and no-break spaces."""
-    return F.regexp_replace(text, _OUTER_SPACE, "")
+    """Remove outer Unicode white space; a plain ``trim`` leaves tabs and no-break spaces."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number. A bare cast would also let ``5d``, ``nan`` and ``inf`` through."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
+    number = F.when(text.rlike(_NUMBER_CHARACTERS), text).try_cast("double")
+    return F.when(number.between(-sys.float_info.max, sys.float_info.max), number)
 
 
 def parse_price(text: Column) -> Column:
@@ -46,10 +53,12 @@ def parse_price(text: Column) -> Column:
 
 def parse_sale_date(text: Column) -> Column:
     """A ``M/d/yyyy`` or ``yyyy-MM-dd`` date that may be padded, quoted or followed by a time."""
-    bare = F.replace(trim_space(text), F.lit('"'))
-    # One pass rewrites either form as year-month-day, and anything else as "--".
-    any_form = rf"(?s)^(?:(?:{_MONTH_FIRST}|{_YEAR_FIRST})(?:{_TIME_OF_DAY})?\z|.*)"
-    day = F.regexp_replace(bare, any_form, "$3$4-$1$5-$2$6").try_cast("date")
+    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
+    # Slower, but rewrites every form as year-month-day, and anything else as "--".
+    rewritten = F.regexp_replace(
+        F.replace(trim_space(text), F.lit('"')), _ANY_DATE, "$3$4-$1$5-$2$6"
+    )
+    day = F.when(text.rlike(_USUAL_DATE), reordered).otherwise(rewritten).try_cast("date")
     return F.when(day.between(EARLIEST_DATE, LATEST_DATE), day)
 
 

@@ -85,7 +85,8 @@ class Ensemble:
         A series is a row with its last ``quantities``, a ``unit_price`` and a number of ``days``.
         The ``recursive`` rule uses ``tail_features`` and sets no indicator. The ``training`` rule
         uses the features of leak-free training and sets the indicators of ``product`` and of the
-        days after ``origin``. The plan is the same size for every horizon.
+        days after ``origin``, whose own season a non-null ``season`` overrides. The plan is the
+        same size for every horizon.
         """
         trees, indicators = self.trees, pa.array(self.indicators, pa.string())
         rule, identity = _RULES[features], features == "training"
@@ -117,7 +118,7 @@ class Ensemble:
             F.greatest("days", F.lit(0)),
             PRODUCT_MEAN,
             indicator_name("product") if identity else F.lit(""),
-            _calendar_indicators(F.col("origin"), F.col("days")) if identity else F.lit(""),
+            _calendar_indicators() if identity else F.lit(""),
         )
         # Marked so that the optimiser neither copies the call into a filter nor runs it twice.
         path = forecast_path.asNondeterministic()(arguments)
@@ -167,16 +168,17 @@ def feature_usage(trees: DataFrame) -> DataFrame:
     )
 
 
-def _calendar_indicators(origin: Column, days: Column) -> Column:
-    """The weekday and season indicator of each forecast day, end to end."""
+def _calendar_indicators() -> Column:
+    """The weekday and season indicator of each forecast day of a series, end to end."""
 
     def of_step(step: Column) -> Column:
-        day = F.date_add(origin, step)
+        day = F.date_add("origin", step)
         return F.array(
-            indicator_name("weekday", weekday_label(day)), indicator_name("season", season_label(day))
+            indicator_name("weekday", weekday_label(day)),
+            indicator_name("season", F.coalesce("season", season_label(day))),
         )
 
-    return F.flatten(F.transform(horizon_steps(days), of_step))
+    return F.flatten(F.transform(horizon_steps(F.col("days")), of_step))
 
 
 def _arrange(nodes: pd.DataFrame) -> tuple[kernels.Trees, list[str]]:

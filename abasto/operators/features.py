@@ -12,10 +12,21 @@ log features   statistics of the logs  logs of the statistics   logs of the stat
 =============  ======================  =======================  ========================
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from abasto.functions.numeric import array_deviation, array_mean, log_or_zero
+from abasto.functions.rolling import (
+    lag_columns,
+    lagged,
+    rolling_mean,
+    rolling_mean_partial,
+    rolling_std,
+    rolling_std_partial,
+    trailing_frame,
+)
 from abasto.operators.ordering import Order, last_rows
 from abasto.operators.sales import HOLDOUT_DAYS
 
@@ -54,28 +65,42 @@ def holdout_rows(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("split") == HOLDOUT)
 
 
-def rolling_features(series: WindowSpec, include_current: bool = True) -> dict[str, Column]:
-    """Lag, mean and sample deviation of quantity and of log quantity; null until a frame is full."""
-    end = 0 if include_current else -1
-    start = end - WINDOW + 1
-    frame = series.rowsBetween(start, end)
-    is_full = F.row_number().over(series) > -start
-    features = {}
-    for prefix, value in (("", "quantity"), ("log_", "log_quantity")):
-        features[f"{prefix}lag_1"] = F.lag(value).over(series)
-        features[f"{prefix}mean_3"] = F.when(is_full, F.avg(value).over(frame))
-        features[f"{prefix}std_3"] = F.when(is_full, F.stddev_samp(value).over(frame))
-    return features
-
+def rolling_features(
+    days: DataFrame, keys: Sequence[str] = ("product",), include_current: bool = True
+) -> DataFrame:
+    """Add the lag, mean and sample deviation of quantity and of log quantity to gap-free days.
 
-def partial_features(series: WindowSpec) -> dict[str, Column]:
-    """The features of an order line, from whatever non-null quantities its frame has."""
-    frame = series.rowsBetween(1 - WINDOW, 0)
-    lag = F.lag("quantity").over(series)
-    mean = F.avg("quantity").over(frame)
-    deviation = F.coalesce(F.stddev_samp("quantity").over(frame), F.lit(0.0))
-    logs = (F.log1p(F.coalesce(lag, F.lit(0.0))), F.log1p(mean), F.log1p(deviation))
-    return dict(zip(HISTORY_FEATURES, (lag, mean, deviation, *logs), strict=True))
+    ``keys`` identify a series. The rolling features are null until their frame is full.
+    """
+    back = 0 if include_current else 1
+    series = Window.partitionBy(*keys).orderBy("sale_date")
+    lags, features = {}, {}
+    for prefix in ("", "log_"):
+        column = f"{prefix}quantity"
+        frame = trailing_frame(column, WINDOW, back)
+        lags |= lag_columns(column, series, WINDOW - 1 + back)
+        features[f"{prefix}lag_1"] = lagged(column, 1)
+        features[f"{prefix}mean_3"] = rolling_mean(frame)
+        features[f"{prefix}std_3"] = rolling_std(frame)
+    return days.withColumns(lags).withColumns(features).drop(*lags)
+
+
+def partial_features(lines: DataFrame) -> DataFrame:
+    """Add the features of order lines that have the ``lag_columns`` of their quantity."""
+    frame = trailing_frame("quantity", WINDOW)
+    return lines.withColumns(
+        {
+            "lag_1": lagged("quantity", 1),
+            "mean_3": rolling_mean_partial(frame),
+            "std_3": rolling_std_partial(frame),
+        }
+    ).withColumns(
+        {
+            "log_lag_1": F.log1p(F.zeroifnull("lag_1")),
+            "log_mean_3": F.log1p("mean_3"),
+            "log_std_3": F.log1p("std_3"),
+        }
+    )
 
 
 def tail_features(state: DataFrame) -> DataFrame:
@@ -110,8 +135,7 @@ def training_features(
     With ``include_current=False`` features use earlier days only, across the split's border.
     """
     keys = ["product", "split"] if include_current else ["product"]
-    series = Window.partitionBy(*keys).orderBy("sale_date")
-    rows = time_split(panel, holdout_days).withColumns(rolling_features(series, include_current))
+    rows = rolling_features(time_split(panel, holdout_days), keys, include_current)
     return drop_warmup(rows).where(F.col("unit_price").isNotNull()).select(*FEATURE_ROW)
 
 

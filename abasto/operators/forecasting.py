@@ -6,12 +6,15 @@ total views are all derived from that array without another shuffle.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abasto.functions.calendar import horizon_steps
-from abasto.functions.numeric import array_mean, array_total, clip_at_zero, round_forecast
+from abasto.functions.numeric import array_mean, array_total, round_forecast
+from abasto.functions.packs import base_name
+from abasto.functions.rolling import lag_columns, trailing_frame
 from abasto.models.ensemble import Ensemble
 from abasto.operators.features import WINDOW, last_quantities
 from abasto.operators.frames import Measured
@@ -25,7 +28,7 @@ from abasto.operators.orders import (
 from abasto.operators.panel import panel_tail
 from abasto.operators.sales import FREQUENT_LINES
 from abasto.operators.skew import join_lookup
-from abasto.session import checkpoint, shuffle_tasks
+from abasto.session import checkpoint, run_concurrently, shuffle_tasks
 
 ENTRY_KEY = ("request_id", "entry_no")
 PRICE_PERCENTS = (80, 90, 100, 110, 120)
@@ -57,7 +60,7 @@ def moving_average_forecast(entries: DataFrame, history: DataFrame) -> DataFrame
 
     def extend(series: Column, _: Column) -> Column:
         tail = F.slice(series, F.greatest(F.size(series) - WINDOW + 1, F.lit(1)), WINDOW)
-        return F.concat(series, F.array(clip_at_zero(round_forecast(array_mean(tail)))))
+        return F.concat(series, F.array(F.greatest(F.lit(0.0), round_forecast(array_mean(tail)))))
 
     state = recent_quantities(history.dropna(subset=["quantity"]))
     path = F.aggregate(
@@ -66,7 +69,8 @@ def moving_average_forecast(entries: DataFrame, history: DataFrame) -> DataFrame
         extend,
         lambda series: F.slice(series, F.size("quantities") + 1, F.size(series)),
     )
-    return join_lookup(entries, state, ["product_name"]).withColumn("path", path)
+    series = _spread(join_lookup(entries, state, ["product_name"]), *ENTRY_KEY)
+    return series.withColumn("path", path)
 
 
 def daily_rows(forecasts: DataFrame, origin: str, *carried: str) -> DataFrame:
@@ -175,7 +179,9 @@ def replay_requests(model: Ensemble, entries: DataFrame, history: DataFrame) ->
 
     ``actual_quantity`` is null for a day that the history does not reach.
     """
-    entries = checkpoint(entries)
+    entries, history = run_concurrently(
+        entries.sparkSession, [partial(checkpoint, entries), partial(checkpoint, history)]
+    )
     state = quantities_as_of(history, entries)
     forecasts = forecast_recursive(model, entries, state, on=["product_name", "request_date"])
     daily = daily_forecasts(forecasts)
@@ -197,7 +203,7 @@ def forecast_panel(model: Ensemble, panel: DataFrame, days: int) -> DataFrame:
     series = (
         last_quantities(panel, "product", ["sale_date"], "sale_date", "unit_price")
         .where(F.size("quantities") == WINDOW)
-        .withColumns({"origin": F.col("sale_date"), "days": F.lit(days)})
+        .withColumns({"origin": F.col("sale_date"), "days": F.lit(days), "season": F.lit(None)})
     )
     return daily_rows(model.forecast(series, features="training"), "origin", "product")
 
@@ -210,6 +216,31 @@ def catalog_forecast(
     return forecast_panel(model, tail.withColumn("unit_price", F.col("modal_price")), days)
 
 
+def forecast_as_trained(model: Ensemble, entries: DataFrame, panel: DataFrame) -> DataFrame:
+    """Like ``forecast_recursive``, but with the inputs that the model saw in training.
+
+    An entry is matched by its base name. It starts from the panel's three days up to the request's
+    date, or the last three if the panel ends sooner. Without a price, it takes that day's.
+    """
+    series = Window.partitionBy("product").orderBy("sale_date")
+    panel = checkpoint(panel.withColumns(lag_columns("quantity", series, WINDOW - 1)))
+    keys = {
+        "product": base_name(F.col("product_name")),
+        "sale_date": F.least("request_date", panel.agg(F.max("sale_date")).scalar()),
+    }
+    entries = checkpoint(entries.withColumns(keys))
+    frame = trailing_frame("quantity", WINDOW)
+    state = (
+        panel.where(frame[0].isNotNull())
+        .join(entries.select(*keys).distinct(), list(keys))
+        .select(*keys, "unit_price", F.array(*frame).alias("quantities"))
+    )
+    price = F.when(F.col("price") > 0, F.col("price")).otherwise(F.col("unit_price"))
+    matched = _spread(join_lookup(entries, state, list(keys)), *ENTRY_KEY)
+    inputs = matched.withColumns({"unit_price": price, "origin": F.col("request_date")})
+    return model.forecast(inputs, features="training")
+
+
 def price_scenarios(
     model: Ensemble,
     history: DataFrame,

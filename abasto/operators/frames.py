@@ -23,8 +23,10 @@ class Measured:
     size_bytes: int
 
 
-def measure(frame: DataFrame) -> Measured:
+def measure(frame: DataFrame | Measured) -> Measured:
     """Checkpoint a table and size it, so that a strategy is chosen on facts, not estimates."""
+    if isinstance(frame, Measured):
+        return frame
     stored = checkpoint(frame)
     variable = [f.name for f in stored.schema if isinstance(f.dataType, _VARIABLE_WIDTH)]
     lengths = [F.sum(F.octet_length(F.col(name).cast("string"))) for name in variable]
@@ -53,5 +55,4 @@ def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFr
     through a generator, so each expression is evaluated once per row.
     """
     kept = [name for name in frame.columns if name not in columns]
-    added = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return frame.select(*kept, F.inline(F.array(added)))
+    return frame.withColumns(dict(columns)).select(*kept, F.inline(F.array(F.struct(*columns))))

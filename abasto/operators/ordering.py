@@ -7,12 +7,13 @@ hand over the little that crosses a block border.
 ``group`` names non-null columns; ``order`` is ascending and unique within a group.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from abasto.operators.frames import measure
+from abasto.functions.rolling import lag_columns
+from abasto.operators.frames import Measured, measure
 from abasto.operators.skew import hot_keys
 from abasto.session import ROWS_PER_TASK, checkpoint, limit, shuffle_tasks
 
@@ -30,7 +31,7 @@ def last_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) -
 
 
 def running_total(
-    rows: DataFrame, group: Sequence[str], order: Order, weight: Column, name: str
+    rows: DataFrame | Measured, group: Sequence[str], order: Order, weight: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``weight`` over the group's rows up to and including each row."""
 
@@ -38,9 +39,9 @@ def running_total(
         window = Window.partitionBy(*keys).orderBy(*order)
         return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
-    measured = measure(rows.withColumn("block", F.lit(0)))
-    if measured.rows <= limit(rows.sparkSession, ROWS_PER_TASK):
-        return measured.frame.withColumn(name, total_within("block", *group)).drop("block")
+    measured = measure(rows)
+    if measured.rows <= limit(measured.frame.sparkSession, ROWS_PER_TASK):
+        return measured.frame.withColumn(name, total_within(*group))
 
     blocks = _sorted_blocks(measured.frame, [*group, *order])
     earlier = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -53,8 +54,8 @@ def running_total(
     )
     return (
         blocks.join(F.broadcast(carried), ["block", *group], "left")
-        .withColumn(name, total_within("block", *group) + F.coalesce("carried", F.lit(0)))
-        .select(*rows.columns, name)
+        .withColumn(name, total_within("block", *group) + F.zeroifnull("carried"))
+        .select(*measured.frame.columns, name)
     )
 
 
@@ -63,23 +64,22 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str)
     return running_total(rows, group, order, F.lit(1), name)
 
 
-def with_trailing_columns(
-    rows: DataFrame,
-    group: Sequence[str],
-    order: Order,
-    lookback: int,
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
+def add_lags(
+    rows: DataFrame, group: Sequence[str], order: Order, column: str, count: int
 ) -> DataFrame:
-    """Add window ``columns`` that look at the current row and at most ``lookback`` before it."""
+    """Add the ``lag_columns`` of ``column``: its values in the group's ``count`` previous rows."""
+
+    def lags_within(*keys: str) -> dict[str, Column]:
+        return lag_columns(column, Window.partitionBy(*keys).orderBy(*order), count)
+
     if hot_keys(rows, group).isEmpty():
-        return rows.withColumns(columns(Window.partitionBy(*group).orderBy(*order)))
+        return rows.withColumns(lags_within(*group))
 
-    sort_key = [*group, *order]
-    blocks = _sorted_blocks(rows, sort_key)
-    # Each block lends its last rows to those after it; this window sees ``lookback`` per block.
-    following = Window.orderBy(*sort_key).rowsBetween(1, lookback)
+    blocks = _sorted_blocks(rows, [*group, *order])
+    # A group's last rows in one block are copied into the next blocks that the group reaches.
+    following = Window.partitionBy(*group).orderBy(*order).rowsBetween(1, count)
     lent = (
-        last_rows(blocks, ["block"], sort_key, lookback)
+        last_rows(blocks, ["block", *group], order, count)
         .withColumn("borrowers", F.collect_set("block").over(following))
         .withColumn("block", F.explode(F.array_except("borrowers", F.array("block"))))
         .select(*blocks.columns, F.lit(True).alias("is_lent"))
@@ -87,7 +87,7 @@ def with_trailing_columns(
     return (
         blocks.withColumn("is_lent", F.lit(False))
         .unionByName(lent)
-        .withColumns(columns(Window.partitionBy("block", *group).orderBy(*order)))
+        .withColumns(lags_within("block", *group))
         .where(~F.col("is_lent"))
         .drop("block", "is_lent")
     )

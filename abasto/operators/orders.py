@@ -7,6 +7,7 @@ and then by line id.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from abasto.functions.rolling import lag_columns
 from abasto.operators.features import (
     HISTORY_FEATURES,
     WINDOW,
@@ -15,7 +16,7 @@ from abasto.operators.features import (
     partial_features,
     rolling_features,
 )
-from abasto.operators.ordering import last_rows, with_trailing_columns
+from abasto.operators.ordering import add_lags, last_rows
 from abasto.operators.panel import calendar_span, densify, fill_zero_demand
 from abasto.operators.sales import FREQUENT_LINES
 from abasto.operators.skew import join_lookup
@@ -88,9 +89,8 @@ def earliest_lines(history: DataFrame, count: int = 20) -> DataFrame:
 
 def history_features(history: DataFrame) -> DataFrame:
     """Every named line with the one-step features of that line and the two before it."""
-    return with_trailing_columns(
-        named_lines(history), ["product_name"], line_order(), WINDOW - 1, partial_features
-    )
+    lines = add_lags(named_lines(history), ["product_name"], line_order(), "quantity", WINDOW - 1)
+    return partial_features(lines).select(*HISTORY_COLUMNS, *HISTORY_FEATURES)
 
 
 def recent_history(history: DataFrame) -> DataFrame:
@@ -101,8 +101,9 @@ def recent_history(history: DataFrame) -> DataFrame:
 def latest_features(history: DataFrame) -> DataFrame:
     """Each product's last row of ``history_features``, computed from its last three lines alone."""
     series = Window.partitionBy("product_name").orderBy(F.desc("recency"))
-    lines = recent_history(history).withColumns(partial_features(series))
-    return lines.where(F.col("recency") == 1).drop("recency")
+    lines = recent_history(history).withColumns(lag_columns("quantity", series, WINDOW - 1))
+    last_lines = lines.where(F.col("recency") == 1)
+    return partial_features(last_lines).select(*HISTORY_COLUMNS, *HISTORY_FEATURES)
 
 
 def recent_quantities(history: DataFrame) -> DataFrame:
@@ -154,12 +155,10 @@ def order_panel_features(history: DataFrame, more_than: int = FREQUENT_LINES) ->
     """Gap-free daily demand of regularly ordered products, with the training features."""
     as_sales = {"product_name": "product", "order_day": "sale_date"}
     daily = checkpoint(daily_orders(history).withColumnsRenamed(as_sales))
-    product = Window.partitionBy("product")
-    regular = daily.withColumn("lines", F.sum("line_count").over(product)).where(
-        F.col("lines") > more_than
-    )
+    lines = F.sum("line_count").over(Window.partitionBy("product"))
+    regular = daily.withColumn("lines", lines).where(F.col("lines") > more_than)
     panel = fill_zero_demand(densify(regular, *calendar_span(daily), values=["quantity"]))
-    rows = drop_warmup(panel.withColumns(rolling_features(product.orderBy("sale_date"))))
+    rows = drop_warmup(rolling_features(panel))
     as_orders = [F.col(ours).alias(theirs) for theirs, ours in as_sales.items()]
     return rows.select(*as_orders, "quantity", *HISTORY_FEATURES)
 

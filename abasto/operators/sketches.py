@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from abasto.operators.cleaning import DEFAULT_RULES, add_fences, drop_incomplete, parse_sales_lines
 from abasto.operators.evaluation import EXTREME_QUANTILE
 from abasto.operators.sales import named_sales
+from abasto.session import shuffle_tasks
 
 # An estimated quantile is off by at most one rank in this many.
 RANK_ACCURACY = 10_000
@@ -21,7 +22,7 @@ def approx_quantity_fences(
 ) -> DataFrame:
     """Estimated quartiles and fences of the complete lines; estimates are not interpolated."""
     quartiles = F.percentile_approx("quantity", [0.25, 0.75], RANK_ACCURACY)
-    estimates = drop_incomplete(parse_sales_lines(raw)).agg(
+    estimates = _in_few_sketches(drop_incomplete(parse_sales_lines(raw))).agg(
         F.count("*").alias("line_count"), quartiles[0].alias("q1"), quartiles[1].alias("q3")
     )
     return add_fences(estimates, multiplier)
@@ -40,7 +41,7 @@ def approx_error_threshold(
 def approx_distinct_products(sales: DataFrame) -> DataFrame:
     """The estimated number of products sold in each month, and in ``all`` of them together."""
     months = (
-        named_sales(sales)
+        _in_few_sketches(named_sales(sales))
         .groupBy(F.trunc("sale_date", "month").alias("month"))
         .agg(
             F.count("*").alias("line_count"),
@@ -69,8 +70,13 @@ def approx_busiest_products(sales: DataFrame, share: float = 0.002) -> DataFrame
     candidates, slots = math.ceil(2 / share), math.ceil(20 / share)
     busiest = F.expr(f"approx_top_k(product, {candidates}, {slots})")
     return (
-        named_sales(sales)
+        _in_few_sketches(named_sales(sales))
         .agg(busiest.alias("busiest"), F.count("*").alias("total_lines"))
         .select(F.inline("busiest").alias("product", "line_estimate"), "total_lines")
         .where(F.col("line_estimate") > F.col("total_lines") * (0.75 * share))
     )
+
+
+def _in_few_sketches(rows: DataFrame) -> DataFrame:
+    """One task merges the sketches of all the others, so their number must not follow the files'."""
+    return rows.coalesce(shuffle_tasks(rows.sparkSession))

@@ -65,7 +65,7 @@ def split_latest_loads(sales: DataFrame, days: int = 7) -> tuple[DataFrame, Data
 def merge_sales(sales: DataFrame, path: str, load_id: str) -> None:
     """Add a load of sale lines, however late, to the stored daily totals."""
     store = StoredTables(sales.sparkSession, path)
-    if not store.find(load_id):
+    if load_id not in store.labels:
         store.commit(load_id, {DAILY_TOTALS: _merged_days(store, sales, load_id)})
 
 
@@ -87,7 +87,7 @@ def refresh_panel(
     """
     spark = sales.sparkSession
     store = StoredTables(spark, path)
-    if store.find(load_id):
+    if load_id in store.labels:
         return
     prices = price_counts(sales)
     days, products, (old_span, span) = run_concurrently(
@@ -123,7 +123,7 @@ def upsert_forecasts(daily: DataFrame, path: str, load_id: str) -> None:
     The latest request wins whenever it is merged, so the order of the loads does not matter.
     """
     store = StoredTables(daily.sparkSession, path)
-    if store.find(load_id):
+    if load_id in store.labels:
         return
     keys = list(CURRENT_FORECASTS.keys)
     offered = last_rows(daily, keys, _PRECEDENCE, 1)
@@ -133,7 +133,7 @@ def upsert_forecasts(daily: DataFrame, path: str, load_id: str) -> None:
 
 
 def _with_latest_change(store: StoredTables, table: Table) -> DataFrame:
-    is_latest = F.col("load_id") == store.current().label
+    is_latest = F.col("load_id").isin(store.labels[-1:])
     change = F.when(is_latest, F.col("change_kind")).otherwise(UNCHANGED)
     return store.read(table).withColumn("change_kind", change).drop("load_id")
 
@@ -143,14 +143,13 @@ def _merged_days(store: StoredTables, sales: DataFrame, load_id: str) -> DataFra
     keys = list(DAILY_TOTALS.keys)
     added = daily_totals(sales)
     amounts = [name for name in added.columns if name not in keys]
-    stored = store.read(DAILY_TOTALS, matching=added.select(*keys))
+    stored = store.read_range(DAILY_TOTALS, sales, "sale_date")
+    change = F.when(F.count("load_id") == 0, INSERTED).when(F.count("*") > 1, UPDATED)
     return (
         added.unionByName(stored, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(
-            *(F.sum(name).alias(name) for name in amounts),
-            F.when(F.count("load_id") > 0, UPDATED).otherwise(INSERTED).alias("change_kind"),
-        )
+        .agg(*(F.sum(name).alias(name) for name in amounts), change.alias("change_kind"))
+        .dropna(subset=["change_kind"])
         .withColumn("load_id", F.lit(load_id))
     )
 

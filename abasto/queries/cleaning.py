@@ -8,7 +8,7 @@ from abasto.plans import cleaning as jobs
 from abasto.queries import inputs
 from abasto.session import fresh_folder
 from abasto.sources.exports import audit_files
-from abasto.sources.tables import read_export_lines, read_table
+from abasto.sources.tables import read_table
 
 
 def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +30,7 @@ def clean_sales_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export table into typed, outlier-free lines in single units, and store them."""
-    return jobs.clean_table(read_export_lines(spark, data_dir), fresh_folder(spark, "clean-sales"))
+    return jobs.clean_table(inputs.export_lines(spark, data_dir), fresh_folder(spark, "clean-sales"))
 
 
 def history_csv_handover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,34 +40,34 @@ def history_csv_handover(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every export line with typed values, null where a field is missing or unreadable."""
-    lines = cleaning.parse_sales_lines(read_export_lines(spark, data_dir))
+    lines = cleaning.parse_sales_lines(inputs.export_lines(spark, data_dir))
     return lines.select("line_id", *cleaning.PARSERS)
 
 
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The absent and the unreadable fields in each critical column of the export."""
-    return cleaning.missing_value_profile(read_export_lines(spark, data_dir))
+    return cleaning.missing_value_profile(inputs.export_lines(spark, data_dir))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many export lines each cleaning rule removes, and how many remain."""
-    return Cleaning(read_export_lines(spark, data_dir)).funnel()
+    return Cleaning(inputs.export_lines(spark, data_dir)).funnel()
 
 
 def rejected_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return each dropped line with its original text and the reason."""
-    raw = read_export_lines(spark, data_dir)
+    raw = inputs.export_lines(spark, data_dir)
     return jobs.quarantine_lines(raw, fresh_folder(spark, "rejected-lines"))
 
 
 def quantity_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles and outlier fences of sold quantities, and the lines beyond them."""
-    return Cleaning(read_export_lines(spark, data_dir)).fence_report()
+    return Cleaning(inputs.export_lines(spark, data_dir)).fence_report()
 
 
 def product_cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the lines and units that the global rules discard, and whether it is kept."""
-    return Cleaning(read_export_lines(spark, data_dir)).product_loss()
+    return Cleaning(inputs.export_lines(spark, data_dir)).product_loss()
 
 
 def pack_clauses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +82,7 @@ def pack_clauses_whole_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_packs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every complete export line in single units, bulk orders and rare products included."""
-    lines = cleaning.parse_sales_lines(read_export_lines(spark, data_dir))
+    lines = cleaning.parse_sales_lines(inputs.export_lines(spark, data_dir))
     return packs.normalize_packs(cleaning.drop_incomplete(lines)).select(
         "line_id", "product", "sale_date", "packs", "pack_price", "factor", "quantity", "unit_price"
     )

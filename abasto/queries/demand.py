@@ -8,7 +8,6 @@ from abasto.plans import incremental
 from abasto.plans.training import publish_manifest
 from abasto.queries import inputs
 from abasto.session import checkpoint, fresh_folder
-from abasto.sources.tables import read_export_lines
 
 
 def history_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,7 +32,7 @@ def demand_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_sales_to_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The demand panel straight from the uncleaned export."""
-    clean = sales.forget_blank_names(clean_sales(read_export_lines(spark, data_dir)))
+    clean = sales.forget_blank_names(clean_sales(inputs.export_lines(spark, data_dir)))
     return panel.build_panel(checkpoint(clean.drop("weekday", "season", "log_quantity")))
 
 

@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from abasto.operators import sketches
 from abasto.queries import inputs
-from abasto.sources.tables import read_export_lines
 
 
 def approx_quantity_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quartiles and outlier fences of sold quantities."""
-    return sketches.approx_quantity_fences(read_export_lines(spark, data_dir))
+    return sketches.approx_quantity_fences(inputs.export_lines(spark, data_dir))
 
 
 def approx_error_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

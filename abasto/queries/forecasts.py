@@ -66,6 +66,16 @@ def forecast_requests_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.daily_forecasts(_requested_forecasts(spark, data_dir))
 
 
+def forecast_requests_as_trained(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests forecast from daily demand, product identity and calendar, as in training."""
+    forecasts = forecasting.forecast_as_trained(
+        inputs.stored_model(spark, data_dir),
+        inputs.entries(spark, data_dir),
+        inputs.panel(spark, data_dir),
+    )
+    return forecasting.daily_forecasts(forecasts)
+
+
 def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests answered without a model, by a recursive mean of three values."""
     entries, history = inputs.entries(spark, data_dir), inputs.history(spark, data_dir)

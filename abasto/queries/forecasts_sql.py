@@ -4,7 +4,7 @@ The model is not walked here. Each leaf becomes the box of inputs that reach it,
 is the sum over the boxes that contain it.
 """
 
-from abasto.queries.cleaning_sql import season, weekday
+from abasto.queries.cleaning_sql import base_name, season, weekday
 from abasto.queries.demand_sql import (
     DEMAND_PANEL,
     HISTORY_FEATURES,
@@ -191,7 +191,7 @@ FROM ({REQUEST_ENTRIES}) JOIN (
 )
 
 _PANEL_TAILS = f"""
-SELECT product, modal_price AS unit_price, max(sale_date) AS origin, 30 AS days,
+SELECT product, modal_price AS unit_price, max(sale_date) AS origin, 30 AS days, NULL AS asked_season,
     list(quantity ORDER BY sale_date)[-3:] AS quantities
 FROM ({DEMAND_PANEL}) JOIN ({PRODUCT_SUMMARY}) USING (product)
 GROUP BY product, modal_price HAVING count(*) >= 3"""
@@ -202,12 +202,28 @@ SELECT *, [{log_or("value", "0")} FOR value IN quantities] AS logs,
     {sample_deviation("quantities")} AS std_3,
     logs[-1] AS log_lag_1, list_avg(logs) AS log_mean_3, {sample_deviation("logs")} AS log_std_3,
     ['product_' || product, 'weekday_' || {weekday("origin + step + 1")},
-        'season_' || {season("origin + step + 1")}] AS active
+        'season_' || coalesce(asked_season, {season("origin + step + 1")})] AS active
 FROM walk WHERE step < days""")
 
+_PANEL_SERIES = "product, unit_price, origin, asked_season::VARCHAR AS asked_season"
+
 CATALOG_FORECAST = f"""
 SELECT product, step, origin + step AS forecast_date, predicted_quantity
-FROM ({_recursion(_PANEL_TAILS, "product, unit_price, origin", _PANEL_STEP)})"""
+FROM ({_recursion(_PANEL_TAILS, _PANEL_SERIES, _PANEL_STEP)})"""
+
+_ENTRIES_ON_PANEL = f"""
+SELECT request_id, entry_no, product_name, product, days, request_date AS origin,
+    entry.season AS asked_season, list(quantity ORDER BY sale_date)[-3:] AS quantities,
+    last(if(price > 0, price, unit_price) ORDER BY sale_date) AS unit_price
+FROM (SELECT *, {base_name("product_name")} AS product FROM ({REQUEST_ENTRIES})) entry
+JOIN ({DEMAND_PANEL}) USING (product)
+WHERE sale_date <= request_date GROUP BY ALL HAVING count(*) >= 3"""
+
+_ENTRY_SERIES = f"request_id, entry_no, product_name, {_PANEL_SERIES}"
+
+FORECASTS_AS_TRAINED = f"""
+SELECT request_id, entry_no, step, product_name, origin + step AS forecast_date, predicted_quantity
+FROM ({_recursion(_ENTRIES_ON_PANEL, _ENTRY_SERIES, _PANEL_STEP)})"""
 
 HISTORY_WITH_FORECAST = f"""
 SELECT request_id, entry_no, (1 - recency)::INT AS step, product_name, 'actual' AS kind,

@@ -5,6 +5,8 @@ to all files. So exports arrive as *deliveries*, one row per file with its whole
 split under its own header. ``read_raw_sales`` is for exports that share one layout.
 """
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,8 @@ EXPORT_HEADERS = {
 }
 EXPORT_FIELDS = tuple(EXPORT_HEADERS.values())
 
+DELIVERY_COLUMNS = ("file_id", "file_name", "arrived_at", "content")
+
 # Every field is declared as text: typing, and the accounting of what fails, belong to cleaning.
 RECORD_SCHEMA = ", ".join(f"{name} string" for name in ("line_label", *EXPORT_FIELDS))
 
@@ -61,15 +65,13 @@ def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_files(deliveries: DataFrame) -> DataFrame:
-    """One row per file: ``deliveries``, ``status``, ``missing_headers`` and its ``records``.
+    """Each delivery's ``status``, ``missing_headers`` and ``records``, in place of its content.
 
     ``positions`` tells where the required headers stand, and ``width`` how many headers there are.
     """
-    columns = ["file_id", "file_name", "arrived_at", "content"]
-    require_columns(deliveries, columns, "The deliveries table")
+    require_columns(deliveries, DELIVERY_COLUMNS, "The deliveries table")
     text = F.regexp_replace(F.coalesce("content", F.lit("")), _BYTE_ORDER_MARK, "")
-    once = deliveries.groupBy(*columns).agg(F.count("*").alias("deliveries"))
-    split = with_columns_once(once, {"lines": F.regexp_extract_all(text, F.lit(_RECORD), 0)})
+    split = with_columns_once(deliveries, {"lines": F.regexp_extract_all(text, F.lit(_RECORD), 0)})
 
     header = F.coalesce(F.transform(_fields(F.get("lines", 0)), _unquoted), F.array())
     split = with_columns_once(split.drop("content"), {"header": header})
@@ -94,31 +96,34 @@ def split_files(deliveries: DataFrame) -> DataFrame:
 
 
 def audit_files(deliveries: DataFrame) -> DataFrame:
-    """Per file: how often it came, whether its header is usable, and its malformed records."""
+    """Per file: how often it came, whether its header is usable, and its malformed records.
+
+    Every delivery is checked where it is read, so only the findings are shuffled.
+    """
     widths = F.transform("records", lambda record: F.size(_fields(record)))
+    findings = {
+        "record_count": F.size("widths").cast("bigint"),
+        "short_records": _count_where("widths", lambda fields: fields < F.col("width")),
+        "long_records": _count_where("widths", lambda fields: fields > F.col("width")),
+    }
+    reported = ["status", "missing_headers", *findings]
     return (
         split_files(deliveries)
         .withColumn("widths", widths)
-        .select(
-            "file_id",
-            "file_name",
-            "deliveries",
-            "status",
-            "missing_headers",
-            F.size("widths").cast("bigint").alias("record_count"),
-            _count_where("widths", lambda n: n < F.col("width")).alias("short_records"),
-            _count_where("widths", lambda n: n > F.col("width")).alias("long_records"),
-        )
+        .withColumns(findings)
+        .groupBy("file_id", "file_name", *reported)
+        .agg(F.count("*").alias("deliveries"))
+        .select("file_id", "file_name", "deliveries", *reported)
     )
 
 
 def split_records(deliveries: DataFrame) -> DataFrame:
-    """One row per record of each usable file, and one per unusable file.
+    """One row per record of each usable file, and one per unusable file; each file counts once.
 
     An accepted record has a null ``reason`` and the columns of ``RECORD_SCHEMA``. Other rows have
     a ``reason`` (empty, missing_headers or too_many_fields) and a ``detail`` to repair them by.
     """
-    files = split_files(deliveries)
+    files = split_files(deliveries.distinct())
     usable_records = F.when(F.col("status") == "ok", F.col("records"))
     records = (
         files.select("*", F.posexplode_outer(usable_records).alias("at", "record"))
@@ -129,19 +134,18 @@ def split_records(deliveries: DataFrame) -> DataFrame:
 
     is_long = F.size("fields") > F.col("width")
     places = [F.lit(0), *(F.get("positions", at).cast("int") for at in range(len(EXPORT_FIELDS)))]
-    values = F.struct(*(null_if_missing(_unquoted(F.get("fields", at))) for at in places))
+    values = [null_if_missing(_unquoted(F.get("fields", at))) for at in places]
+    reason = F.when(F.col("status") != "ok", F.col("status")).when(is_long, "too_many_fields")
+    absent = F.when(F.col("status") == "missing_headers", F.array_join("missing_headers", ", "))
+    records = records.withColumn("values", F.struct(*values).cast(f"struct<{RECORD_SCHEMA}>"))
     return records.select(
         "file_id",
         "file_name",
         "arrived_at",
         (F.col("at") + 1).alias("record_no"),
-        F.when(F.col("status") != "ok", F.col("status"))
-        .when(is_long, "too_many_fields")
-        .alias("reason"),
-        F.when(F.col("status") == "missing_headers", F.array_join("missing_headers", ", "))
-        .when(is_long, F.col("record"))
-        .alias("detail"),
-        F.inline(F.array(values.cast(f"struct<{RECORD_SCHEMA}>"))),
+        reason.alias("reason"),
+        absent.when(is_long, F.col("record")).alias("detail"),
+        "values.*",
     )
 
 
@@ -168,5 +172,5 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).otherwise(field)
 
 
-def _count_where(values: str, condition) -> Column:
+def _count_where(values: str, condition: Callable[[Column], Column]) -> Column:
     return F.size(F.filter(values, condition)).cast("bigint")

@@ -1,6 +1,7 @@
 """Small files and listings on any file system that Spark can reach."""
 
 import json
+import re
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
+def any_starts_with(spark: SparkSession, prefix: str) -> bool:
+    """Whether some file's path begins with ``prefix``."""
+    system, pattern = _locate(spark, f"{escape_glob(prefix)}*")
+    return bool(system.globStatus(pattern))
+
+
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file; fails if the path is taken."""
     system, location = _locate(spark, path)

@@ -21,7 +21,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abasto.errors import InputError
+from abasto.errors import ConcurrentWriteError, InputError
 from abasto.session import run_concurrently
 from abasto.sources import files
 
@@ -80,13 +80,21 @@ class Output:
         return versions[-1]
 
     @contextmanager
-    def publish(self, label: str = "run") -> Iterator[Version]:
-        """Yield a new version to write into; it becomes current if the block ends normally."""
+    def publish(self, label: str = "run", after: int | None = None) -> Iterator[Version]:
+        """Yield a new version to write into; it becomes current if the block ends normally.
+
+        It follows version number ``after``, by default the current one, and is refused if another
+        version has taken that place by then.
+        """
         if not re.fullmatch(_LABEL, label):
-            raise ValueError(f"A label holds only letters, digits, dots and hyphens: {label!r}")
-        number = max((version.number for version in self.versions()), default=0) + 1
-        name = f"{number:08d}_{label}_{uuid.uuid4().hex[:8]}"
-        yield Version(number, label, f"{self.path}/{name}")
+            raise InputError(f"A label holds only letters, digits, dots and hyphens: {label!r}")
+        if after is None:
+            after = max((version.number for version in self.versions()), default=0)
+        number = f"{after + 1:08d}"
+        name = f"{number}_{label}_{uuid.uuid4().hex[:8]}"
+        yield Version(after + 1, label, f"{self.path}/{name}")
+        if files.any_starts_with(self.spark, f"{self.path}/_commits/{number}_"):
+            raise ConcurrentWriteError(f"Another job has published to {self.path} meanwhile")
         files.write_text(self.spark, f"{self.path}/_commits/{name}", "")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

@@ -1,6 +1,5 @@
 """The wholesaler's Parquet tables: declared schemas, batch readers and stream readers."""
 
-import re
 from functools import reduce
 from typing import NamedTuple
 
@@ -35,9 +34,8 @@ SCHEMAS = {
     ),
 }
 
-# Spark makes no file split smaller than this.
+# By default Spark makes no file split smaller than this.
 _SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-_WORTH_SPREADING_BYTES = 1024 * 1024
 
 
 class OrderTables(NamedTuple):
@@ -85,18 +83,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``raw_sales`` table, spread over all cores if it is too small for Spark to split.
+    """The ``raw_sales`` table, spread over all cores if its splits would leave most of them idle.
 
-    Its text compresses well and is costly to parse, so even a few megabytes are worth sharing out.
+    Its text compresses well and is costly to parse, so even a megabyte is worth sharing out. A
+    large table is never shuffled for this.
     """
     lines = read_table(spark, data_dir, "raw_sales")
     cores = spark.sparkContext.defaultParallelism
     if len(lines.inputFiles()) >= cores:
         return lines
-    size = files.size_of(spark, table_path(data_dir, "raw_sales"))
-    if _WORTH_SPREADING_BYTES < size < cores * _SMALLEST_SPLIT_BYTES / 2:
-        return lines.repartition(cores, *lines.columns[1:])
-    return lines
+    splits = files.size_of(spark, table_path(data_dir, "raw_sales")) / _SMALLEST_SPLIT_BYTES
+    return lines.repartition(cores, "line_id") if 0.25 < splits < cores / 2 else lines
 
 
 def read_order_tables(spark: SparkSession, data_dir: str) -> OrderTables:
@@ -117,5 +114,5 @@ def stream_table(
     # Without these, a file with an old modification time is skipped, and a table that is a single
     # file is refused unless it is named by a pattern.
     reader = reader.option("maxFileAge", "36500d")
-    literal = re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
+    literal = files.escape_glob(path)
     return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")

@@ -27,7 +27,7 @@ def track_accuracy(log: DataFrame, path: str, interval: str | None = None) -> St
     keys = list(DAILY_ACCURACY.keys)
 
     def handle(batch: DataFrame, store: StoredTables) -> dict[Table, DataFrame]:
-        errors = checkpoint(usable_predictions(store.unseen(batch, SEEN_ROWS, SEEN_ROWS.columns)))
+        errors = checkpoint(usable_predictions(store.unseen(batch, SEEN_ROWS)))
         percent_error = symmetric_percent_error(F.col("quantity"), F.col("predicted_units"))
         sums = {
             "row_count": F.count("*"),

@@ -51,7 +51,7 @@ def ingest_exports(deliveries: DataFrame, path: str, interval: str | None = None
     """
 
     def handle(batch: DataFrame, store: StoredTables) -> dict[Table, DataFrame]:
-        fresh = store.unseen(batch, SEEN_FILES, ["file_id"])
+        fresh = store.unseen(batch, SEEN_FILES)
         records = checkpoint(exports.split_records(fresh))
         return {
             TYPED_LINES: parse_sales_lines(exports.accepted_records(records)),
@@ -79,7 +79,7 @@ def saved_fences(spark: SparkSession, path: str) -> Fences:
 
 
 def clean_lines(
-    raw: DataFrame, path: str, rules: CleaningRules = DEFAULT_RULES, interval: str | None = None
+    raw: DataFrame, path: str, interval: str | None = None, rules: CleaningRules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Append the complete lines within the saved fences, and quarantine the others with a reason.
 

@@ -46,9 +46,12 @@ def start(writer: DataStreamWriter, path: str, interval: str | None = None) -> S
 
 
 def _commit_once(path: str, handle: BatchHandler) -> Callable[[DataFrame, int], None]:
+    store = None
+
     def commit(batch: DataFrame, number: int) -> None:
-        store, label = StoredTables(batch.sparkSession, path), f"batch-{number}"
-        if store.find(label):
+        nonlocal store
+        store, label = store or StoredTables(batch.sparkSession, path), f"batch-{number}"
+        if label in store.labels:
             # A replayed batch must still be computed, or its aggregation state is never saved.
             batch.write.format("noop").mode("append").save()
         else:

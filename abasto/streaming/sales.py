@@ -34,7 +34,7 @@ def track_daily_sales(sales: DataFrame, path: str, interval: str | None = None)
 
 
 def track_product_summary(
-    sales: DataFrame, path: str, more_than: int = FREQUENT_LINES, interval: str | None = None
+    sales: DataFrame, path: str, interval: str | None = None, more_than: int = FREQUENT_LINES
 ) -> StreamingQuery:
     """Upsert the usual price and line count of every product that a batch has lines for.
 
