@@ -9,6 +9,7 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -128,6 +129,7 @@ ARGUMENTS = {
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of %(choices)s"},
     "job": {"choices": STREAMS, "metavar": "job", "help": "one of %(choices)s"},
     "--id": {"required": True, "help": "names the run or load: letters, digits, dots, hyphens"},
+    "--single-line": {"action": "store_true", "help": "no CSV field holds a line break"},
     "--iqr-multiplier": _option(DEFAULT_RULES.iqr_multiplier, "reach of the outlier fences"),
     "--min-lines": _option(DEFAULT_RULES.min_lines, "fewest lines that a kept product has"),
     "--whole-words": {"action": "store_true", "help": "read pack clauses as whole words only"},
@@ -149,13 +151,13 @@ _CLEANING = "--iqr-multiplier --min-lines --whole-words"
 _TRAINING = "--more-than --holdout-days --leak-free --seed --trials --trees --depth"
 
 COMMANDS = {
-    clean: f"export output {_CLEANING}",
+    clean: f"export output --single-line {_CLEANING}",
     clean_files: f"deliveries output {_CLEANING}",
     train: f"sales output {_TRAINING}",
     forecast: "requests orders model output",
     forecast_latest: "orders model output",
     forecast_catalog: "sales model output --days --more-than",
-    run_chain: f"export requests orders output --id {_CLEANING} {_TRAINING}",
+    run_chain: f"export requests orders output --id --single-line {_CLEANING} {_TRAINING}",
     snapshot_orders: "output --tables --connections",
     merge_sales: "sales output --id",
     refresh_panel: "sales output --id --more-than",
@@ -199,7 +201,8 @@ def _table_or_files(
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
-    return _table_or_files(spark, args.export, "raw_sales", read_raw_sales)
+    read_csv = partial(read_raw_sales, multi_line=not args.single_line)
+    return _table_or_files(spark, args.export, "raw_sales", read_csv)
 
 
 def _requests(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -54,6 +54,7 @@ def running_total(
     )
     return (
         blocks.join(F.broadcast(carried), ["block", *group], "left")
+        .transform(_task_per_block)
         .withColumn(name, total_within("block", *group) + F.zeroifnull("carried"))
         .select(*measured.frame.columns, name)
     )
@@ -87,6 +88,7 @@ def add_lags(
     return (
         blocks.withColumn("is_lent", F.lit(False))
         .unionByName(lent)
+        .transform(_task_per_block)
         .withColumns(lags_within("block", *group))
         .where(~F.col("is_lent"))
         .drop("block", "is_lent")
@@ -101,3 +103,8 @@ def _sorted_blocks(rows: DataFrame, sort_key: Order) -> DataFrame:
     """
     ranged = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *sort_key)
     return checkpoint(ranged.withColumn("block", F.spark_partition_id()))
+
+
+def _task_per_block(blocks: DataFrame) -> DataFrame:
+    """A window would hash the blocks, giving some tasks several and others none."""
+    return blocks.repartitionById(shuffle_tasks(blocks.sparkSession), "block")

@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from abasto.errors import InputError
 from abasto.functions.parsing import null_if_missing
@@ -35,19 +36,31 @@ _RECORD = r'(?:[^"\r\n]++|"[^"]*+"|\r(?!\n))++'
 _FIELD_AND_COMMA = r'((?:[^",]++|"[^"]*+")*+),'
 
 
-def read_raw_sales(spark: SparkSession, path: str) -> DataFrame:
+def read_raw_sales(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
     """Exports that share one header, as ``line_id`` (the first column) and the five text fields.
 
-    Files may be of any size. One whose header differs from the others fails the read.
+    A file whose header differs from the others fails the read. Spark can split a large file among
+    tasks only if no field holds a line break, which ``multi_line=False`` promises.
     """
+    reader = spark.read.options(escape='"', multiLine=multi_line)
     try:
-        export = spark.read.csv(path, header=True, escape='"', multiLine=True, enforceSchema=False)
+        header = [name or "" for name in reader.csv(path).first() or ()]
     except AnalysisException as error:
         raise InputError(f"No sales export at {path}") from error
-    label = export.columns[0]
-    require_columns(export.drop(label), EXPORT_HEADERS, f"The export at {path}")
-    fields = [null_if_missing(F.col(header)).alias(name) for header, name in EXPORT_HEADERS.items()]
-    return export.select(F.col(f"`{label}`").try_cast("bigint").alias("line_id"), *fields)
+    if absent := [name for name in EXPORT_HEADERS if name not in header[1:]]:
+        raise InputError(f"The export at {path} lacks the header(s) {', '.join(absent)}")
+    if len({name.lower() for name in header}) < len(header):
+        raise InputError(f"The export at {path} repeats a header; read it as deliveries instead")
+    schema = StructType([StructField(name, StringType()) for name in header])
+    export = reader.csv(path, schema, header=True, enforceSchema=False)
+    export = export.toDF(*(f"field_{at}" for at in range(len(header))))
+    return export.select(
+        export[0].try_cast("bigint").alias("line_id"),
+        *(
+            null_if_missing(export[header.index(name, 1)]).alias(field)
+            for name, field in EXPORT_HEADERS.items()
+        ),
+    )
 
 
 def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
