@@ -20,6 +20,7 @@ from abasto.operators.features import WINDOW, last_quantities
 from abasto.operators.frames import Measured
 from abasto.operators.orders import (
     daily_orders,
+    history_tail,
     latest_features,
     quantities_as_of,
     recent_history,
@@ -29,6 +30,7 @@ from abasto.operators.panel import panel_tail
 from abasto.operators.sales import FREQUENT_LINES
 from abasto.operators.skew import join_lookup
 from abasto.session import checkpoint, run_concurrently, shuffle_tasks
+from abasto.sources.tables import OrderTables
 
 ENTRY_KEY = ("request_id", "entry_no")
 PRICE_PERCENTS = (80, 90, 100, 110, 120)
@@ -55,14 +57,15 @@ def forecast_recursive(
     return model.forecast(series.withColumn("unit_price", F.col("price")))
 
 
-def moving_average_forecast(entries: DataFrame, history: DataFrame) -> DataFrame:
+def moving_average_forecast(entries: DataFrame, orders: OrderTables) -> DataFrame:
     """Like ``forecast_recursive`` without a model: each day is the mean of the three before it."""
 
     def extend(series: Column, _: Column) -> Column:
         tail = F.slice(series, F.greatest(F.size(series) - WINDOW + 1, F.lit(1)), WINDOW)
         return F.concat(series, F.array(F.greatest(F.lit(0.0), round_forecast(array_mean(tail)))))
 
-    state = recent_quantities(history.dropna(subset=["quantity"]))
+    counted = orders._replace(order_details=orders.order_details.dropna(subset=["quantity"]))
+    state = recent_quantities(history_tail(counted))
     path = F.aggregate(
         horizon_steps(F.col("days")),
         F.col("quantities").cast("array<double>"),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from abasto.functions.rolling import lag_columns
 from abasto.operators.frames import Measured, measure
-from abasto.operators.skew import hot_keys
+from abasto.operators.skew import hot_key_hashes
 from abasto.session import ROWS_PER_TASK, checkpoint, limit, shuffle_tasks
 
 Order = Sequence[Column | str]
@@ -73,7 +73,8 @@ def add_lags(
     def lags_within(*keys: str) -> dict[str, Column]:
         return lag_columns(column, Window.partitionBy(*keys).orderBy(*order), count)
 
-    if hot_keys(rows, group).isEmpty():
+    rows = checkpoint(rows)
+    if not hot_key_hashes(rows, group):
         return rows.withColumns(lags_within(*group))
 
     blocks = _sorted_blocks(rows, [*group, *order])
@@ -102,7 +103,8 @@ def _sorted_blocks(rows: DataFrame, sort_key: Order) -> DataFrame:
     them twice.
     """
     ranged = rows.repartitionByRange(shuffle_tasks(rows.sparkSession), *sort_key)
-    return checkpoint(ranged.withColumn("block", F.spark_partition_id()))
+    ordered = ranged.sortWithinPartitions(*sort_key)
+    return checkpoint(ordered.withColumn("block", F.spark_partition_id()))
 
 
 def _task_per_block(blocks: DataFrame) -> DataFrame:

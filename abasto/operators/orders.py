@@ -19,7 +19,7 @@ from abasto.operators.features import (
 from abasto.operators.ordering import add_lags, last_rows
 from abasto.operators.panel import calendar_span, densify, fill_zero_demand
 from abasto.operators.sales import FREQUENT_LINES
-from abasto.operators.skew import join_lookup
+from abasto.operators.skew import join_lookup, join_table
 from abasto.session import checkpoint
 from abasto.sources.tables import OrderTables
 
@@ -32,17 +32,20 @@ def line_order() -> list[Column]:
 
 
 def order_history(orders: OrderTables) -> DataFrame:
-    """The dated, named lines whose order and product both exist.
+    """The dated, named lines whose order and product both exist."""
+    lines = join_table(
+        _dated_lines(orders), _catalogue(orders), ["product_id"], key_source=orders.order_details
+    )
+    return lines.select(*HISTORY_COLUMNS)
+
+
+def history_tail(orders: OrderTables) -> DataFrame:
+    """The part of ``order_history`` that forecasts start from: each product id's last three lines.
 
-    These are joins of plain tables, so Spark broadcasts a side that it finds small, and otherwise
-    splits the partition of a hot product or order.
+    A name's last three lines are among these, and only these are joined to the catalogue.
     """
-    return (
-        orders.order_details.withColumnRenamed("id", "order_detail_id")
-        .join(orders.order_headers.withColumnRenamed("id", "order_id"), "order_id")
-        .join(orders.products.withColumnRenamed("id", "product_id"), "product_id")
-        .select(*HISTORY_COLUMNS)
-    )
+    last_lines = last_rows(_dated_lines(orders), ["product_id"], line_order(), WINDOW)
+    return last_lines.join(_catalogue(orders), "product_id").select(*HISTORY_COLUMNS)
 
 
 def named_lines(history: DataFrame) -> DataFrame:
@@ -66,9 +69,9 @@ def unusable_order_lines(orders: OrderTables) -> DataFrame:
         "no_quantity": F.isnull("quantity"),
     }
     found = F.concat_ws(",", *(F.when(applies, name) for name, applies in checks.items()))
+    lines = join_table(orders.order_details, headers, ["order_id"], "left")
     return (
-        orders.order_details.join(headers, "order_id", "left")
-        .join(products, "product_id", "left")
+        join_table(lines, products, ["product_id"], "left", key_source=orders.order_details)
         .where(found != "")
         .select(
             F.col("id").alias("order_detail_id"),
@@ -181,3 +184,12 @@ def match_requests(entries: DataFrame, history: DataFrame) -> DataFrame:
         "last_order_date",
         F.when(is_matched, F.count("lines").over(so_far) - 1).cast("int").alias("answer_no"),
     )
+
+
+def _dated_lines(orders: OrderTables) -> DataFrame:
+    lines = orders.order_details.withColumnRenamed("id", "order_detail_id")
+    return join_table(lines, orders.order_headers.withColumnRenamed("id", "order_id"), ["order_id"])
+
+
+def _catalogue(orders: OrderTables) -> DataFrame:
+    return orders.products.withColumnRenamed("id", "product_id")

@@ -6,51 +6,81 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.operators.frames import Measured, measure
-from abasto.session import BROADCAST_BYTES, ROWS_PER_TASK, checkpoint, limit, shuffle_tasks
+from abasto.session import BROADCAST_BYTES, ROWS_PER_TASK, limit, shuffle_tasks
 
+# With this many slots per task, a frequent-items sketch errs by under an eighth of a task's share.
+_SKETCH_SLOTS_PER_TASK = 32
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys with more rows than one task should take, and the ``pieces`` to cut each into.
 
-    The result has at most one row per shuffle task. Any key beyond that many holds no more than
-    an even share of the rows, and so needs no splitting.
+def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``xxhash64`` of each key with more rows than one task should take; null is a key too.
+
+    One pass finds them, without a shuffle of the keys. There is at most one per shuffle task: any
+    key beyond that many holds no more than an even share of the rows, and needs no splitting.
     """
     tasks = shuffle_tasks(rows.sparkSession)
+    busiest = F.expr(f"approx_top_k(hash, {tasks}, {tasks * _SKETCH_SLOTS_PER_TASK})")
+    [counts] = rows.select(F.xxhash64(*keys).alias("hash")).coalesce(tasks).agg(busiest).first()
     per_task = limit(rows.sparkSession, ROWS_PER_TASK)
-    counts = rows.groupBy(*keys).count().where(F.col("count") > per_task)
-    pieces = F.least(F.ceil(F.col("count") / per_task), F.lit(tasks))
-    return counts.orderBy(F.desc("count"), *keys).limit(tasks).select(*keys, pieces.alias("pieces"))
+    return [key for key, count in counts if count > per_task]
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key; ``how`` is inner, left, semi or anti.
+    """Join ``rows`` to a derived table with one row per key; ``how`` is inner, left, semi or anti.
 
     The lookup is broadcast only if its measured size allows. A larger one is shuffled, with the
     hot keys of ``rows`` salted. Pass a ``Measured`` lookup to reuse it in several joins.
     """
-    if how not in ("inner", "left", "semi", "anti"):
-        raise ValueError(f"A lookup cannot be joined as {how!r}")
+    _require_one_sided(how)
     lookup = measure(lookup)
     if lookup.size_bytes <= limit(rows.sparkSession, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
-    return _salted_join(rows, lookup.frame, list(keys), how)
+    return _salted_join(rows, lookup.frame.hint("merge"), keys, how, hot_key_hashes(rows, keys))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Spread each hot key's rows over its pieces, and copy only its lookup row to each piece.
+def join_table(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_source: DataFrame | None = None,
+) -> DataFrame:
+    """Like ``join_lookup`` for a stored table, whose size Spark knows without a checkpoint.
 
-    The salt is a hash of the row, so a retried task sends every row to the same place. Exact
-    copies share a salt; both sides are plain shuffles, so adaptive execution splits those.
+    Hot keys are looked for in ``key_source``, if that has the keys of ``rows`` and is cheaper.
     """
-    hot = F.broadcast(checkpoint(hot_keys(rows, keys)))
-    pieces = F.coalesce("pieces", F.lit(1))
-    salted = rows.join(hot, keys, "left").withColumn(
-        "salt", F.pmod(F.xxhash64(*rows.columns), pieces)
-    )
-    copied = lookup.join(hot, keys, "left").withColumn(
-        "salt", F.explode(F.sequence(F.lit(0), pieces - 1))
-    )
-    copied = copied.drop("pieces").hint("merge")
-    return salted.drop("pieces").join(copied, [*keys, "salt"], how).drop("salt")
+    _require_one_sided(how)
+    if _is_broadcast_by_spark(table):
+        return rows.join(table, list(keys), how)
+    hot = hot_key_hashes(rows if key_source is None else key_source, keys)
+    return _salted_join(rows, table, keys, how, hot)
+
+
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: list[int]
+) -> DataFrame:
+    """Spread each hot key's rows over all tasks, and copy only its lookup row to each of them.
+
+    The salt is the number of the partition that a row comes from. That parts even exact copies,
+    and a retried task sends every row to the same place again.
+    """
+    if not hot:
+        return rows.join(lookup, list(keys), how)
+    # Equal values hash alike only if they have one type on both sides.
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    pieces = F.when(key_hash.isin(hot), shuffle_tasks(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("salt", F.spark_partition_id() % pieces)
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*keys, "salt"], how).drop("salt")
+
+
+def _is_broadcast_by_spark(table: DataFrame) -> bool:
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _require_one_sided(how: str) -> None:
+    if how not in ("inner", "left", "semi", "anti"):
+        raise ValueError(f"A lookup cannot be joined as {how!r}")

@@ -78,8 +78,8 @@ def forecast_requests_as_trained(spark: SparkSession, data_dir: str) -> DataFram
 
 def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests answered without a model, by a recursive mean of three values."""
-    entries, history = inputs.entries(spark, data_dir), inputs.history(spark, data_dir)
-    return forecasting.daily_forecasts(forecasting.moving_average_forecast(entries, history))
+    entries, orders = inputs.entries(spark, data_dir), read_order_tables(spark, data_dir)
+    return forecasting.daily_forecasts(forecasting.moving_average_forecast(entries, orders))
 
 
 def catalog_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.history_with_forecast(
         inputs.stored_model(spark, data_dir),
         inputs.entries(spark, data_dir),
-        inputs.history(spark, data_dir),
+        inputs.last_lines(spark, data_dir),
     )
 
 
@@ -115,7 +115,7 @@ def price_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's next week of demand and revenue at 80% to 120% of its usual price."""
     return forecasting.price_scenarios(
         inputs.stored_model(spark, data_dir),
-        inputs.history(spark, data_dir),
+        inputs.last_lines(spark, data_dir),
         product_summary(inputs.sales(spark, data_dir)),
     )
 
@@ -136,5 +136,5 @@ def _requested_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasting.forecast_recursive(
         inputs.stored_model(spark, data_dir),
         inputs.entries(spark, data_dir),
-        recent_quantities(inputs.history(spark, data_dir)),
+        recent_quantities(inputs.last_lines(spark, data_dir)),
     )

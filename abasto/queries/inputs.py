@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from abasto.models.ensemble import Ensemble, load_ensemble
 from abasto.operators.evaluation import usable_predictions
 from abasto.operators.features import training_features
-from abasto.operators.orders import order_history
+from abasto.operators.orders import history_tail, order_history
 from abasto.operators.panel import build_panel
 from abasto.sources.requests import decode_requests, request_entries
 from abasto.sources.tables import read_export_lines, read_order_tables, read_table, table_path
@@ -36,6 +36,11 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_history(read_order_tables(spark, data_dir))
 
 
+def last_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As much of the order history as a forecast needs."""
+    return history_tail(read_order_tables(spark, data_dir))
+
+
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivery of a forecast request."""
     return read_table(spark, data_dir, "forecast_requests")

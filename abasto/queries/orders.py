@@ -30,7 +30,7 @@ def order_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's last three quantities, and the features that start a multi-day forecast."""
-    return tail_features(orders.recent_quantities(inputs.history(spark, data_dir)))
+    return tail_features(orders.recent_quantities(inputs.last_lines(spark, data_dir)))
 
 
 def order_panel_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def match_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's distribution in training beside that in the two forecast jobs."""
     train = train_rows(inputs.feature_rows(spark, data_dir))
-    return readiness.training_serving_skew(train, inputs.history(spark, data_dir))
+    return readiness.training_serving_skew(train, inputs.last_lines(spark, data_dir))
 
 
 def catalog_name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

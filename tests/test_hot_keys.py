@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from abasto.operators.ordering import add_lags, last_rows, number_rows, running_total
 from abasto.operators.quantiles import exact_quantiles
-from abasto.operators.skew import hot_keys, join_lookup
+from abasto.operators.skew import hot_key_hashes, join_lookup, join_table
 from tests.support import assert_same_rows, frame, physical_plan, session_settings, tuples
 
 SCHEMA = "key string, place int, value double"
@@ -42,11 +42,12 @@ def largest_task_share(rows) -> float:
     return np.bincount(tasks).max() / len(tasks)
 
 
+@pytest.mark.parametrize("join", [join_lookup, join_table])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
-def test_a_lookup_joins_like_a_plain_join(spark, rows, any_size, how):
+def test_a_lookup_joins_like_a_plain_join(spark, rows, any_size, join, how):
     rows = rows.union(frame(spark, [(None, -1, 1.0)] * 20, SCHEMA))
     lookup = frame(spark, [("hot", 1), ("k1", 2), ("other", 3), (None, 4)], "key string, extra int")
-    assert_same_rows(join_lookup(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
+    assert_same_rows(join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
 def test_a_lookup_cannot_be_the_preserved_side(rows):
@@ -54,15 +55,24 @@ def test_a_lookup_cannot_be_the_preserved_side(rows):
         join_lookup(rows, rows, ["key"], "full")
 
 
-def test_a_large_lookup_is_shuffled_and_the_hot_key_spread(rows, uncoalesced):
-    joined = join_lookup(rows, rows.groupBy("key").count(), ["key"])
+@pytest.mark.parametrize("join", [join_lookup, join_table])
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_a_large_lookup_is_shuffled_and_even_exact_copies_are_spread(
+    spark, uncoalesced, join, hot_key
+):
+    key = F.when(F.col("id") % 3 > 0, hot_key).otherwise(F.col("id"))
+    rows = spark.range(600, numPartitions=8).select(key.alias("key"))
+    lookup = spark.range(600).select(F.col("id").cast("int").alias("key"), "id")
+    joined = join(rows, lookup, ["key"], "left")
     assert "SortMergeJoin" in physical_plan(joined)
     assert largest_task_share(joined) < 0.4
+    assert all(row.key == row.id for row in joined.collect())
 
 
 def test_hot_keys_are_no_more_than_the_tasks(rows, as_if_large):
-    pieces = dict(tuples(hot_keys(rows, ["key"])))
-    assert len(pieces) == 8 and pieces["hot"] == 8
+    hashes = hot_key_hashes(rows, ["key"])
+    assert len(hashes) == 8
+    assert rows.where(F.xxhash64("key") == hashes[0]).count() == len(GROUPS["hot"])
 
 
 def test_last_rows(rows):
