@@ -14,6 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from abasto.errors import AbastoError, ConfigurationError
+from abasto.models.boosting import DEFAULT_SETTINGS, load_model
 from abasto.models.ensemble import load_ensemble
 from abasto.models.tuning import DEFAULT_SEARCH, Search
 from abasto.operators.cleaning import DEFAULT_RULES, CleaningRules
@@ -25,7 +26,14 @@ from abasto.sources.database import Database
 from abasto.sources.exports import read_deliveries, read_raw_sales
 from abasto.sources.outputs import Output, resolve
 from abasto.sources.requests import read_forecast_requests
-from abasto.sources.tables import SCHEMAS, OrderTables, read_order_tables, read_parquet
+from abasto.sources.tables import (
+    SCHEMAS,
+    OrderTables,
+    read_order_tables,
+    read_parquet,
+    stream_table,
+)
+from abasto.streaming import serving
 
 # Connection settings come from the environment, because a command line is visible to other users.
 URL_VARIABLE = "ABASTO_DB_URL"
@@ -100,6 +108,22 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     STREAMS[args.job](spark, args.data, args.output, args.interval)
 
 
+def retrain(spark: SparkSession, args: Namespace) -> None:
+    """Refit and publish a model whenever sale lines arrive in a data folder."""
+    settings = load_model(spark, args.like).settings if args.like else DEFAULT_SETTINGS
+    sales = stream_table(spark, args.data, "sales_history")
+    serving.retrain_on_arrival(
+        sales, args.output, settings, _features(args), args.seed, args.interval
+    ).awaitTermination()
+
+
+def serve(spark: SparkSession, args: Namespace) -> None:
+    """Answer the requests that arrive in a data folder, each with the newest published model."""
+    requests = stream_table(spark, args.data, "forecast_requests")
+    orders, model = _orders(spark, args), serving.NewestModel(spark, args.models)
+    serving.serve_requests(requests, orders, model, args.output, args.interval).awaitTermination()
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder; show its first rows or store them all."""
     result = QUERIES[args.name](spark, args.data)
@@ -124,6 +148,7 @@ ARGUMENTS = {
     "requests": {"help": "a table of requests, or a folder with one JSON body per file"},
     "orders": {"help": "a folder with the three order tables, or a snapshot's output"},
     "model": {"help": "a training job's output or a table of trees"},
+    "models": {"help": "the output of training or retraining"},
     "data": {"help": "a folder of tables"},
     "output": {"help": "the folder that the job publishes to"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of %(choices)s"},
@@ -140,6 +165,7 @@ ARGUMENTS = {
     "--trials": _option(DEFAULT_SEARCH.trials, "sets of settings to try"),
     "--trees": _option(DEFAULT_SEARCH.tree_count, "fewest and most trees"),
     "--depth": _option(DEFAULT_SEARCH.max_depth, "least and greatest tree depth"),
+    "--like": {"help": "a training job's output, whose tuned settings to fit with"},
     "--days": _option(30, "days to forecast"),
     "--tables": _option(OrderTables._fields, "the database's names for lines, orders and products"),
     "--connections": _option(Database.connections, "most connections per table"),
@@ -148,7 +174,8 @@ ARGUMENTS = {
 }
 
 _CLEANING = "--iqr-multiplier --min-lines --whole-words"
-_TRAINING = "--more-than --holdout-days --leak-free --seed --trials --trees --depth"
+_FITTING = "--more-than --holdout-days --leak-free --seed"
+_TRAINING = f"{_FITTING} --trials --trees --depth"
 
 COMMANDS = {
     clean: f"export output --single-line {_CLEANING}",
@@ -162,6 +189,8 @@ COMMANDS = {
     merge_sales: "sales output --id",
     refresh_panel: "sales output --id --more-than",
     stream: "job data output --interval",
+    retrain: f"data output --like {_FITTING} --interval",
+    serve: "data orders models output --interval",
     query: "name data --store",
 }
 

@@ -5,13 +5,12 @@ feature is null, to ``yes_node`` if it is below the threshold, and else to ``no_
 whose trees can be written in this form can be served.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from typing import Literal
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +18,7 @@ from abasto.errors import InputError
 from abasto.functions.calendar import horizon_steps, season_label, weekday_label
 from abasto.models import kernels
 from abasto.operators.encoding import NUMERIC, indicator_name
-from abasto.operators.features import CATEGORIES, NUMERIC_FEATURES, WINDOW
+from abasto.operators.features import CATEGORIES, NUMERIC_FEATURES
 from abasto.operators.skew import join_lookup
 from abasto.sources import files
 from abasto.sources.outputs import resolve
@@ -36,10 +35,7 @@ MODEL_PART = "model"
 TREES_PART = "trees"
 PRODUCT_MEANS_PART = "product_means"
 
-FeatureRule = Literal["recursive", "training"]
-
 _NUMBERS = (*NUMERIC_FEATURES, PRODUCT_MEAN)
-_RULES = {"recursive": kernels.recursive_features, "training": kernels.training_features}
 
 
 @dataclass(frozen=True)
@@ -47,7 +43,6 @@ class Ensemble:
     """A loaded model. ``product_means`` is set if it was trained on ``PRODUCT_MEAN``."""
 
     trees: kernels.Trees
-    indicators: list[str]
     product_means: DataFrame | None = None
 
     @classmethod
@@ -58,7 +53,7 @@ class Ensemble:
             raise InputError("The model has no tree")
         if len(nodes) > MAX_NODES:
             raise InputError(f"The model has more than {MAX_NODES:,} nodes")
-        return cls(*_arrange(nodes.to_pandas()), product_means)
+        return cls(_arrange(nodes.to_pandas()), product_means)
 
     def score(self, rows: DataFrame, identity: bool = True) -> DataFrame:
         """Add the raw ``prediction`` to rows that have the numeric features.
@@ -66,68 +61,50 @@ class Ensemble:
         With ``identity``, the indicators of each row's product, weekday and season are 1. Without
         it, all are 0 and those columns are not needed.
         """
-        trees, indicators = self.trees, pa.array(self.indicators, pa.string())
+        trees = self.trees
 
         @F.arrow_udf("double")
         def tree_score(numbers: pa.Array, active: pa.Array) -> pa.Array:
-            parts = numbers.flatten(), pc.index_in(active.flatten(), indicators)
-            inputs = [part.to_numpy(zero_copy_only=False).reshape(len(numbers), -1) for part in parts]
-            return pa.array(kernels.score(trees, np.hstack(inputs)))
+            return kernels.score_rows(trees, numbers, active)
 
-        active = [indicator_name(kind) if identity else F.lit("") for kind in CATEGORIES]
-        prediction = tree_score(F.array(*_NUMBERS), F.array(*active))
+        active = [indicator_name(kind) if identity else _null("string") for kind in CATEGORIES]
+        prediction = tree_score(F.struct(*_NUMBERS), F.struct(*active))
         scored = self._add_product_mean(rows, identity).withColumn("prediction", prediction)
         return scored.drop(PRODUCT_MEAN)
 
-    def forecast(self, series: DataFrame, features: FeatureRule = "recursive") -> DataFrame:
+    def forecast(self, series: DataFrame, as_trained: bool = False) -> DataFrame:
         """Add ``path``: one prediction per day, each rounded, clipped and fed back into the next.
 
         A series is a row with its last ``quantities``, a ``unit_price`` and a number of ``days``.
-        The ``recursive`` rule uses ``tail_features`` and sets no indicator. The ``training`` rule
-        uses the features of leak-free training and sets the indicators of ``product`` and of the
-        days after ``origin``, whose own season a non-null ``season`` overrides. The plan is the
-        same size for every horizon.
+        By default its features are ``tail_features`` and no indicator is set. ``as_trained`` uses
+        the features of leak-free training instead, with the indicators of ``product`` and of the
+        days after ``origin``, whose own season a non-null ``season`` overrides.
         """
-        trees, indicators = self.trees, pa.array(self.indicators, pa.string())
-        rule, identity = _RULES[features], features == "training"
+        trees = self.trees
+        features = kernels.training_features if as_trained else kernels.recursive_features
 
         @F.arrow_udf("array<double>")
         def forecast_path(rows: pa.Array) -> pa.Array:
-            def numbers(array: pa.Array) -> np.ndarray:
-                return array.to_numpy(zero_copy_only=False)
-
-            quantities, price, days, product_mean, product, calendar = rows.flatten()
-            price, days = numbers(price), numbers(days).astype(np.int64)
-            fixed = np.column_stack([numbers(product_mean), numbers(pc.index_in(product, indicators))])
-            if identity:
-                daily = numbers(pc.index_in(calendar.flatten(), indicators)).reshape(-1, 2)
-            else:
-                daily = np.broadcast_to(np.nan, (days.sum(), 2))
-
-            def predict(history: np.ndarray, at: np.ndarray, places: np.ndarray) -> np.ndarray:
-                inputs = np.column_stack([price[at], history, fixed[at], daily[places]])
-                return kernels.score(trees, inputs)
-
-            start = numbers(quantities.flatten()), numbers(quantities.value_lengths())
-            paths = kernels.roll_forward(predict, rule, *start, days, WINDOW)
-            return pa.ListArray.from_arrays(np.append(0, days.cumsum()), paths)
-
-        arguments = F.struct(
-            "quantities",
-            F.col("unit_price").cast("double"),
-            F.greatest("days", F.lit(0)),
-            PRODUCT_MEAN,
-            indicator_name("product") if identity else F.lit(""),
-            _calendar_indicators() if identity else F.lit(""),
-        )
+            return kernels.forecast_paths(trees, features, rows)
+
+        indicators = _null("string"), _null("array<string>"), _null("array<string>")
+        if as_trained:
+            indicators = (
+                indicator_name("product"),
+                _daily_indicators("weekday", weekday_label),
+                _daily_indicators("season", lambda day: F.coalesce("season", season_label(day))),
+            )
+        days = F.greatest("days", F.lit(0))
+        arguments = F.struct("quantities", days, "unit_price", PRODUCT_MEAN, *indicators)
         # Marked so that the optimiser neither copies the call into a filter nor runs it twice.
         path = forecast_path.asNondeterministic()(arguments)
-        return self._add_product_mean(series, identity).withColumn("path", path).drop(PRODUCT_MEAN)
+        forecasts = self._add_product_mean(series, as_trained).withColumn("path", path)
+        return forecasts.drop(PRODUCT_MEAN)
 
     def _add_product_mean(self, rows: DataFrame, identity: bool) -> DataFrame:
         if identity and self.product_means is not None:
             return join_lookup(rows, self.product_means, ["product"], "left")
-        return rows.withColumn(PRODUCT_MEAN, F.lit(None).cast("double"))
+        return rows.withColumn(PRODUCT_MEAN, _null("double"))
 
 
 def read_trees(spark: SparkSession, path: str) -> DataFrame:
@@ -168,20 +145,17 @@ def feature_usage(trees: DataFrame) -> DataFrame:
     )
 
 
-def _calendar_indicators() -> Column:
-    """The weekday and season indicator of each forecast day of a series, end to end."""
+def _null(kind: str) -> Column:
+    return F.lit(None).cast(kind)
 
-    def of_step(step: Column) -> Column:
-        day = F.date_add("origin", step)
-        return F.array(
-            indicator_name("weekday", weekday_label(day)),
-            indicator_name("season", F.coalesce("season", season_label(day))),
-        )
 
-    return F.flatten(F.transform(horizon_steps(F.col("days")), of_step))
+def _daily_indicators(kind: str, label: Callable[[Column], Column]) -> Column:
+    """The indicator of the ``label`` of each forecast day of a series."""
+    steps = horizon_steps(F.col("days"))
+    return F.transform(steps, lambda step: indicator_name(kind, label(F.date_add("origin", step))))
 
 
-def _arrange(nodes: pd.DataFrame) -> tuple[kernels.Trees, list[str]]:
+def _arrange(nodes: pd.DataFrame) -> kernels.Trees:
     """Turn node ids into array positions, and feature names into input columns and codes."""
     nodes = nodes.sort_values(["tree_id", "node_id"], ignore_index=True)
     is_split = nodes["feature"].notna().to_numpy()
@@ -203,7 +177,8 @@ def _arrange(nodes: pd.DataFrame) -> tuple[kernels.Trees, list[str]]:
         kind = name.partition("_")[0]
         columns[name] = len(_NUMBERS) + (CATEGORIES.index(kind) if kind in CATEGORIES else 0)
     codes = {name: code for code, name in enumerate(indicators)}
-    trees = kernels.Trees(
+    return kernels.Trees(
+        indicators=pa.array(indicators, pa.string()),
         roots=roots,
         column=nodes["feature"].map(columns).fillna(0).to_numpy(np.intp),
         code=nodes["feature"].map(codes).to_numpy(float),
@@ -212,7 +187,6 @@ def _arrange(nodes: pd.DataFrame) -> tuple[kernels.Trees, list[str]]:
         leaf_value=nodes["leaf_value"].to_numpy(float),
         depth=_depth(roots, children, is_split),
     )
-    return trees, indicators
 
 
 def _depth(roots: np.ndarray, children: np.ndarray, is_split: np.ndarray) -> int:

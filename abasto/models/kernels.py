@@ -1,4 +1,4 @@
-"""The two NumPy routines that run inside tasks: walking trees, and feeding predictions back.
+"""What runs inside tasks, on Arrow batches: walking trees, and feeding predictions back.
 
 A model may have hundreds of thousands of nodes, far more than Spark can compile as one expression.
 Missing values are NaN here.
@@ -10,23 +10,32 @@ from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from abasto.operators.features import WINDOW
+
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows are scored in slices of about this many (tree, row) pairs, which stay in the CPU cache.
 _PAIRS_PER_SLICE = 32_768
 
+# Gives the six history features of each series from its last values, and which of them it has.
+FeatureRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 class Trees(NamedTuple):
     """All nodes of an ensemble as parallel arrays.
 
-    A node reads the input ``column``. If its ``code`` is not NaN it is an indicator, whose value
-    is whether the input equals that code. ``children`` holds three positions per node, for yes, no
-    and missing; a leaf is its own child.
+    A row of inputs is the price, the six history features, the product's mean demand, and the codes
+    of its product, weekday and season; a code is a position in ``indicators``. A node reads input
+    ``column``. If its own ``code`` is not NaN, its value is whether the input equals that code.
+    ``children`` holds three positions per node, for yes, no and missing; a leaf is its own child.
     """
 
+    indicators: pa.Array
     roots: np.ndarray
     column: np.ndarray
     code: np.ndarray
@@ -35,55 +44,63 @@ class Trees(NamedTuple):
     leaf_value: np.ndarray
     depth: int
 
-
-def score(trees: Trees, inputs: np.ndarray) -> np.ndarray:
-    """For each row of ``inputs``, the sum of the leaves it reaches, added in tree order."""
-    scores = np.empty(len(inputs))
-    has_indicators = not np.isnan(trees.code).all()
-    step = max(1, _PAIRS_PER_SLICE // len(trees.roots))
-    for start in range(0, len(inputs), step):
-        rows = inputs[start : start + step]
-        row_starts = np.arange(len(rows)) * rows.shape[1]
-        nodes = np.repeat(trees.roots[:, None], len(rows), axis=1)
-        for _ in range(trees.depth):
-            values = rows.take(row_starts + trees.column[nodes])
-            if has_indicators:
-                codes = trees.code[nodes]
-                values = np.where(np.isnan(codes), values, values == codes)
-            branches = (values >= trees.threshold[nodes]) + 2 * np.isnan(values)
-            nodes = trees.children[3 * nodes + branches]
-        scores[start : start + step] = trees.leaf_value[nodes].cumsum(axis=0)[-1]
-    return scores
-
-
-def roll_forward(
-    predict: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray],
-    features: Callable[[np.ndarray, np.ndarray], np.ndarray],
-    values: np.ndarray,
-    lengths: np.ndarray,
-    days: np.ndarray,
-    window: int,
-) -> np.ndarray:
+    def codes_of(self, names: pa.Array) -> np.ndarray:
+        """The code of each indicator name; NaN if the model does not use it."""
+        return _numbers(pc.index_in(names, self.indicators))
+
+    def score(self, inputs: np.ndarray) -> np.ndarray:
+        """For each row of ``inputs``, the sum of the leaves it reaches, added in tree order."""
+        scores = np.empty(len(inputs))
+        step = max(1, _PAIRS_PER_SLICE // len(self.roots))
+        for start in range(0, len(inputs), step):
+            leaves = self._leaves(inputs[start : start + step])
+            scores[start : start + step] = self.leaf_value[leaves].cumsum(axis=0)[-1]
+        return scores
+
+    def _leaves(self, inputs: np.ndarray) -> np.ndarray:
+        row_starts = np.arange(len(inputs)) * inputs.shape[1]
+        nodes = np.repeat(self.roots[:, None], len(inputs), axis=1)
+        for _ in range(self.depth):
+            values, codes = inputs.take(row_starts + self.column[nodes]), self.code[nodes]
+            values = np.where(np.isnan(codes), values, values == codes)
+            branches = (values >= self.threshold[nodes]) + 2 * np.isnan(values)
+            nodes = self.children[3 * nodes + branches]
+        return nodes
+
+
+def score_rows(trees: Trees, numbers: pa.StructArray, active: pa.StructArray) -> pa.Array:
+    """Score rows given as their numeric inputs and the names of their three indicators."""
+    inputs = [*map(_numbers, numbers.flatten()), *map(trees.codes_of, active.flatten())]
+    return pa.array(trees.score(np.column_stack(inputs)))
+
+
+def forecast_paths(trees: Trees, features: FeatureRule, series: pa.StructArray) -> pa.Array:
     """Forecast many series in step; each rounded, clipped prediction joins its own series.
 
-    ``values`` holds the starting series end to end, ``lengths`` of them each; the result holds the
-    forecasts likewise, ``days`` of them each. ``predict`` is given the features, which series they
-    belong to, and the places in the result that are being filled.
+    ``weekdays`` and ``seasons`` list the indicators of each forecast day, or are null throughout.
     """
-    known = np.arange(window) >= window - lengths[:, None]
+    quantities, days, price, product_mean, product, weekdays, seasons = series.flatten()
+    days, price = _numbers(days), _numbers(price)
+    identity = np.column_stack([_numbers(product_mean), trees.codes_of(product)])
+    offsets = np.append(0, days.cumsum())
+    calendar = np.full((offsets[-1], 2), np.nan)
+    if not weekdays.null_count:
+        calendar = np.column_stack([trees.codes_of(each.flatten()) for each in (weekdays, seasons)])
+
+    known = np.arange(WINDOW) >= WINDOW - _numbers(quantities.value_lengths())[:, None]
     tails = np.zeros(known.shape)
-    tails[known] = values
-    forecasts = np.empty(days.sum())
-    series, ends = np.arange(len(days)), days.cumsum()
-    places = ends - days
-    while (running := places < ends[series]).any():
-        series, places, tails, known = (part[running] for part in (series, places, tails, known))
-        rounded = np.rint(predict(features(tails, known), series, places) * 100) / 100
-        forecasts[places] = np.where(rounded > 0, rounded, 0.0)
-        tails = np.column_stack([tails[:, 1:], forecasts[places]])
-        known = np.column_stack([known[:, 1:], np.ones(len(series), bool)])
-        places = places + 1
-    return forecasts
+    tails[known] = _numbers(quantities.flatten())
+    paths, running = np.empty(offsets[-1]), np.arange(len(days))
+    for step in range(days.max(initial=0)):
+        goes_on = days[running] > step
+        running, tails, known = running[goes_on], tails[goes_on], known[goes_on]
+        places = offsets[running] + step
+        inputs = [price[running], features(tails, known), identity[running], calendar[places]]
+        rounded = np.rint(trees.score(np.column_stack(inputs)) * 100) / 100
+        paths[places] = np.where(rounded > 0, rounded, 0.0)
+        tails = np.column_stack([tails[:, 1:], paths[places]])
+        known = np.column_stack([known[:, 1:], np.ones(len(running), bool)])
+    return pa.ListArray.from_arrays(offsets, paths)
 
 
 def recursive_features(tails: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -104,7 +121,7 @@ def _statistics(tails: np.ndarray, known: np.ndarray, ddof: int) -> tuple[np.nda
     # The variance from pairwise differences is exactly 0 for equal values.
     squares = sum(
         np.where(known[:, older], (tails[:, older] - tails[:, newer]) ** 2, 0.0)
-        for older, newer in combinations(range(tails.shape[1]), 2)
+        for older, newer in combinations(range(WINDOW), 2)
     )
     mean = tails.cumsum(axis=1)[:, -1] / count
     deviation = np.sqrt(squares / (count * np.maximum(count - ddof, 1)))
@@ -113,3 +130,7 @@ def _statistics(tails: np.ndarray, known: np.ndarray, ddof: int) -> tuple[np.nda
 
 def _log1p(values: np.ndarray) -> np.ndarray:
     return np.log1p(np.where(values > -1, values, np.nan))
+
+
+def _numbers(array: pa.Array) -> np.ndarray:
+    return array.to_numpy(zero_copy_only=False)

@@ -52,7 +52,7 @@ def forecast_recursive(
     state: DataFrame | Measured,
     on: Sequence[str] = ("product_name",),
 ) -> DataFrame:
-    """The request entries that have starting ``quantities`` in ``state``, each with its ``path``."""
+    """The entries that have starting ``quantities`` in ``state``, each with its ``path``."""
     series = _spread(join_lookup(entries, state, on), *ENTRY_KEY)
     return model.forecast(series.withColumn("unit_price", F.col("price")))
 
@@ -131,7 +131,7 @@ def answer_requests(accepted: DataFrame, forecasts: DataFrame) -> DataFrame:
 
 
 def render_responses(answers: DataFrame) -> DataFrame:
-    """Each answer as the JSON ``response`` that a client receives, with figures to monitor it by."""
+    """Each answer as the JSON ``response`` that a client receives, with its size and total."""
     day_counts = F.transform("predictions.daily_predictions", lambda days: F.size(days))
     return answers.select(
         "request_id",
@@ -208,7 +208,7 @@ def forecast_panel(model: Ensemble, panel: DataFrame, days: int) -> DataFrame:
         .where(F.size("quantities") == WINDOW)
         .withColumns({"origin": F.col("sale_date"), "days": F.lit(days), "season": F.lit(None)})
     )
-    return daily_rows(model.forecast(series, features="training"), "origin", "product")
+    return daily_rows(model.forecast(series, as_trained=True), "origin", "product")
 
 
 def catalog_forecast(
@@ -241,7 +241,7 @@ def forecast_as_trained(model: Ensemble, entries: DataFrame, panel: DataFrame) -
     price = F.when(F.col("price") > 0, F.col("price")).otherwise(F.col("unit_price"))
     matched = _spread(join_lookup(entries, state, list(keys)), *ENTRY_KEY)
     inputs = matched.withColumns({"unit_price": price, "origin": F.col("request_date")})
-    return model.forecast(inputs, features="training")
+    return model.forecast(inputs, as_trained=True)
 
 
 def price_scenarios(

@@ -78,5 +78,5 @@ def approx_busiest_products(sales: DataFrame, share: float = 0.002) -> DataFrame
 
 
 def _in_few_sketches(rows: DataFrame) -> DataFrame:
-    """One task merges the sketches of all the others, so their number must not follow the files'."""
+    """One task merges the sketches of all the others, so there must not be one per file."""
     return rows.coalesce(shuffle_tasks(rows.sparkSession))

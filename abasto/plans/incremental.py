@@ -204,5 +204,6 @@ def _changed_panel_rows(
     was_stored = ~F.col("is_new") & F.col("sale_date").between(*old_span)
     is_updated = F.col("is_loaded") | (F.col("is_repriced") & F.isnull("unit_price"))
     change = F.when(~was_stored, INSERTED).when(is_updated, UPDATED)
-    changed = add_mean_price(candidates).withColumn("change_kind", change)
-    return complete_days(changed.dropna(subset=["change_kind"])).select(*SALES_COLUMNS, "change_kind")
+    marked = add_mean_price(candidates).withColumn("change_kind", change)
+    changed = marked.dropna(subset=["change_kind"])
+    return complete_days(changed).select(*SALES_COLUMNS, "change_kind")

@@ -30,7 +30,8 @@ def clean_sales_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the export table into typed, outlier-free lines in single units, and store them."""
-    return jobs.clean_table(inputs.export_lines(spark, data_dir), fresh_folder(spark, "clean-sales"))
+    raw = inputs.export_lines(spark, data_dir)
+    return jobs.clean_table(raw, fresh_folder(spark, "clean-sales"))
 
 
 def history_csv_handover(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -92,7 +92,7 @@ SELECT count(*) AS line_count,
 FROM {lines} WHERE defect IS NULL"""
 
 
-def judged(lines: str) -> str:
+def screened(lines: str) -> str:
     """``typed`` lines with their pack parts and the ``reason`` why cleaning drops them, if any."""
     return f"""
 WITH typed AS ({typed(lines)}),
@@ -102,10 +102,10 @@ fenced AS (
         coalesce(defect, CASE WHEN quantity NOT BETWEEN (SELECT lower_fence FROM fences)
             AND (SELECT upper_fence FROM fences) THEN 'outlier' END) AS own_reason
     FROM typed)
-SELECT *, coalesce(own_reason, CASE
-    WHEN count(*) FILTER (own_reason IS NULL) OVER (PARTITION BY base_name) < 15
-    THEN 'rare_product' END) AS reason
-FROM fenced"""
+SELECT *, coalesce(own_reason, CASE WHEN lines_left < 15 THEN 'rare_product' END) AS reason
+FROM fenced LEFT JOIN (
+    SELECT base_name, count(*) AS lines_left FROM fenced WHERE own_reason IS NULL GROUP BY base_name
+) USING (base_name)"""
 
 
 LINE_LABELS = f"""{weekday("sale_date")} AS weekday, {season("sale_date")} AS season,
@@ -118,7 +118,7 @@ IN_SINGLE_UNITS = """base_name AS product, quantity * factor AS quantity,
 def _cleaned(lines: str) -> str:
     return f"""
 SELECT *, {LINE_LABELS}
-FROM (SELECT {IN_SINGLE_UNITS} FROM ({judged(lines)}) WHERE reason IS NULL)"""
+FROM (SELECT {IN_SINGLE_UNITS} FROM ({screened(lines)}) WHERE reason IS NULL)"""
 
 
 _SPLIT_FILES = rf"""
@@ -191,12 +191,12 @@ WITH stages (stage_no, stage) AS (
 SELECT stage_no, stage, count(reason) AS removed,
     ((SELECT count(*) FROM raw_sales) - sum(count(reason)) OVER (ORDER BY stage_no))::BIGINT
         AS remaining
-FROM stages LEFT JOIN ({judged("raw_sales")}) ON reason = stage
+FROM stages LEFT JOIN ({screened("raw_sales")}) ON reason = stage
 GROUP BY stage_no, stage"""
 
 REJECTED_LINES = f"""
 SELECT line_id, producto, cant, unidad, valor_unitario, entrega_emision_gre, reason
-FROM ({judged("raw_sales")}) WHERE reason IS NOT NULL"""
+FROM ({screened("raw_sales")}) WHERE reason IS NOT NULL"""
 
 QUANTITY_FENCES = f"""
 WITH complete AS (FROM ({typed("raw_sales")}) WHERE defect IS NULL)
@@ -212,7 +212,7 @@ SELECT base_name AS product, count(*) AS line_count, count(defect) AS incomplete
     coalesce(sum(quantity * factor) FILTER (own_reason = 'outlier'), 0) AS outlier_units,
     coalesce(sum(quantity * factor) FILTER (own_reason IS NULL), 0) AS usable_units,
     usable_lines >= 15 AS is_kept
-FROM ({judged("raw_sales")}) WHERE base_name IS NOT NULL GROUP BY base_name"""
+FROM ({screened("raw_sales")}) WHERE base_name IS NOT NULL GROUP BY base_name"""
 
 PACK_CLAUSES = f"""
 SELECT producto, {base_name("producto")} AS base_name, {_factor("producto", _CLAUSE)} AS factor,
@@ -240,4 +240,4 @@ FROM marked"""
 NORMALIZED_PACKS = f"""
 SELECT line_id, base_name AS product, sale_date, quantity AS packs, unit_price AS pack_price,
     factor, quantity * factor AS quantity, unit_price / nullif(factor, 0) AS unit_price
-FROM ({judged("raw_sales")}) WHERE defect IS NULL"""
+FROM ({screened("raw_sales")}) WHERE defect IS NULL"""

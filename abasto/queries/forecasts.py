@@ -84,8 +84,8 @@ def moving_average_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the next 30 days of every modelled product."""
-    model = inputs.stored_model(spark, data_dir)
-    return jobs.forecast_catalog(inputs.sales(spark, data_dir), model, fresh_folder(spark, "catalog"))
+    model, sales = inputs.stored_model(spark, data_dir), inputs.sales(spark, data_dir)
+    return jobs.forecast_catalog(sales, model, fresh_folder(spark, "catalog"))
 
 
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,8 @@ from abasto.queries.orders_sql import (
 _NUMBERS = ("unit_price", *HISTORY_FEATURES.split(", "))
 
 _BOUNDS = ", ".join(
-    f"""coalesce(max(threshold) FILTER (feature = '{name}' AND NOT if_below), '-inf') AS {name}_from,
+    f"""
+    coalesce(max(threshold) FILTER (feature = '{name}' AND NOT if_below), '-inf') AS {name}_from,
     coalesce(min(threshold) FILTER (feature = '{name}' AND NOT if_above), 'inf') AS {name}_until,
     count(*) FILTER (feature = '{name}' AND NOT if_missing) = 0 AS {name}_optional"""
     for name in _NUMBERS
@@ -191,8 +192,8 @@ FROM ({REQUEST_ENTRIES}) JOIN (
 )
 
 _PANEL_TAILS = f"""
-SELECT product, modal_price AS unit_price, max(sale_date) AS origin, 30 AS days, NULL AS asked_season,
-    list(quantity ORDER BY sale_date)[-3:] AS quantities
+SELECT product, modal_price AS unit_price, max(sale_date) AS origin, 30 AS days,
+    NULL AS asked_season, list(quantity ORDER BY sale_date)[-3:] AS quantities
 FROM ({DEMAND_PANEL}) JOIN ({PRODUCT_SUMMARY}) USING (product)
 GROUP BY product, modal_price HAVING count(*) >= 3"""
 

@@ -7,7 +7,7 @@ from abasto.queries.cleaning_sql import (
     DELIVERED_RECORDS,
     IN_SINGLE_UNITS,
     LINE_LABELS,
-    judged,
+    screened,
     typed,
 )
 from abasto.queries.evaluation_sql import LOGGED_ERRORS, MEAN_ERRORS
@@ -20,7 +20,7 @@ FROM ({typed(f"({DELIVERED_RECORDS})")})"""
 
 FENCED_SALES = f"""
 SELECT *, {LINE_LABELS}
-FROM (SELECT line_id, {IN_SINGLE_UNITS} FROM ({judged("raw_sales")}) WHERE own_reason IS NULL)"""
+FROM (SELECT line_id, {IN_SINGLE_UNITS} FROM ({screened("raw_sales")}) WHERE own_reason IS NULL)"""
 
 COUNTED_LATEST_FORECASTS = f"""
 SELECT product_name, count(*) AS line_count, min_by(order_detail_id, recency) AS last_detail_id,

@@ -17,12 +17,14 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.abasto.rowsPerTask"
 BROADCAST_BYTES = "spark.abasto.broadcastBytes"
 MAX_PRODUCT_INDICATORS = "spark.abasto.maxProductIndicators"
+BATCH_BYTES = "spark.abasto.batchBytes"
 CONCURRENT_JOBS = "spark.abasto.concurrentJobs"
 
 DEFAULT_LIMITS = {
     ROWS_PER_TASK: 200_000,
-    BROADCAST_BYTES: 32 * 1024 * 1024,
+    BROADCAST_BYTES: 32 * 1024**2,
     MAX_PRODUCT_INDICATORS: 512,
+    BATCH_BYTES: 256 * 1024**3,
     CONCURRENT_JOBS: 6,
 }
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from abasto.errors import InputError
 from abasto.operators.frames import require_columns
+from abasto.session import BATCH_BYTES, limit
 from abasto.sources import files
 
 SALES_SCHEMA = "product string, quantity double, unit_price double, sale_date date"
@@ -101,16 +102,17 @@ def read_order_tables(spark: SparkSession, data_dir: str) -> OrderTables:
     return OrderTables(*(read_table(spark, data_dir, name) for name in OrderTables._fields))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """A table as a stream: its present files first, then each file that is added to it."""
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table as a stream: its present files first, then each file that is added to it.
+
+    A backlog is taken in batches of ``spark.abasto.batchBytes``, so a stop loses little work.
+    """
     path = table_path(data_dir, name)
-    if not files.exists(spark, path):
-        raise InputError(f"Table {name} is missing at {path}")
+    # Fails clearly if the table or a column is absent; an empty folder may still fill up.
+    if not files.exists(spark, path) or files.size_of(spark, path):
+        read_table(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxBytesPerTrigger", limit(spark, BATCH_BYTES))
     # Without these, a file with an old modification time is skipped, and a table that is a single
     # file is refused unless it is named by a pattern.
     reader = reader.option("maxFileAge", "36500d")

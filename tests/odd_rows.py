@@ -18,12 +18,17 @@ def _raw_sales() -> list[tuple]:
     def line(product="SAL X 2 KG", packs="2", unit="UND", price="3,5", day="01/05/2024") -> tuple:
         return 7, product, packs, unit, price, day
 
-    numbers = [None, " ", "1e400", "1e1", "+.5", "5.", ".", "0x10", "inf", "1 2", "\t3\n", "٣", "-1"]
+    numbers = [
+        None, " ", "1e400", "1e1", "+.5", "5.", ".", "0x10", "inf", "1 2", "\t3\n", "٣", "-1",
+    ]
     days = [
         None, '"1/5/2024"', '" 1/5/2024"', "13/01/2024", "02/29/2023", "2024-1-5", "01/05/1677",
         "2024-01-05 23:59:59", "2024-01-05 24:00:00", "2024-01-05T10:00:00", " 01/05/2024\n",
     ]
-    names = [None, " ", "X 3 KG", "NA X 2 L", "AGUA X 0 L", "LATEX", "TE\xa0x\t3\xa0kgs X", "𝒜 X 1.2.3 L"]
+    names = [
+        None, " ", "X 3 KG", "NA X 2 L", "AGUA X 0 L", "LATEX", "TE\xa0x\t3\xa0kgs X",
+        "𝒜 X 1.2.3 L",
+    ]
     return [
         *(line(packs=text) for text in numbers),
         *(line(price=text) for text in numbers),
@@ -41,7 +46,7 @@ def _sales_csv_files() -> list[tuple]:
         None,
         "\n\r\n",
         HEADER,
-        f"﻿\r\n{HEADER}\r\n\r\n{record}\r\n{record},extra\r\n2,SAL\r\n \r\n{record}",
+        f"\ufeff\r\n{HEADER}\r\n\r\n{record}\r\n{record},extra\r\n2,SAL\r\n \r\n{record}",
         f'{HEADER}\n"","SAL ""FINA"",\r\n\nX 2 KG","NA",KG,"1,5",1/5/2024\n,,,,,\n',
         f"Producto,Cant,Unidad,Valor Unitario,Entrega Emision GRE\n{record}\n",
         'Cant,"Cant",Cant,Entrega Emision GRE,Valor Unitario,Unidad,Producto\n1,2,3,4,5,6,7\n',
@@ -115,7 +120,9 @@ ODD_ROWS = {
         (9007, "SIN PRECIO X 2 KG "),
     ],
     # The last time does not exist in the tests' time zone.
-    "order_headers": [(9001, datetime(2024, 2, 27)), (9002, None), (9003, datetime(2024, 9, 8, 0, 30))],
+    "order_headers": [
+        (9001, datetime(2024, 2, 27)), (9002, None), (9003, datetime(2024, 9, 8, 0, 30)),
+    ],
     "order_details": [
         (9001, 9001, 9001, 7.0),
         (9002, 9001, 9002, None),

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from abasto import cli
+from abasto.models.boosting import load_model
 from abasto.models.tuning import DEFAULT_SEARCH
 from abasto.operators.cleaning import CleaningRules
 from abasto.plans import chain, incremental
@@ -15,6 +16,7 @@ from abasto.sources.outputs import read_report, resolve
 from abasto.sources.stored_tables import StoredTables
 from abasto.sources.tables import table_path
 from abasto.streaming.sales import DAILY_SALES
+from abasto.streaming.serving import RESPONSES
 from tests.odd_rows import HEADER
 from tests.support import assert_same_rows
 
@@ -55,6 +57,12 @@ def test_each_job_reads_what_the_one_before_it_published(spark, data_dir, export
     assert [day["date"] for day in prediction["daily_predictions"]] == ["2024-03-02", "2024-03-03"]
     assert spark.read.parquet(resolve(spark, f"{tmp_path}/catalog", "forecasts")).count() == 8
 
+    run("retrain", data_dir, tmp_path / "models", "--like", model)
+    run("serve", data_dir, data_dir, tmp_path / "models", tmp_path / "served")
+
+    assert load_model(spark, f"{tmp_path}/models").settings.tree_count == 2
+    assert not StoredTables(spark, f"{tmp_path}/served").read(RESPONSES).isEmpty()
+
 
 def test_cleaned_loads_feed_the_stored_tables(spark, export, tmp_path):
     run("clean", export, tmp_path / "clean", options="--single-line")

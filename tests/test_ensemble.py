@@ -2,12 +2,15 @@
 
 import math
 import random
+import subprocess
+import sys
 from statistics import pstdev
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 
 from abasto.errors import InputError
 from abasto.models import ensemble, kernels
@@ -72,6 +75,11 @@ def test_features_of_any_short_series(tail):
     np.testing.assert_allclose(features, np.array([*tail_features(tail).values()], float))
 
 
+def test_task_code_loads_where_the_package_is_not_installed():
+    script = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'abasto' not in sys.modules"
+    subprocess.run([sys.executable, "-c", script], input=cloudpickle.dumps(kernels), check=True)
+
+
 def split(node_id: int, child: int) -> dict:
     links = dict.fromkeys(["yes_node", "no_node", "missing_node"], child)
     return {"node_id": node_id, "feature": "lag_1", "threshold": 1.0, **links}

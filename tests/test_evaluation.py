@@ -107,8 +107,8 @@ def test_busiest_products_among_far_more_products_than_the_sketch_holds(spark):
         .when(line % 1020 == 2, "just under")
         .otherwise(line.cast("string"))
     )
-    busiest = sketches.approx_busiest_products(spark.range(600_000).select(product.alias("product")))
-    assert tuples(busiest) == [
+    sales = spark.range(600_000).select(product.alias("product"))
+    assert tuples(sketches.approx_busiest_products(sales)) == [
         ("a third", pytest.approx(200_000, abs=600), 600_000),
         ("just over", pytest.approx(1_250, abs=600), 600_000),
     ]

@@ -1,9 +1,9 @@
 """Reading numbers, dates and pack clauses. The corrupted texts are made up for the tests."""
 
-import itertools
 import math
 import re
 from datetime import date, timedelta
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,13 +38,15 @@ def test_only_exact_marks_are_missing(spark):
 
 def test_numbers(spark):
     good = {"5": 5, " -2.5\t": -2.5, "+.5": 0.5, "5.": 5, "1E+2": 100, "1e-400": 0, "\v7\f": 7}
-    bad = [None, "", "2,5", "5d", "5f", "nan", "Infinity", "1e400", "0x1p3", "1_0", "5\xa0", "\x015"]
+    bad = [
+        None, "", "2,5", "5d", "5f", "nan", "Infinity", "1e400", "0x1p3", "1_0", "5\xa0", "\x015",
+    ]
     check(spark, parse_number, good | dict.fromkeys(bad))
 
 
 def test_every_short_text_of_number_characters(spark):
     grammar = re.compile(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *")
-    texts = ["".join(text) for size in range(1, 6) for text in itertools.product("1.e+- ", repeat=size)]
+    texts = ["".join(text) for size in range(1, 6) for text in product("1.e+- ", repeat=size)]
     numbers = {text: float(text) for text in texts if grammar.fullmatch(text)}
     check(spark, parse_number, dict.fromkeys(texts) | numbers)
 
@@ -99,9 +101,9 @@ def test_whole_word_clauses_leave_other_words_alone(spark):
         "TE X 3 KGS": (3, "KGS", "TE"),
         "ACEITE X 12 BOTELLAS X 1,5 L X": (18, "BOTELLAS x L", "ACEITE"),
         "SAL (x2kg)": (2, "KG", "SAL ()"),
-        **{name: (1, "", name) for name in ("MAX 2 L", "TE X 6 LATAS", "LATEX", "ÑX 2 L", "X 2 L2")},
     }
-    check(spark, pack_parts(whole_words=True), cases)
+    untouched = ["MAX 2 L", "TE X 6 LATAS", "LATEX", "ÑX 2 L", "X 2 L2"]
+    check(spark, pack_parts(whole_words=True), cases | {name: (1, "", name) for name in untouched})
 
 
 def test_a_very_long_name_is_read_to_its_end(spark):

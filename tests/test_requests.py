@@ -34,8 +34,8 @@ BODIES = {
         dated('"days": NaN'), dated('"days": 07'), dated('"other": "a\nb"'), dated('"a": "\\q"'),
     ],
     "bad_date": [
-        "{}", '{"date": null}', '{"Date": "2024-02-27"}', '{"date": 20240227}', '{"date": "mañana"}',
-        '{"date": ["2024-02-27"]}', '{"date": "2024-02-30", "days": "x"}',
+        "{}", '{"date": null}', '{"Date": "2024-02-27"}', '{"date": 20240227}',
+        '{"date": "mañana"}', '{"date": ["2024-02-27"]}', '{"date": "2024-02-30", "days": "x"}',
     ],
     "bad_days": [
         dated(f'"days": {days}, "products": 1')

@@ -18,10 +18,11 @@ def random_trees(seed: int, features: Sequence[str] = (*NUMERIC_FEATURES, *INDIC
         if not depth or source.random() < 0.15:
             return [{"node_id": node_id, "leaf_value": source.uniform(-1.5, 2)}]
         feature, yes, no = source.choice(features), next(ids), next(ids)
+        threshold = source.choice([0, 2, source.uniform(0, 6)])
         split = {
             "node_id": node_id,
             "feature": feature,
-            "threshold": 0.5 if feature in INDICATORS else source.choice([0, 2, source.uniform(0, 6)]),
+            "threshold": 0.5 if feature in INDICATORS else threshold,
             "yes_node": yes,
             "no_node": no,
             "missing_node": source.choice([yes, no]),
