@@ -46,8 +46,8 @@ def select_sales_columns(rows: DataFrame) -> DataFrame:
 
 
 def sort_by_date(sales: DataFrame) -> DataFrame:
-    """Date order for a sink. The further keys let a very busy day span several tasks."""
-    return sales.orderBy("sale_date", "product", "quantity", "unit_price")
+    """Date order for a sink. The second key lets a very busy day span several tasks."""
+    return sales.orderBy("sale_date", F.spark_partition_id())
 
 
 def forget_blank_names(sales: DataFrame) -> DataFrame:

@@ -47,7 +47,7 @@ def join_table(
     how: str = "inner",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``join_lookup`` for a stored table, whose size Spark knows without a checkpoint.
+    """Like ``join_lookup`` without the checkpoint: Spark broadcasts ``table`` if it is small.
 
     Hot keys are looked for in ``key_source``, if that has the keys of ``rows`` and is cheaper.
     """

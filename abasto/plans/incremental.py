@@ -19,6 +19,7 @@ from abasto.operators.sales import (
     price_counts,
     summarize_prices,
 )
+from abasto.operators.skew import join_table
 from abasto.session import checkpoint, run_concurrently
 from abasto.sources.stored_tables import StoredTables, Table
 
@@ -127,7 +128,8 @@ def upsert_forecasts(daily: DataFrame, path: str, load_id: str) -> None:
         return
     keys = list(CURRENT_FORECASTS.keys)
     offered = last_rows(daily, keys, _PRECEDENCE, 1)
-    held = store.read(CURRENT_FORECASTS).select(*keys, F.struct(*_PRECEDENCE).alias("held"))
+    stored = store.read_range(CURRENT_FORECASTS, daily, "forecast_date")
+    held = stored.select(*keys, F.struct(*_PRECEDENCE).alias("held"))
     wins = F.isnull("held") | (F.struct(*_PRECEDENCE) > F.col("held"))
     store.commit(load_id, {CURRENT_FORECASTS: offered.join(held, keys, "left").where(wins)})
 
@@ -156,7 +158,8 @@ def _merged_days(store: StoredTables, sales: DataFrame, load_id: str) -> DataFra
 
 def _merged_products(store: StoredTables, prices: DataFrame, more_than: int) -> DataFrame:
     """The new summary of the products that a load has lines for."""
-    stored = store.read(PRICE_COUNTS, matching=prices.select("product").distinct())
+    loaded = prices.select("product").distinct()
+    stored = join_table(store.read(PRICE_COUNTS), loaded, ["product"], "semi")
     both = prices.unionByName(stored).groupBy("product", "unit_price")
     return summarize_prices(both.agg(F.sum("lines").alias("lines")), more_than)
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from abasto.models.ensemble import feature_usage, read_trees
 from abasto.operators import evaluation, forecasting
-from abasto.operators.features import holdout_rows
+from abasto.operators.features import training_features
 from abasto.operators.orders import recent_quantities
-from abasto.operators.sales import product_summary
+from abasto.operators.panel import panel_tail
+from abasto.operators.sales import HOLDOUT_DAYS, product_summary
 from abasto.plans import forecasting as jobs
 from abasto.plans.incremental import CURRENT_FORECASTS, upsert_forecasts
 from abasto.queries import inputs
@@ -36,7 +37,8 @@ def stored_model_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's predictions and errors on the latest holdout."""
     model = inputs.stored_model(spark, data_dir)
-    scored = model.score(holdout_rows(inputs.feature_rows(spark, data_dir)))
+    holdout_days = panel_tail(inputs.sales(spark, data_dir), HOLDOUT_DAYS)
+    scored = model.score(training_features(holdout_days))
     return evaluation.add_errors(scored).select(
         "product", "sale_date", "quantity", "prediction", "predicted_units", "abs_error"
     )

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from abasto.operators import evaluation, sketches
-from abasto.queries import cleaning_sql, estimates, evaluation_sql
+from abasto.queries import cleaning_sql, demand_sql, estimates, estimates_sql, evaluation_sql
 from abasto.sources.tables import SALES_SCHEMA
 from tests.support import data_folder, frame, run_sql, tuples
 
@@ -87,18 +87,25 @@ def test_estimated_error_thresholds(spark):
 
 def test_estimated_product_counts(spark):
     folder = data_folder("sf0.1")
-    exact = run_sql(
-        """SELECT coalesce(strftime(sale_date, '%Y-%m'), 'all') AS period, count(*) AS lines,
-            count(DISTINCT product) AS products
-        FROM sales_history WHERE product IS NOT NULL
-        GROUP BY ROLLUP (strftime(sale_date, '%Y-%m')) ORDER BY period""",
-        folder,
-    )
     assert tuples(estimates.approx_distinct_products(spark, folder)) == [
-        (row["period"], row["lines"], pytest.approx(row["products"], rel=0.05)) for row in exact
+        (row["sale_period"], row["line_count"], pytest.approx(row["product_count"], rel=0.05))
+        for row in run_sql(estimates_sql.PRODUCTS_PER_PERIOD, folder)
     ]
 
 
+def test_estimated_busiest_products(spark):
+    folder = data_folder("sf0.1")
+    summary = run_sql(demand_sql.PRODUCT_SUMMARY, folder)
+    total = sum(row["line_count"] for row in summary)
+    found = dict(tuples(estimates.approx_busiest_products(spark, folder).drop("total_lines")))
+    for row in summary:
+        if row["product"] in found:
+            assert row["line_count"] >= 0.001 * total
+            assert found[row["product"]] == pytest.approx(row["line_count"], abs=0.001 * total)
+        else:
+            assert row["line_count"] <= 0.002 * total
+
+
 def test_busiest_products_among_far_more_products_than_the_sketch_holds(spark):
     line = F.col("id")
     product = (
