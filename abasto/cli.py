@@ -141,6 +141,11 @@ def _option(default: float | tuple, text: str) -> dict:
     return {**kind, "default": default, "help": f"{text} (default: %(default)s)"}
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 ARGUMENTS = {
     "export": {"help": "a table of export lines, or CSV files that share one header"},
     "deliveries": {"help": "a table of delivered files, or a folder of CSV files"},
@@ -171,6 +176,7 @@ ARGUMENTS = {
     "--connections": _option(Database.connections, "most connections per table"),
     "--interval": {"help": 'keep running, with a batch this often, such as "1 minute"'},
     "--store": {"help": "the folder to publish the result to"},
+    "--conf": {"type": _setting, "action": "append", "help": "a Spark setting, as key=value"},
 }
 
 _CLEANING = "--iqr-multiplier --min-lines --whole-words"
@@ -203,7 +209,7 @@ def build_parser() -> ArgumentParser:
         name = run.__name__.replace("_", "-")
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        for argument in arguments.split():
+        for argument in (*arguments.split(), "--conf"):
             command.add_argument(argument, **ARGUMENTS[argument])
     return parser
 
@@ -213,8 +219,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("abasto").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(settings=dict(args.conf or ()))
     try:
-        args.run(SparkSession.getActiveSession() or build_session(), args)
+        args.run(spark, args)
     except AbastoError as error:
         print(f"abasto: {error}", file=sys.stderr)
         return 1

@@ -1,8 +1,7 @@
 """Ordered computations over groups of any size.
 
-A plain window sends a whole group to one task. These operators do so only after checking that it
-is small. Otherwise they cut the sorted rows into even blocks, run the window inside each block and
-hand over the little that crosses a block border.
+A plain window sends a whole group to one task. These operators instead cut the sorted rows into
+even blocks, run the window inside each block and hand over the little that crosses a block border.
 
 ``group`` names non-null columns; ``order`` is ascending and unique within a group.
 """
@@ -13,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abasto.functions.rolling import lag_columns
-from abasto.operators.frames import Measured, measure
 from abasto.operators.skew import hot_key_hashes
 from abasto.session import ROWS_PER_TASK, checkpoint, limit, shuffle_tasks
 
@@ -31,19 +29,12 @@ def last_rows(rows: DataFrame, group: Sequence[str], order: Order, count: int) -
 
 
 def running_total(
-    rows: DataFrame | Measured, group: Sequence[str], order: Order, weight: Column, name: str
+    rows: DataFrame, group: Sequence[str], order: Order, weight: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``weight`` over the group's rows up to and including each row."""
-
-    def total_within(*keys: str) -> Column:
-        window = Window.partitionBy(*keys).orderBy(*order)
-        return F.sum(weight).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
-    measured = measure(rows)
-    if measured.rows <= limit(measured.frame.sparkSession, ROWS_PER_TASK):
-        return measured.frame.withColumn(name, total_within(*group))
-
-    blocks = _sorted_blocks(measured.frame, [*group, *order])
+    blocks = _sorted_blocks(rows, [*group, *order])
+    in_block = Window.partitionBy("block", *group).orderBy(*order)
+    total_in_block = F.sum(weight).over(in_block.rowsBetween(Window.unboundedPreceding, 0))
     earlier = Window.partitionBy(*group).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first group of a block can have begun earlier: at most one row per block.
     carried = (
@@ -55,8 +46,8 @@ def running_total(
     return (
         blocks.join(F.broadcast(carried), ["block", *group], "left")
         .transform(_task_per_block)
-        .withColumn(name, total_within("block", *group) + F.zeroifnull("carried"))
-        .select(*measured.frame.columns, name)
+        .withColumn(name, total_in_block + F.zeroifnull("carried"))
+        .select(*rows.columns, name)
     )
 
 
@@ -68,7 +59,10 @@ def number_rows(rows: DataFrame, group: Sequence[str], order: Order, name: str)
 def add_lags(
     rows: DataFrame, group: Sequence[str], order: Order, column: str, count: int
 ) -> DataFrame:
-    """Add the ``lag_columns`` of ``column``: its values in the group's ``count`` previous rows."""
+    """Add the ``lag_columns`` of ``column``: its values in the group's ``count`` previous rows.
+
+    If no group is hot, a plain window does.
+    """
 
     def lags_within(*keys: str) -> dict[str, Column]:
         return lag_columns(column, Window.partitionBy(*keys).orderBy(*order), count)

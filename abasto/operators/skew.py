@@ -8,36 +8,50 @@ from pyspark.sql import functions as F
 from abasto.operators.frames import Measured, measure
 from abasto.session import BROADCAST_BYTES, ROWS_PER_TASK, limit, shuffle_tasks
 
-# With this many slots per task, a frequent-items sketch errs by under an eighth of a task's share.
-_SKETCH_SLOTS_PER_TASK = 32
+# Beyond this many hot keys, the next holds under a thousandth of the rows. It is joined unsalted,
+# and adaptive execution splits its partition if that is still too large.
+MOST_HOT_KEYS = 1000
+_SKETCH_SLOTS = 8 * MOST_HOT_KEYS
 
 
 def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``xxhash64`` of each key with more rows than one task should take; null is a key too.
+    """The ``xxhash64`` of the keys with more rows than one task should take; null is a key too.
 
-    One pass finds them, without a shuffle of the keys. There is at most one per shuffle task: any
-    key beyond that many holds no more than an even share of the rows, and needs no splitting.
+    Each partition reports only its busiest keys, from a sketch. No more keys are returned than
+    there are shuffle tasks: any further one holds less than an even share of the rows.
     """
-    tasks = shuffle_tasks(rows.sparkSession)
-    busiest = F.expr(f"approx_top_k(hash, {tasks}, {tasks * _SKETCH_SLOTS_PER_TASK})")
-    [counts] = rows.select(F.xxhash64(*keys).alias("hash")).coalesce(tasks).agg(busiest).first()
-    per_task = limit(rows.sparkSession, ROWS_PER_TASK)
-    return [key for key, count in counts if count > per_task]
+    spark = rows.sparkSession
+    busiest = F.expr(f"approx_top_k(hash, {MOST_HOT_KEYS}, {_SKETCH_SLOTS})")
+    counts = (
+        rows.select(F.spark_partition_id().alias("partition"), F.xxhash64(*keys).alias("hash"))
+        .groupBy("partition")
+        .agg(busiest.alias("busiest"))
+        .select(F.inline("busiest").alias("hash", "rows"))
+        .groupBy("hash")
+        .agg(F.sum("rows").alias("rows"))
+    )
+    hot = counts.where(F.col("rows") > limit(spark, ROWS_PER_TASK)).orderBy(F.desc("rows"))
+    return [row.hash for row in hot.take(min(shuffle_tasks(spark), MOST_HOT_KEYS))]
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame | Measured, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    keys: Sequence[str],
+    how: str = "inner",
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a derived table with one row per key; ``how`` is inner, left, semi or anti.
 
-    The lookup is broadcast only if its measured size allows. A larger one is shuffled, with the
-    hot keys of ``rows`` salted. Pass a ``Measured`` lookup to reuse it in several joins.
+    The lookup is broadcast only if its measured size allows; pass a ``Measured`` one to reuse it.
+    A larger one is shuffled, with the hot keys of ``rows`` salted. Those are looked for in
+    ``key_source``, if that has the same keys and is cheaper to read.
     """
     _require_one_sided(how)
     lookup = measure(lookup)
     if lookup.size_bytes <= limit(rows.sparkSession, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
-    return _salted_join(rows, lookup.frame.hint("merge"), keys, how, hot_key_hashes(rows, keys))
+    return _salted_join(rows, lookup.frame.hint("merge"), keys, how, key_source)
 
 
 def join_table(
@@ -47,25 +61,22 @@ def join_table(
     how: str = "inner",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Like ``join_lookup`` without the checkpoint: Spark broadcasts ``table`` if it is small.
-
-    Hot keys are looked for in ``key_source``, if that has the keys of ``rows`` and is cheaper.
-    """
+    """Like ``join_lookup`` without the checkpoint: Spark broadcasts ``table`` if it is small."""
     _require_one_sided(how)
     if _is_broadcast_by_spark(table):
         return rows.join(table, list(keys), how)
-    hot = hot_key_hashes(rows if key_source is None else key_source, keys)
-    return _salted_join(rows, table, keys, how, hot)
+    return _salted_join(rows, table, keys, how, key_source)
 
 
 def _salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, hot: list[int]
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, key_source: DataFrame | None
 ) -> DataFrame:
     """Spread each hot key's rows over all tasks, and copy only its lookup row to each of them.
 
     The salt is the number of the partition that a row comes from. That parts even exact copies,
     and a retried task sends every row to the same place again.
     """
+    hot = hot_key_hashes(rows if key_source is None else key_source, keys)
     if not hot:
         return rows.join(lookup, list(keys), how)
     # Equal values hash alike only if they have one type on both sides.

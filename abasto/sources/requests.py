@@ -28,13 +28,17 @@ _STRICT_JSON = {
 
 
 def read_forecast_requests(spark: SparkSession, path: str) -> DataFrame:
-    """A folder with one JSON body per file as requests, each identified by a hash of its path."""
+    """A folder with one JSON body per file as requests.
+
+    A file named like ``17.json`` is request 17. Any other is identified by a hash of its path.
+    """
     try:
         bodies = spark.read.text(path, wholetext=True)
     except AnalysisException as error:
         raise InputError(f"No forecast requests at {path}") from error
+    number = F.regexp_extract("_metadata.file_name", r"^([1-9]\d*)\.json$", 1).try_cast("bigint")
     return bodies.select(
-        F.xxhash64("_metadata.file_path").alias("request_id"),
+        F.coalesce(number, F.xxhash64("_metadata.file_path")).alias("request_id"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
         F.col("value").alias("body"),
     )

@@ -84,13 +84,13 @@ def test_last_rows(rows):
     assert_same_rows(tuples(last_rows(rows, ["key"], ["place"], 3)), expected)
 
 
-def test_running_totals(rows, any_size):
+def test_running_totals(rows):
     totals = running_total(rows, ["key"], ["place"], F.col("place"), "total")
     expected = [total for group in GROUPS.values() for total in accumulate(row[1] for row in group)]
     assert [row[-1] for row in tuples(totals)] == expected
 
 
-def test_numbering_a_whole_table(rows, any_size):
+def test_numbering_a_whole_table(rows):
     numbered = number_rows(rows, [], ["key", "place"], "number")
     assert tuples(numbered) == [(*row, number) for number, row in enumerate(ROWS, 1)]
 

@@ -96,7 +96,8 @@ def test_rejected_requests_are_quarantined_with_their_body(spark, tmp_path):
 
 
 def test_each_file_of_a_folder_is_one_request(spark, tmp_path):
-    for name in ("a.json", "b.json"):
+    for name in ("17.json", "a.json", "b.json"):
         (tmp_path / name).write_text(dated('\n"days": 2\n'))
     decoded = decode_requests(read_forecast_requests(spark, str(tmp_path)))
-    assert tuples(decoded, "deliveries", "days") == [(1, 2), (1, 2)]
+    assert tuples(decoded, "deliveries", "days") == [(1, 2)] * 3
+    assert (17,) in tuples(decoded, "request_id")
