@@ -53,7 +53,7 @@ def clean_files(spark: SparkSession, args: Namespace) -> None:
 
 def train(spark: SparkSession, args: Namespace) -> None:
     """Tune, fit and save a demand model, and report on its holdout."""
-    training.train(_sales(spark, args), args.output, _search(args), _features(args))
+    training.train(_sales(spark, args), args.output, _search(args), _features(args), args.resume)
 
 
 def forecast(spark: SparkSession, args: Namespace) -> None:
@@ -170,6 +170,7 @@ ARGUMENTS = {
     "--trials": _option(DEFAULT_SEARCH.trials, "sets of settings to try"),
     "--trees": _option(DEFAULT_SEARCH.tree_count, "fewest and most trees"),
     "--depth": _option(DEFAULT_SEARCH.max_depth, "least and greatest tree depth"),
+    "--resume": {"metavar": "ID", "help": "keep finished fits under this id, and skip those kept"},
     "--like": {"help": "a training job's output, whose tuned settings to fit with"},
     "--days": _option(30, "days to forecast"),
     "--tables": _option(OrderTables._fields, "the database's names for lines, orders and products"),
@@ -186,7 +187,7 @@ _TRAINING = f"{_FITTING} --trials --trees --depth"
 COMMANDS = {
     clean: f"export output --single-line {_CLEANING}",
     clean_files: f"deliveries output {_CLEANING}",
-    train: f"sales output {_TRAINING}",
+    train: f"sales output {_TRAINING} --resume",
     forecast: "requests orders model output",
     forecast_latest: "orders model output",
     forecast_catalog: "sales model output --days --more-than",

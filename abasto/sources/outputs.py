@@ -41,6 +41,11 @@ class Version:
     label: str
     path: str
 
+    @property
+    def progress(self) -> str:
+        """A folder for work in progress, which all attempts under this label share."""
+        return f"{self.path.rpartition('/')[0]}/_attempts/run-{self.label}"
+
     def part(self, name: str) -> str:
         """The path of one of this version's tables or files."""
         return f"{self.path}/{name}"

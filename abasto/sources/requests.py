@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from abasto.errors import InputError
 from abasto.functions.parsing import parse_iso_date
 from abasto.operators.frames import require_columns, with_columns_once
+from abasto.session import MAX_FORECAST_DAYS, limit
 
 ACCEPTED = "accepted"
 
@@ -48,7 +49,8 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     """One row per request, however often it was delivered, with its ``status`` and typed members.
 
     The status is the first of not_an_object, bad_date, bad_days and bad_products that applies,
-    else accepted. Only an accepted request has ``entries``.
+    else accepted. Only an accepted request has ``entries``. Any 32-bit number of days is accepted,
+    unless the session sets ``spark.abasto.maxForecastDays``.
     """
     columns = ["request_id", "received_at", "body"]
     require_columns(requests, columns, "The requests table")
@@ -58,18 +60,22 @@ def decode_requests(requests: DataFrame) -> DataFrame:
             "head": F.from_json("body", HEAD_SCHEMA, _STRICT_JSON),
             "list": F.from_json("body", LIST_SCHEMA, _STRICT_JSON),
         },
+    ).withColumns(
+        {
+            "request_date": parse_iso_date(_text(F.col("head.date"))),
+            "days": _integer(F.col("head.days"), default=1),
+        }
     )
 
     is_object = F.col("head").isNotNull() & F.isnull("head._corrupt_record") & _is_one_value("body")
-    request_date = parse_iso_date(_text(F.col("head.date")))
-    days = _integer(F.col("head.days"), default=1)
+    request_date, days = F.col("request_date"), F.col("days")
     has_bad_entry = F.exists(
         "list.products", lambda entry: entry.isNull() | _number(entry.price, 0.0).isNull()
     )
     status = (
         F.when(~is_object.eqNullSafe(True), "not_an_object")
         .when(request_date.isNull(), "bad_date")
-        .when(days.isNull(), "bad_days")
+        .when(days.isNull() | (days > limit(requests.sparkSession, MAX_FORECAST_DAYS)), "bad_days")
         .when(F.col("list._corrupt_record").isNotNull() | has_bad_entry, "bad_products")
         .otherwise(ACCEPTED)
     )
@@ -83,8 +89,8 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         *columns,
         "deliveries",
         "status",
-        request_date.alias("request_date"),
-        days.alias("days"),
+        request_date,
+        days,
         _text(F.col("head.season")).alias("season"),
         F.when(F.col("status") == ACCEPTED, F.coalesce(entries, F.array())).alias("entries"),
     )

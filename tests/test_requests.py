@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from abasto.plans.forecasting import QUARANTINE_PART, screen_requests
+from abasto.session import MAX_FORECAST_DAYS
 from abasto.sources.outputs import resolve
 from abasto.sources.requests import (
     audit_requests,
@@ -13,7 +14,7 @@ from abasto.sources.requests import (
     request_entries,
 )
 from abasto.sources.tables import SCHEMAS
-from tests.support import frame, tuples
+from tests.support import frame, session_settings, tuples
 
 DAY = date(2024, 2, 27)
 
@@ -51,6 +52,7 @@ BODIES = {
     "accepted": [
         f"\n {dated()}\t\r\n",
         dated('"days": -2147483648, "products": []'),
+        dated('"days": 2147483647'),
         dated('"days": null, "products": null, "season": null'),
         dated('"Days": "x", "origin": {"days": "x", "products": 1}'),
         dated('"products": [{}, {"price": null}, {"price": 1e3, "Price": "x", "productName": []}]'),
@@ -78,6 +80,12 @@ def test_entries_keep_their_order_and_take_the_defaults(spark):
     ]
 
 
+def test_a_session_may_bound_the_horizon(spark):
+    with session_settings(spark, {MAX_FORECAST_DAYS: 90}):
+        decoded = decode_requests(requests(spark, dated('"days": 90'), dated('"days": 91')))
+    assert tuples(decoded, "days", "status") == [(90, "accepted"), (91, "bad_days")]
+
+
 def test_retries_count_as_deliveries_of_one_request(spark):
     once = requests(spark, dated('"products": [{}, {}]'), dated(), None)
     audit = audit_requests(decode_requests(once.union(once)))
