@@ -48,6 +48,14 @@ def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
         raise InputError(f"{what} lacks the column(s) {', '.join(absent)}")
 
 
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """``name``, lengthened until no column of ``frames`` has it."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that later steps filter on.
 

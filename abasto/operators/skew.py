@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abasto.operators.frames import Measured, measure
+from abasto.operators.frames import Measured, measure, unused_name
 from abasto.session import BROADCAST_BYTES, ROWS_PER_TASK, limit, shuffle_tasks
 
 # Beyond this many hot keys, the next holds under a thousandth of the rows. It is joined unsalted,
@@ -41,7 +41,7 @@ def join_lookup(
     how: str = "inner",
     key_source: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a derived table with one row per key; ``how`` is inner, left, semi or anti.
+    """Join ``rows`` to a derived table with few rows per key; ``how`` is inner, left, semi or anti.
 
     The lookup is broadcast only if its measured size allows; pass a ``Measured`` one to reuse it.
     A larger one is shuffled, with the hot keys of ``rows`` salted. Those are looked for in
@@ -68,6 +68,22 @@ def join_table(
     return _salted_join(rows, table, keys, how, key_source)
 
 
+def one_row_per_key(rows: DataFrame, key: str) -> DataFrame:
+    """Of the rows that share a non-null ``key``, keep the one that sorts last.
+
+    Only the keys are counted, and only the rows of repeated keys are shuffled, so a table of long
+    texts with a few repeats stays where it is.
+    """
+    counts = rows.select(key).groupBy(key).agg((F.count("*") > 1).alias(f"{key}_repeats"))
+    repeated = measure(counts.where(F.col(f"{key}_repeats")).select(key))
+    if not repeated.rows:
+        return rows
+    last = F.max(F.struct("*")).alias(f"{key}_row")
+    chosen = join_lookup(rows, repeated, [key], "semi").groupBy(key).agg(last)
+    single = join_lookup(rows, repeated, [key], "anti")
+    return single.unionByName(chosen.select(f"{key}_row.*")).select(*rows.columns)
+
+
 def _salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, key_source: DataFrame | None
 ) -> DataFrame:
@@ -82,9 +98,10 @@ def _salted_join(
     # Equal values hash alike only if they have one type on both sides.
     key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
     pieces = F.when(key_hash.isin(hot), shuffle_tasks(rows.sparkSession)).otherwise(1)
-    salted = rows.withColumn("salt", F.spark_partition_id() % pieces)
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*keys, "salt"], how).drop("salt")
+    salt = unused_name("salt", rows, lookup)
+    salted = rows.withColumn(salt, F.spark_partition_id() % pieces)
+    copied = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return salted.join(copied, [*keys, salt], how).drop(salt)
 
 
 def _is_broadcast_by_spark(table: DataFrame) -> bool:
