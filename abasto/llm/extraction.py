@@ -20,7 +20,7 @@ THRESHOLD = 0.3
 _PUNCTUATION = ".,;:!?。，、；：！？،।"
 # A path with more of its text in links than this is a menu.
 _MENU_LINK_SHARE = 0.6
-# What text counts for outside the article, on a page that marks one.
+# What text counts for outside the parts marked as an article, which may be mere teasers.
 _OUTSIDE_ARTICLE = 0.05
 # What is left of a score that spreads to another part of the page, or into a box among the text.
 _ACROSS_LAYOUT = 0.2
@@ -89,10 +89,8 @@ def _score_page(html: str) -> list[tuple[str, str, float]]:
     totals: dict[TagPath, _PathTotals] = defaultdict(_PathTotals)
     for block in blocks:
         totals[block.path].add(block)
-    fused = {
-        path: total.fused * (1 if path.in_article else _OUTSIDE_ARTICLE)
-        for path, total in totals.items()
-    }
+    weights = _landmark_weights(paths, list(totals))
+    fused = {path: total.fused * weights[path] for path, total in totals.items()}
     best = max(fused.values(), default=0) or math.inf
     smoothed = _smooth(paths, {path: score / best for path, score in fused.items()})
 
@@ -106,6 +104,23 @@ def _score_page(html: str) -> list[tuple[str, str, float]]:
     return scored[::-1]
 
 
+def _landmark_weights(paths: list[TagPath], with_text: list[TagPath]) -> dict[TagPath, float]:
+    """What each path counts for, given the parts that the page marks as its article.
+
+    If one of them holds the title and text besides, nothing outside it counts at all.
+    """
+    article = next((path for path in with_text if path.tag == "h1" and path.in_article), None)
+    while article and article.tag != "article" and article.parent.in_article:
+        article = article.parent
+    inside = set()
+    for path in paths:
+        if path is article or path.parent in inside:
+            inside.add(path)
+    if any(path in inside and path.tag not in HEADINGS for path in with_text):
+        return {path: float(path in inside) for path in paths}
+    return {path: 1 if path.in_article else _OUTSIDE_ARTICLE for path in paths}
+
+
 def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
     """Raise each path to the best score near it in the tree, faded by the layout between them.
 
@@ -113,7 +128,8 @@ def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath,
     """
     smoothed = {path: scores.get(path, 0.0) for path in paths}
     for path in reversed(paths[1:]):
-        is_inner = path.tag in TEXT_TAGS or path.parent.tag == "article"
+        # The cells beside one with the main text are the columns of a page laid out as a table.
+        is_inner = (path.tag in TEXT_TAGS and path.tag != "td") or path.parent.tag == "article"
         reaching = smoothed[path] * (1 if is_inner else _ACROSS_LAYOUT)
         smoothed[path.parent] = max(smoothed[path.parent], reaching)
     for path in paths[1:]:

@@ -41,6 +41,7 @@ _FRAME_WORDS = frozenset(
     "replies reply search share sidebar signup social sponsor sponsored subscribe toolbar "
     "widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Class names that tell an element's topic or state rather than what it is.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|tag|has|no)[-_]\S*|(?<![a-z])with[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -74,6 +75,7 @@ class _Element:
     is_unseen: bool = False
     is_link: bool = False
     is_frame: bool = False
+    is_title_box: bool = False
     holds_main: bool = False
     holds_title: bool = False
     chars: int = 0
@@ -141,15 +143,20 @@ class _PageParser(HTMLParser):
             is_most = element.holds_title and 2 * element.chars > root.chars
             is_wrapper = element.holds_main or (is_most and element.tag != "header")
             element.is_frame = element.parent.is_frame or (element.is_frame and not is_wrapper)
-        return [block for element, block in self._blocks if not element.is_frame]
+            element.is_title_box |= element.parent.is_title_box
+        return [
+            block
+            for element, block in self._blocks
+            if not element.is_frame and (not element.is_title_box or block.path.tag in HEADINGS)
+        ]
 
     def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
         parent, words = self._top, _name_words(attrs)
-        is_frame = tag in _FRAME_TAGS or not _FRAME_WORDS.isdisjoint(words)
+        labels = (_FRAME_TAGS & {tag}) | (_FRAME_WORDS & words)
         is_unseen = parent.is_unseen or tag in _UNSEEN_TAGS or _is_hidden(attrs)
         is_link = parent.is_link or (tag == "a" and "href" in attrs)
         if tag not in _BLOCK_TAGS:
-            is_label = is_frame and parent.path.tag != "pre"
+            is_label = bool(labels) and parent.path.tag != "pre"
             return _Element(parent, tag, parent.path, is_unseen or is_label, is_link)
 
         is_main = "main" in (tag, attrs.get("role")) or attrs.get("itemprop") == "articleBody"
@@ -157,10 +164,22 @@ class _PageParser(HTMLParser):
         if step not in self.paths:
             in_article = parent.path.in_article or is_main or tag == "article"
             self.paths[step] = TagPath(parent.path, tag, in_article)
+        # Of an article's own header, the headings are its title and the rest is about it.
+        is_title_box = labels == {"header"} and (parent.path.in_article or words & _ARTICLE_WORDS)
+        # An article within an article is a comment on it.
+        is_labelled = labels or (tag == "article" and self._open_tags[tag])
         # A heading's id repeats its words, and the classes of the body describe the whole page.
-        is_frame = is_frame and tag not in HEADINGS and tag not in ("html", "body")
+        is_exempt = is_title_box or tag in HEADINGS or tag in ("html", "body")
         return _Element(
-            parent, tag, self.paths[step], is_unseen, is_link, is_frame, is_main, tag == "h1"
+            parent,
+            tag,
+            self.paths[step],
+            is_unseen,
+            is_link,
+            is_frame=bool(is_labelled) and not is_exempt,
+            is_title_box=bool(is_title_box),
+            holds_main=is_main,
+            holds_title=tag == "h1",
         )
 
     def _end_implied_by(self, tag: str) -> None:
