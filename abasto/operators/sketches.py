@@ -3,28 +3,36 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from abasto.operators.cleaning import DEFAULT_RULES, add_fences, drop_incomplete, parse_sales_lines
 from abasto.operators.evaluation import EXTREME_QUANTILE
 from abasto.operators.sales import named_sales
-from abasto.session import shuffle_tasks
 
 # An estimated quantile is off by at most one rank in this many.
 RANK_ACCURACY = 10_000
 # 2 ** 14 buckets give distinct counts a standard error of about 0.8%.
 HLL_PRECISION = 14
+# A KLL sketch of this size is off by about one rank in 5,000.
+KLL_SIZE = 16_384
+# The sketches of all tasks are first merged into this many, so that no task has to merge them all.
+_PARTIAL_SKETCHES = 1024
 
 
 def approx_quantity_fences(
     raw: DataFrame, multiplier: float = DEFAULT_RULES.iqr_multiplier
 ) -> DataFrame:
     """Estimated quartiles and fences of the complete lines; estimates are not interpolated."""
-    quartiles = F.percentile_approx("quantity", [0.25, 0.75], RANK_ACCURACY)
-    estimates = _in_few_sketches(drop_incomplete(parse_sales_lines(raw))).agg(
-        F.count("*").alias("line_count"), quartiles[0].alias("q1"), quartiles[1].alias("q3")
+    parts = _in_parts(drop_incomplete(parse_sales_lines(raw))).agg(
+        F.count("*").alias("lines"), F.kll_sketch_agg_double("quantity", KLL_SIZE).alias("sketch")
     )
+    lines, merged = F.zeroifnull(F.sum("lines")), F.kll_merge_agg_double("sketch", KLL_SIZE)
+    quartiles = (
+        F.when(lines > 0, F.kll_sketch_get_quantile_double(merged, F.lit(share))).alias(name)
+        for name, share in (("q1", 0.25), ("q3", 0.75))
+    )
+    estimates = parts.agg(lines.alias("line_count"), *quartiles)
     return add_fences(estimates, multiplier)
 
 
@@ -41,12 +49,13 @@ def approx_error_threshold(
 def approx_distinct_products(sales: DataFrame) -> DataFrame:
     """The estimated number of products sold in each month, and in ``all`` of them together."""
     months = (
-        _in_few_sketches(named_sales(sales))
-        .groupBy(F.trunc("sale_date", "month").alias("month"))
+        _in_parts(named_sales(sales).withColumn("month", F.trunc("sale_date", "month")), "month")
         .agg(
-            F.count("*").alias("line_count"),
+            F.count("*").alias("lines"),
             F.hll_sketch_agg(F.xxhash64("product"), HLL_PRECISION).alias("sketch"),
         )
+        .groupBy("month")
+        .agg(F.sum("lines").alias("line_count"), F.hll_union_agg("sketch").alias("sketch"))
     )
     monthly = months.select(
         F.format_string("%04d-%02d", F.year("month"), F.month("month")).alias("sale_period"),
@@ -68,15 +77,19 @@ def approx_busiest_products(sales: DataFrame, share: float = 0.002) -> DataFrame
     error below a fifth of ``share``, and the cut lies at three quarters of it.
     """
     candidates, slots = math.ceil(2 / share), math.ceil(20 / share)
-    busiest = F.expr(f"approx_top_k(product, {candidates}, {slots})")
+    sketch = F.expr(f"approx_top_k_accumulate(product, {slots})")
+    busiest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {slots}), {candidates})")
     return (
-        _in_few_sketches(named_sales(sales))
-        .agg(busiest.alias("busiest"), F.count("*").alias("total_lines"))
+        _in_parts(named_sales(sales))
+        .agg(sketch.alias("sketch"), F.count("*").alias("lines"))
+        # A constant key, because there must be no row at all if there is no sketch to combine.
+        .groupBy(F.lit("all"))
+        .agg(busiest.alias("busiest"), F.sum("lines").alias("total_lines"))
         .select(F.inline("busiest").alias("product", "line_estimate"), "total_lines")
         .where(F.col("line_estimate") > F.col("total_lines") * (0.75 * share))
     )
 
 
-def _in_few_sketches(rows: DataFrame) -> DataFrame:
-    """One task merges the sketches of all the others, so there must not be one per file."""
-    return rows.coalesce(shuffle_tasks(rows.sparkSession))
+def _in_parts(rows: DataFrame, *keys: str) -> GroupedData:
+    numbered = rows.withColumn("part", F.spark_partition_id() % _PARTIAL_SKETCHES)
+    return numbered.groupBy("part", *keys)
