@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from abasto.errors import InputError
 from abasto.functions.parsing import null_if_missing
 from abasto.operators.frames import require_columns, with_columns_once
+from abasto.operators.skew import one_row_per_key
 
 # The required headers of an export and the column that each becomes.
 EXPORT_HEADERS = {
@@ -136,7 +137,8 @@ def split_records(deliveries: DataFrame) -> DataFrame:
     An accepted record has a null ``reason`` and the columns of ``RECORD_SCHEMA``. Other rows have
     a ``reason`` (empty, missing_headers or too_many_fields) and a ``detail`` to repair them by.
     """
-    files = split_files(deliveries.distinct())
+    require_columns(deliveries, DELIVERY_COLUMNS, "The deliveries table")
+    files = split_files(one_row_per_key(deliveries, "file_id"))
     usable_records = F.when(F.col("status") == "ok", F.col("records"))
     records = (
         files.select("*", F.posexplode_outer(usable_records).alias("at", "record"))
