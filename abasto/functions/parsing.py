@@ -1,11 +1,15 @@
 """Tolerant readers for the text fields of a sales export. What cannot be read becomes null."""
 
 import datetime
+import re
 import sys
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from abasto.errors import InputError
+
 # Texts that spreadsheets and data tools write in place of a missing value.
 MISSING_MARKS = (
     "", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "-NaN", "-nan", "None", "<NA>",
@@ -22,12 +26,14 @@ WHITE_SPACE = (
 EARLIEST_DATE = datetime.date(1678, 1, 1)
 LATEST_DATE = datetime.date(2261, 12, 31)
 
+# How the tills write dates, unless a job is told otherwise.
+DATE_LAYOUTS = ("M/d/yyyy", "yyyy-MM-dd")
+
 _NUMBER_CHARACTERS = r"^[0-9.eE+\s-]++\z"
-_USUAL_DATE = r"^\d\d/\d\d/\d{4}\z"
-_MONTH_FIRST = r"(\d{1,2})/(\d{1,2})/(\d{4})"
-_YEAR_FIRST = r"(\d{4})-(\d\d)-(\d\d)"
-_TIME_OF_DAY = r" (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_ANY_DATE = rf"(?s)^(?:(?:{_MONTH_FIRST}|{_YEAR_FIRST})(?:{_TIME_OF_DAY})?\z|.*)"
+_TIME_OF_DAY = r"(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
+# The fields of a date layout, and the digits that each stands for.
+_DATE_FIELDS = {"yyyy": r"\d{4}", "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
+_LAYOUT_PART = re.compile(r"y+|M+|d+|.")
 
 
 def null_if_missing(text: Column) -> Column:
@@ -51,17 +57,51 @@ def parse_price(text: Column) -> Column:
     return parse_number(F.replace(text, F.lit(","), F.lit(".")))
 
 
-def parse_sale_date(text: Column) -> Column:
-    """A ``M/d/yyyy`` or ``yyyy-MM-dd`` date that may be padded, quoted or followed by a time."""
-    reordered = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
-    # Slower, but rewrites every form as year-month-day, and anything else as "--".
-    rewritten = F.regexp_replace(
-        F.replace(trim_space(text), F.lit('"')), _ANY_DATE, "$3$4-$1$5-$2$6"
-    )
-    day = F.when(text.rlike(_USUAL_DATE), reordered).otherwise(rewritten).try_cast("date")
-    return F.when(day.between(EARLIEST_DATE, LATEST_DATE), day)
+def parse_sale_date(text: Column, layouts: Sequence[str] = DATE_LAYOUTS) -> Column:
+    """A date in the first of ``layouts`` that reads it; it may be padded, quoted or have a time."""
+    tolerant = (date_in_layout(text, layout, allow_time=True) for layout in layouts)
+    return F.coalesce(_padded_date(text, layouts[0]), *tolerant)
+
+
+def date_in_layout(text: Column, layout: str, allow_time: bool = False) -> Column:
+    """The date that a text is, apart from outer white space and double quotes.
+
+    A layout has ``yyyy``, ``MM`` and ``dd`` once each; ``M`` and ``d`` also take a single digit.
+    """
+    parts = _layout_parts(layout)
+    fields = [part[0] for part in parts if part in _DATE_FIELDS]
+    # Anything else is rewritten as "--", which is no date.
+    pattern = rf"(?s)^(?:{_pattern(parts)}{_TIME_OF_DAY if allow_time else ''}\z|.*)"
+    in_order = "-".join(f"${fields.index(field) + 1}" for field in "yMd")
+    return _sale_date(F.regexp_replace(F.replace(trim_space(text), F.lit('"')), pattern, in_order))
 
 
 def parse_iso_date(text: Column) -> Column:
     """A real date written exactly as ``yyyy-MM-dd``."""
-    return F.when(text.rlike(rf"^(?!0000){_YEAR_FIRST}\z"), text.try_cast("date"))
+    return F.when(text.rlike(r"^(?!0000)\d{4}-\d\d-\d\d\z"), text.try_cast("date"))
+
+
+def _padded_date(text: Column, layout: str) -> Column:
+    """Much faster than ``date_in_layout``, for the usual text that is just the zero-padded date."""
+    parts = [part * 2 if part in ("M", "d") else part for part in _layout_parts(layout)]
+    padded = "".join(parts)
+    fields = (text.substr(padded.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
+    return _sale_date(F.when(text.rlike(rf"^{_pattern(parts)}\z"), F.concat_ws("-", *fields)))
+
+
+def _layout_parts(layout: str) -> list[str]:
+    parts = _LAYOUT_PART.findall(layout)
+    fields = [part for part in parts if part.isalpha()]
+    if sorted(part[0] for part in fields) != sorted("yMd") or set(fields) - _DATE_FIELDS.keys():
+        raise InputError(f"A date layout has yyyy, M or MM, and d or dd once each: {layout!r}")
+    return parts
+
+
+def _pattern(parts: list[str]) -> str:
+    pieces = (f"({_DATE_FIELDS[part]})" if part.isalpha() else re.escape(part) for part in parts)
+    return "".join(pieces)
+
+
+def _sale_date(year_month_day: Column) -> Column:
+    day = year_month_day.try_cast("date")
+    return F.when(day.between(EARLIEST_DATE, LATEST_DATE), day)

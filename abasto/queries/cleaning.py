@@ -63,7 +63,7 @@ def rejected_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quantity_fences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartiles and outlier fences of sold quantities, and the lines beyond them."""
-    return Cleaning(inputs.export_lines(spark, data_dir)).fence_report()
+    return cleaning.fence_report(inputs.export_lines(spark, data_dir))
 
 
 def product_cleaning_loss(spark: SparkSession, data_dir: str) -> DataFrame:

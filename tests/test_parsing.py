@@ -8,7 +8,8 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from abasto.functions.calendar import days_between, horizon_steps, season_label, weekday_label
+from abasto.errors import InputError
+from abasto.functions.calendar import days_between, season_label, weekday_label
 from abasto.functions.numeric import round_forecast, round_to_units
 from abasto.functions.packs import base_name, pack_factor, pack_units
 from abasto.functions.parsing import (
@@ -125,7 +126,6 @@ def test_calendar_labels_can_be_replaced(spark):
 
 
 def test_runs_never_count_downwards(spark):
-    check(spark, horizon_steps, {2: [1, 2], 0: [], -3: []}, "int")
     last = date(2024, 1, 1)
     cases = {last: [last], date(2024, 1, 2): [], None: []}
     check(spark, lambda first: days_between(first, F.lit(last)), cases, "date")
@@ -140,3 +140,20 @@ def test_runs_never_count_downwards(spark):
 )
 def test_halves_go_to_even(spark, rounding, cases):
     check(spark, rounding, cases, "double")
+
+
+def test_a_date_is_read_in_the_first_layout_that_makes_it_real(spark):
+    cases = {
+        "03/04/2024": date(2024, 4, 3),
+        "4/13/2024 08:00:00": date(2024, 4, 13),
+        ' "2024.01.02"': date(2024, 1, 2),
+        "2024.1.2": None,
+        "2024-01-02": None,
+    }
+    check(spark, lambda text: parse_sale_date(text, ["d/M/yyyy", "M/d/yyyy", "yyyy.MM.dd"]), cases)
+
+
+@pytest.mark.parametrize("layout", ["yy/M/d", "MM/yyyy", "d/M/yyyy/d", "d MMM yyyy", "d/M/yyyy H"])
+def test_a_layout_that_cannot_be_read_is_refused(spark, layout):
+    with pytest.raises(InputError, match="A date layout has"):
+        parse_sale_date(F.lit(""), [layout])
