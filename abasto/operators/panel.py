@@ -15,9 +15,11 @@ from abasto.operators.sales import (
     daily_sales,
     date_bounds,
     frequent_products,
-    product_summary,
+    price_counts,
     select_sales_columns,
+    summarize_prices,
 )
+from abasto.session import checkpoint
 
 
 def calendar_span(sales: DataFrame) -> tuple[Column, Column]:
@@ -66,17 +68,20 @@ def complete_days(days: DataFrame) -> DataFrame:
 
 def build_panel(sales: DataFrame, more_than: int = FREQUENT_LINES) -> DataFrame:
     """The gap-free daily demand of the products with more than ``more_than`` sale lines."""
-    modelled = frequent_products(product_summary(sales, more_than))
+    return select_sales_columns(priced_panel(sales, more_than))
+
+
+def priced_panel(sales: DataFrame, more_than: int = FREQUENT_LINES) -> DataFrame:
+    """``build_panel`` with each product's ``modal_price`` beside the day's own price."""
+    modelled, first, last = _products_and_span(sales, more_than)
     daily = daily_sales(sales).join(modelled, "product")
-    dense = densify(daily, *calendar_span(sales), values=["quantity", "unit_price"])
-    return select_sales_columns(complete_days(dense))
+    return complete_days(densify(daily, first, last, values=["quantity", "unit_price"]))
 
 
 def panel_tail(sales: DataFrame, days: int, more_than: int = FREQUENT_LINES) -> DataFrame:
     """The panel's last ``days`` days with each product's ``modal_price``; no other day is built."""
-    first, last = calendar_span(sales)
+    modelled, first, last = _products_and_span(sales, more_than)
     start = F.greatest(first, F.date_sub(last, days - 1))
-    modelled = frequent_products(product_summary(sales, more_than))
     grid = product_date_grid(modelled, days_between(start, last))
     daily = daily_sales(sales.where(F.col("sale_date") >= start))
     return complete_days(grid.join(daily, ["product", "sale_date"], "left"))
@@ -96,3 +101,13 @@ def weekday_season_demand(panel: DataFrame) -> DataFrame:
         )
         .withColumn("demand_index", F.try_divide("mean_quantity", overall_mean))
     )
+
+
+def _products_and_span(sales: DataFrame, more_than: int) -> tuple[DataFrame, Column, Column]:
+    """The modelled products with their usual price, and the ``calendar_span``, from one scan."""
+    dates = F.min("sale_date").alias("first"), F.max("sale_date").alias("last")
+    counts = price_counts(sales, *dates)
+    ends = F.array(F.min("first"), F.max("last")).alias("ends")
+    summary = checkpoint(summarize_prices(counts, more_than, ends))
+    span = calendar_span(summary.withColumn("sale_date", F.explode("ends")))
+    return frequent_products(summary), *span

@@ -65,9 +65,10 @@ def product_counts(sales: DataFrame) -> DataFrame:
     return named_sales(sales).groupBy("product").agg(F.count("*").alias("line_count"))
 
 
-def price_counts(sales: DataFrame) -> DataFrame:
-    """The number of ``lines`` per product and exact price, the null price included."""
-    return named_sales(sales).groupBy("product", "unit_price").agg(F.count("*").alias("lines"))
+def price_counts(sales: DataFrame, *further: Column) -> DataFrame:
+    """The ``lines``, and any ``further`` aggregates, per product and exact price, even null."""
+    prices = named_sales(sales).groupBy("product", "unit_price")
+    return prices.agg(F.count("*").alias("lines"), *further)
 
 
 def modal_price() -> Column:
@@ -76,12 +77,15 @@ def modal_price() -> Column:
     return F.min(F.when(F.col("unit_price").isNotNull(), preference))["unit_price"]
 
 
-def summarize_prices(counts: DataFrame, more_than: int = FREQUENT_LINES) -> DataFrame:
-    """``product_summary`` from rows of ``price_counts``."""
+def summarize_prices(
+    counts: DataFrame, more_than: int = FREQUENT_LINES, *further: Column
+) -> DataFrame:
+    """``product_summary``, and any ``further`` aggregates, from rows of ``price_counts``."""
     return counts.groupBy("product").agg(
         modal_price().alias("modal_price"),
         F.sum("lines").alias("line_count"),
         (F.sum("lines") > more_than).alias("is_frequent"),
+        *further,
     )
 
 
