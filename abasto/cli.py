@@ -14,10 +14,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from abasto.errors import AbastoError, ConfigurationError
-from abasto.models.boosting import DEFAULT_SETTINGS, load_model
+from abasto.models.boosting import DEFAULT_SETTINGS, Settings, load_model
 from abasto.models.ensemble import load_ensemble
 from abasto.models.tuning import DEFAULT_SEARCH, Search
 from abasto.operators.cleaning import DEFAULT_RULES, CleaningRules
+from abasto.operators.panel import build_panel
 from abasto.plans import chain, cleaning, forecasting, incremental, training
 from abasto.plans.training import DEFAULT_FEATURES, FeatureRules
 from abasto.queries.registry import QUERIES, STREAMS
@@ -31,9 +32,10 @@ from abasto.sources.tables import (
     OrderTables,
     read_order_tables,
     read_parquet,
+    stream_order_tables,
     stream_table,
 )
-from abasto.streaming import serving
+from abasto.streaming import current_orders, serving
 
 # Connection settings come from the environment, because a command line is visible to other users.
 URL_VARIABLE = "ABASTO_DB_URL"
@@ -56,6 +58,18 @@ def train(spark: SparkSession, args: Namespace) -> None:
     training.train(_sales(spark, args), args.output, _search(args), _features(args), args.resume)
 
 
+def publish_model(spark: SparkSession, args: Namespace) -> None:
+    """Fit a leak-free model, check its stored trees, and publish it for the forecast jobs."""
+    panel = build_panel(_sales(spark, args), args.more_than)
+    training.publish_model(panel, args.output, _settings(spark, args), args.seed)
+
+
+def compare_windows(spark: SparkSession, args: Namespace) -> None:
+    """Report the holdout accuracy of leak-free models with rolling windows of several lengths."""
+    panel = build_panel(_sales(spark, args), args.more_than)
+    training.compare_windows(panel, args.output, _settings(spark, args), args.seed, args.windows)
+
+
 def forecast(spark: SparkSession, args: Namespace) -> None:
     """Answer multi-day forecast requests."""
     model = load_ensemble(spark, args.model)
@@ -110,10 +124,9 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """Refit and publish a model whenever sale lines arrive in a data folder."""
-    settings = load_model(spark, args.like).settings if args.like else DEFAULT_SETTINGS
     sales = stream_table(spark, args.data, "sales_history")
     serving.retrain_on_arrival(
-        sales, args.output, settings, _features(args), args.seed, args.interval
+        sales, args.output, _settings(spark, args), _features(args), args.seed, args.interval
     ).awaitTermination()
 
 
@@ -124,6 +137,15 @@ def serve(spark: SparkSession, args: Namespace) -> None:
     serving.serve_requests(requests, orders, model, args.output, args.interval).awaitTermination()
 
 
+def serve_live(spark: SparkSession, args: Namespace) -> None:
+    """Like serve, but from the orders that keep arriving in the same data folder."""
+    requests = stream_table(spark, args.data, "forecast_requests")
+    orders = stream_order_tables(spark, args.data, paced=False)
+    current_orders.serve_from_current_orders(
+        requests, orders, serving.NewestModel(spark, args.models), args.output, args.interval
+    ).awaitTermination()
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over a data folder; show its first rows or store them all."""
     result = QUERIES[args.name](spark, args.data)
@@ -163,6 +185,8 @@ ARGUMENTS = {
     "--iqr-multiplier": _option(DEFAULT_RULES.iqr_multiplier, "reach of the outlier fences"),
     "--min-lines": _option(DEFAULT_RULES.min_lines, "fewest lines that a kept product has"),
     "--whole-words": {"action": "store_true", "help": "read pack clauses as whole words only"},
+    "--date-layouts": _option(DEFAULT_RULES.date_layouts, "how dates are written") | {"nargs": "+"},
+    "--windows": _option(training.WINDOWS, "days that rolling features cover") | {"nargs": "+"},
     "--more-than": _option(DEFAULT_FEATURES.more_than, "lines that a modelled product exceeds"),
     "--holdout-days": _option(DEFAULT_FEATURES.holdout_days, "last days kept for evaluation"),
     "--leak-free": {"action": "store_true", "help": "take features from earlier days only"},
@@ -180,7 +204,7 @@ ARGUMENTS = {
     "--conf": {"type": _setting, "action": "append", "help": "a Spark setting, as key=value"},
 }
 
-_CLEANING = "--iqr-multiplier --min-lines --whole-words"
+_CLEANING = "--iqr-multiplier --min-lines --whole-words --date-layouts"
 _FITTING = "--more-than --holdout-days --leak-free --seed"
 _TRAINING = f"{_FITTING} --trials --trees --depth"
 
@@ -188,6 +212,8 @@ COMMANDS = {
     clean: f"export output --single-line {_CLEANING}",
     clean_files: f"deliveries output {_CLEANING}",
     train: f"sales output {_TRAINING} --resume",
+    publish_model: "sales output --like --more-than --seed",
+    compare_windows: "sales output --windows --like --more-than --seed",
     forecast: "requests orders model output",
     forecast_latest: "orders model output",
     forecast_catalog: "sales model output --days --more-than",
@@ -198,6 +224,7 @@ COMMANDS = {
     stream: "job data output --interval",
     retrain: f"data output --like {_FITTING} --interval",
     serve: "data orders models output --interval",
+    serve_live: "data models output --interval",
     query: "name data --store",
 }
 
@@ -255,12 +282,17 @@ def _orders(spark: SparkSession, args: Namespace) -> OrderTables:
 
 
 def _rules(args: Namespace) -> CleaningRules:
-    return CleaningRules(args.iqr_multiplier, args.min_lines, args.whole_words)
+    layouts = tuple(args.date_layouts)
+    return CleaningRules(args.iqr_multiplier, args.min_lines, args.whole_words, layouts)
 
 
 def _features(args: Namespace) -> FeatureRules:
     return FeatureRules(args.more_than, args.holdout_days, include_current=not args.leak_free)
 
 
+def _settings(spark: SparkSession, args: Namespace) -> Settings:
+    return load_model(spark, args.like).settings if args.like else DEFAULT_SETTINGS
+
+
 def _search(args: Namespace) -> Search:
     return Search(args.trials, tuple(args.trees), tuple(args.depth), seed=args.seed)

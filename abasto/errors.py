@@ -13,6 +13,10 @@ class NoTrainingDataError(AbastoError):
     """No product has enough history to fit a model on."""
 
 
+class ModelMismatchError(AbastoError):
+    """A model in its stored form does not predict what the fitted one does."""
+
+
 class ConcurrentWriteError(AbastoError):
     """Another job published to the same output while this one was writing."""
 

@@ -24,8 +24,3 @@ def season_label(day: Column | str, labels: Sequence[str] = SEASONS) -> Column:
 def days_between(first: Column, last: Column) -> Column:
     """Every date from ``first`` to ``last``; empty, not descending, if ``last`` comes earlier."""
     return F.when(first <= last, F.sequence(first, last)).otherwise(F.array())
-
-
-def horizon_steps(days: Column) -> Column:
-    """The steps 1 to ``days`` of a forecast; empty if ``days`` is below 1."""
-    return F.when(days > 0, F.sequence(F.lit(1), days)).otherwise(F.array())

@@ -35,7 +35,9 @@ def rolling_mean(frame: Sequence[Column]) -> Column:
 
 def rolling_std(frame: Sequence[Column]) -> Column:
     """The sample standard deviation; null unless the frame is full."""
-    return F.sqrt(reduce(add, _squared_differences(frame)) / (len(frame) * (len(frame) - 1)))
+    count, offsets = len(frame), [value - frame[0] for value in frame[1:]]
+    total, squares = reduce(add, offsets), reduce(add, (offset * offset for offset in offsets))
+    return F.sqrt((squares * count - total * total) / (count * (count - 1)))
 
 
 def rolling_mean_partial(frame: Sequence[Column]) -> Column:

@@ -5,21 +5,19 @@ feature is null, to ``yes_node`` if it is below the threshold, and else to ``no_
 whose trees can be written in this form can be served.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abasto.errors import InputError
-from abasto.functions.calendar import horizon_steps, season_label, weekday_label
 from abasto.models import kernels
 from abasto.operators.encoding import NUMERIC, indicator_name
 from abasto.operators.features import CATEGORIES, NUMERIC_FEATURES
-from abasto.operators.skew import join_lookup
 from abasto.sources import files
 from abasto.sources.outputs import resolve
 from abasto.sources.tables import SCHEMAS, read_parquet
@@ -27,33 +25,31 @@ from abasto.sources.tables import SCHEMAS, read_parquet
 # The largest model of the default search has about 600,000 nodes.
 MAX_NODES = 2_000_000
 
-# Stands in for the product indicators in a model of a very wide catalogue.
-PRODUCT_MEAN = "mean_demand"
+# A forecast is made in slices of this many days, or else in one, which no horizon exceeds.
+SLICE_DAYS = 256
+WHOLE_PATH = 2**31 - 1
 
 # The parts of a saved model.
 MODEL_PART = "model"
 TREES_PART = "trees"
-PRODUCT_MEANS_PART = "product_means"
-
-_NUMBERS = (*NUMERIC_FEATURES, PRODUCT_MEAN)
+DESCRIPTION_FILE = "model.json"
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """A loaded model. ``product_means`` is set if it was trained on ``PRODUCT_MEAN``."""
+    """A loaded model."""
 
     trees: kernels.Trees
-    product_means: DataFrame | None = None
 
     @classmethod
-    def from_table(cls, trees: DataFrame, product_means: DataFrame | None = None) -> "Ensemble":
+    def from_table(cls, trees: DataFrame) -> "Ensemble":
         """Load a table of trees, which must be small enough to send to every task."""
         nodes = trees.select("tree_id", F.inline("nodes")).limit(MAX_NODES + 1).toArrow()
         if not len(nodes):
             raise InputError("The model has no tree")
         if len(nodes) > MAX_NODES:
             raise InputError(f"The model has more than {MAX_NODES:,} nodes")
-        return cls(_arrange(nodes.to_pandas()), product_means)
+        return cls(_arrange(nodes.to_pandas()))
 
     def score(self, rows: DataFrame, identity: bool = True) -> DataFrame:
         """Add the raw ``prediction`` to rows that have the numeric features.
@@ -67,44 +63,35 @@ class Ensemble:
         def tree_score(numbers: pa.Array, active: pa.Array) -> pa.Array:
             return kernels.score_rows(trees, numbers, active)
 
-        active = [indicator_name(kind) if identity else _null("string") for kind in CATEGORIES]
-        prediction = tree_score(F.struct(*_NUMBERS), F.struct(*active))
-        scored = self._add_product_mean(rows, identity).withColumn("prediction", prediction)
-        return scored.drop(PRODUCT_MEAN)
+        unset = F.lit(None).cast("string")
+        active = F.struct(*(indicator_name(kind) if identity else unset for kind in CATEGORIES))
+        return rows.withColumn("prediction", tree_score(F.struct(*NUMERIC_FEATURES), active))
 
-    def forecast(self, series: DataFrame, as_trained: bool = False) -> DataFrame:
-        """Add ``path``: one prediction per day, each rounded, clipped and fed back into the next.
+    def forecast(
+        self, series: DataFrame, as_trained: bool = False, slice_days: int = WHOLE_PATH
+    ) -> DataFrame:
+        """``forecast_series`` with this model, for series that also have a ``unit_price``.
 
-        A series is a row with its last ``quantities``, a ``unit_price`` and a number of ``days``.
-        By default its features are ``tail_features`` and no indicator is set. ``as_trained`` uses
+        By default the features are ``tail_features`` and no indicator is set. ``as_trained`` uses
         the features of leak-free training instead, with the indicators of ``product`` and of the
         days after ``origin``, whose own season a non-null ``season`` overrides.
         """
-        trees = self.trees
-        features = kernels.training_features if as_trained else kernels.recursive_features
-
-        @F.arrow_udf("array<double>")
-        def forecast_path(rows: pa.Array) -> pa.Array:
-            return kernels.forecast_paths(trees, features, rows)
-
-        indicators = _null("string"), _null("array<string>"), _null("array<string>")
-        if as_trained:
-            indicators = (
-                indicator_name("product"),
-                _daily_indicators("weekday", weekday_label),
-                _daily_indicators("season", lambda day: F.coalesce("season", season_label(day))),
-            )
-        days = F.greatest("days", F.lit(0))
-        arguments = F.struct("quantities", days, "unit_price", PRODUCT_MEAN, *indicators)
-        # Marked so that the optimiser neither copies the call into a filter nor runs it twice.
-        path = forecast_path.asNondeterministic()(arguments)
-        forecasts = self._add_product_mean(series, as_trained).withColumn("path", path)
-        return forecasts.drop(PRODUCT_MEAN)
-
-    def _add_product_mean(self, rows: DataFrame, identity: bool) -> DataFrame:
-        if identity and self.product_means is not None:
-            return join_lookup(rows, self.product_means, ["product"], "left")
-        return rows.withColumn(PRODUCT_MEAN, _null("double"))
+        rule = kernels.as_trained if as_trained else kernels.from_orders
+        return forecast_series(series, partial(rule, self.trees), slice_days)
+
+
+def forecast_series(
+    series: DataFrame, forecaster: kernels.Forecaster, slice_days: int
+) -> DataFrame:
+    """Add ``path``: one prediction per day, each rounded, clipped and fed back into the next.
+
+    A series is a row with its last ``quantities`` and a number of ``days``. It gives a row for each
+    ``slice_days`` of those, and at least one, whose path begins at day ``first_step``. In slices of
+    ``SLICE_DAYS`` a task needs the same memory for any horizon.
+    """
+    forecast = partial(kernels.forecast_slices, forecaster, slice_days)
+    schema = f"{series.schema.toDDL()}, first_step int, path array<double>"
+    return series.mapInArrow(forecast, schema)
 
 
 def read_trees(spark: SparkSession, path: str) -> DataFrame:
@@ -112,16 +99,14 @@ def read_trees(spark: SparkSession, path: str) -> DataFrame:
     folder = resolve(spark, path, MODEL_PART)
     if files.exists(spark, f"{folder}/{TREES_PART}"):
         folder = f"{folder}/{TREES_PART}"
+    elif files.exists(spark, f"{folder}/{DESCRIPTION_FILE}"):
+        raise InputError(f"The model at {folder} has another rolling window than forecasts use")
     return read_parquet(spark, folder, SCHEMAS["model_trees"], "The model")
 
 
 def load_ensemble(spark: SparkSession, path: str) -> Ensemble:
     """Load the model at ``path``, given as for ``read_trees``; fail clearly if there is none."""
-    folder = resolve(spark, path, MODEL_PART)
-    means = f"{folder}/{PRODUCT_MEANS_PART}"
-    return Ensemble.from_table(
-        read_trees(spark, folder), spark.read.parquet(means) if files.exists(spark, means) else None
-    )
+    return Ensemble.from_table(read_trees(spark, path))
 
 
 def feature_usage(trees: DataFrame) -> DataFrame:
@@ -132,7 +117,7 @@ def feature_usage(trees: DataFrame) -> DataFrame:
     expected = trees.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(NUMERIC_FEATURES))).alias("feature")
     )
-    kind = F.when(F.col("feature").isin(*_NUMBERS), NUMERIC).otherwise("indicator")
+    kind = F.when(F.col("feature").isin(*NUMERIC_FEATURES), NUMERIC).otherwise("indicator")
     return (
         splits.unionByName(expected, allowMissingColumns=True)
         .groupBy("feature", kind.alias("kind"))
@@ -145,16 +130,6 @@ def feature_usage(trees: DataFrame) -> DataFrame:
     )
 
 
-def _null(kind: str) -> Column:
-    return F.lit(None).cast(kind)
-
-
-def _daily_indicators(kind: str, label: Callable[[Column], Column]) -> Column:
-    """The indicator of the ``label`` of each forecast day of a series."""
-    steps = horizon_steps(F.col("days"))
-    return F.transform(steps, lambda step: indicator_name(kind, label(F.date_add("origin", step))))
-
-
 def _arrange(nodes: pd.DataFrame) -> kernels.Trees:
     """Turn node ids into array positions, and feature names into input columns and codes."""
     nodes = nodes.sort_values(["tree_id", "node_id"], ignore_index=True)
@@ -170,12 +145,13 @@ def _arrange(nodes: pd.DataFrame) -> kernels.Trees:
     if (children < 0).any() or len(roots) != nodes["tree_id"].nunique():
         raise InputError("The model has a tree that lacks its root or a child")
 
-    indicators = sorted(set(nodes["feature"].dropna()) - set(_NUMBERS))
-    columns = {name: at for at, name in enumerate(_NUMBERS)}
+    indicators = sorted(set(nodes["feature"].dropna()) - set(NUMERIC_FEATURES))
+    columns = {name: at for at, name in enumerate(NUMERIC_FEATURES)}
     for name in indicators:
         # An indicator of an unknown kind may read any category: its code never turns up there.
         kind = name.partition("_")[0]
-        columns[name] = len(_NUMBERS) + (CATEGORIES.index(kind) if kind in CATEGORIES else 0)
+        category = CATEGORIES.index(kind) if kind in CATEGORIES else 0
+        columns[name] = len(NUMERIC_FEATURES) + category
     codes = {name: code for code, name in enumerate(indicators)}
     return kernels.Trees(
         indicators=pa.array(indicators, pa.string()),

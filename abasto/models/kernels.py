@@ -5,7 +5,7 @@ Missing values are NaN here.
 """
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import combinations
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from abasto.functions.calendar import SEASONS, WEEKDAYS
 from abasto.operators.features import WINDOW
 
 # Tasks receive this module with their closure, so executors need not have the package installed.
@@ -21,17 +22,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Rows are scored in slices of about this many (tree, row) pairs, which stay in the CPU cache.
 _PAIRS_PER_SLICE = 32_768
+# The forecast days that a task holds at once, unless a single slice is longer.
+_DAYS_PER_BATCH = 1_000_000
+# 1970-01-01, the day that dates are counted from, was a Thursday.
+_FIRST_WEEKDAY = 3
 
-# Gives the six history features of each series from its last values, and which of them it has.
-FeatureRule = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
+class Step(NamedTuple):
+    """Day ``number``, from 1, of the series at ``rows``: their last values, and which they have."""
+
+    number: int
+    rows: np.ndarray
+    tails: np.ndarray
+    known: np.ndarray
+
+
+# Given a batch of series, gives the function that predicts one step of them.
+Forecaster = Callable[[pa.RecordBatch], Callable[[Step], np.ndarray]]
 
 
 class Trees(NamedTuple):
     """All nodes of an ensemble as parallel arrays.
 
-    A row of inputs is the price, the six history features, the product's mean demand, and the codes
-    of its product, weekday and season; a code is a position in ``indicators``. A node reads input
-    ``column``. If its own ``code`` is not NaN, its value is whether the input equals that code.
+    A row of inputs is the price, the six history features, and the codes of its product, weekday
+    and season; a code is a position in ``indicators``. A node reads input ``column``. If its own
+    ``code`` is not NaN, its value is whether the input equals that code.
     ``children`` holds three positions per node, for yes, no and missing; a leaf is its own child.
     """
 
@@ -74,33 +89,90 @@ def score_rows(trees: Trees, numbers: pa.StructArray, active: pa.StructArray) ->
     return pa.array(trees.score(np.column_stack(inputs)))
 
 
-def forecast_paths(trees: Trees, features: FeatureRule, series: pa.StructArray) -> pa.Array:
+def from_orders(trees: Trees, series: pa.RecordBatch) -> Callable[[Step], np.ndarray]:
+    """Predict from ``unit_price`` and the ``recursive_features``, with no indicator set."""
+    prices = _numbers(series["unit_price"])
+
+    def predict(step: Step) -> np.ndarray:
+        features, codes = recursive_features(step.tails, step.known), (len(step.rows), 3)
+        return trees.score(np.column_stack([prices[step.rows], features, np.full(codes, np.nan)]))
+
+    return predict
+
+
+def as_trained(trees: Trees, series: pa.RecordBatch) -> Callable[[Step], np.ndarray]:
+    """Predict from ``unit_price``, the ``training_features``, ``product`` and the calendar."""
+    prices, origins = _numbers(series["unit_price"]), _numbers(series["origin"])
+    products, asked_seasons, weekdays, seasons = (
+        trees.codes_of(pc.binary_join_element_wise(kind, values.cast(pa.string()), "_"))
+        for kind, values in (
+            ("product", series["product"]),
+            ("season", series["season"]),
+            ("weekday", pa.array(WEEKDAYS)),
+            ("season", pa.array(SEASONS)),
+        )
+    )
+    has_season = _numbers(series["season"].is_valid())
+
+    def predict(step: Step) -> np.ndarray:
+        rows, days = step.rows, origins[step.rows] + step.number
+        weekday = weekdays[(days.astype(int) + _FIRST_WEEKDAY) % 7]
+        own_season = seasons[(days.astype("datetime64[M]").astype(int) + 1) % 12 // 3]
+        season = np.where(has_season[rows], asked_seasons[rows], own_season)
+        features = training_features(step.tails, step.known)
+        inputs = [prices[rows], features, products[rows], weekday, season]
+        return trees.score(np.column_stack(inputs))
+
+    return predict
+
+
+def moving_average(_: pa.RecordBatch) -> Callable[[Step], np.ndarray]:
+    """Predict the mean of the last values."""
+    return lambda step: _mean(step.tails, step.known)
+
+
+def forecast_slices(
+    forecaster: Forecaster, slice_days: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Forecast many series in step; each rounded, clipped prediction joins its own series.
 
-    ``weekdays`` and ``seasons`` list the indicators of each forecast day, or are null throughout.
+    A series is repeated for every ``slice_days`` of its ``days``, and at least once, with that part
+    of its ``path`` and the part's ``first_step``. Only its last values are carried between slices.
     """
-    quantities, days, price, product_mean, product, weekdays, seasons = series.flatten()
-    days, price = _numbers(days), _numbers(price)
-    identity = np.column_stack([_numbers(product_mean), trees.codes_of(product)])
-    offsets = np.append(0, days.cumsum())
-    calendar = np.full((offsets[-1], 2), np.nan)
-    if not weekdays.null_count:
-        calendar = np.column_stack([trees.codes_of(each.flatten()) for each in (weekdays, seasons)])
-
+    for batch in filter(len, batches):
+        held = _numbers(batch["days"]).clip(0, slice_days).cumsum(dtype=np.int64)
+        starts = np.unique(held // _DAYS_PER_BATCH, return_index=True)[1]
+        for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
+            series = batch.slice(start, length)
+            yield from _walk(series, forecaster(series), slice_days)
+
+
+def _walk(
+    series: pa.RecordBatch, predict: Callable[[Step], np.ndarray], slice_days: int
+) -> Iterator[pa.RecordBatch]:
+    days, quantities = _numbers(series["days"]).astype(np.int64), series["quantities"]
     known = np.arange(WINDOW) >= WINDOW - _numbers(quantities.value_lengths())[:, None]
     tails = np.zeros(known.shape)
     tails[known] = _numbers(quantities.flatten())
-    paths, running = np.empty(offsets[-1]), np.arange(len(days))
-    for step in range(days.max(initial=0)):
-        goes_on = days[running] > step
-        running, tails, known = running[goes_on], tails[goes_on], known[goes_on]
-        places = offsets[running] + step
-        inputs = [price[running], features(tails, known), identity[running], calendar[places]]
-        rounded = np.rint(trees.score(np.column_stack(inputs)) * 100) / 100
-        paths[places] = np.where(rounded > 0, rounded, 0.0)
-        tails = np.column_stack([tails[:, 1:], paths[places]])
-        known = np.column_stack([known[:, 1:], np.ones(len(running), bool)])
-    return pa.ListArray.from_arrays(offsets, paths)
+
+    done, sliced = 0, np.arange(len(series))
+    while len(sliced):
+        lengths = (days[sliced] - done).clip(0, slice_days)
+        offsets = np.append(0, lengths.cumsum())
+        paths, running = np.empty(offsets[-1]), np.arange(len(sliced))
+        for at in range(lengths.max()):
+            running = running[lengths[running] > at]
+            rows = sliced[running]
+            rounded = np.rint(predict(Step(done + at + 1, rows, tails[rows], known[rows])) * 100)
+            paths[offsets[running] + at] = newest = np.where(rounded > 0, rounded / 100, 0.0)
+            tails[rows, :-1], known[rows, :-1] = tails[rows, 1:], known[rows, 1:]
+            tails[rows, -1], known[rows, -1] = newest, True
+        numbered = series.take(sliced).append_column(
+            "first_step", pa.array(np.full(len(sliced), done + 1, np.int32))
+        )
+        yield numbered.append_column("path", pa.ListArray.from_arrays(offsets, paths))
+        done += slice_days
+        sliced = sliced[days[sliced] > done]
 
 
 def recursive_features(tails: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -123,11 +195,15 @@ def _statistics(tails: np.ndarray, known: np.ndarray, ddof: int) -> tuple[np.nda
         np.where(known[:, older], (tails[:, older] - tails[:, newer]) ** 2, 0.0)
         for older, newer in combinations(range(WINDOW), 2)
     )
-    mean = tails.cumsum(axis=1)[:, -1] / count
+    mean = _mean(tails, known)
     deviation = np.sqrt(squares / (count * np.maximum(count - ddof, 1)))
     return tails[:, -1], mean, np.where(np.isnan(mean), np.nan, deviation)
 
 
+def _mean(tails: np.ndarray, known: np.ndarray) -> np.ndarray:
+    return tails.cumsum(axis=1)[:, -1] / known.sum(axis=1)
+
+
 def _log1p(values: np.ndarray) -> np.ndarray:
     return np.log1p(np.where(values > -1, values, np.nan))
 

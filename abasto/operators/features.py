@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from abasto.errors import InputError
 from abasto.functions.numeric import array_deviation, array_mean, log_or_zero
 from abasto.functions.rolling import (
     lag_columns,
@@ -30,19 +31,23 @@ from abasto.functions.rolling import (
 from abasto.operators.ordering import Order, last_rows
 from abasto.operators.sales import HOLDOUT_DAYS
 
-# The number of values that the rolling features cover.
+# The number of values that the rolling features cover, unless training is told otherwise.
 WINDOW = 3
 
 TRAIN = "train"
 HOLDOUT = "holdout"
 
-HISTORY_FEATURES = ("lag_1", "mean_3", "std_3", "log_lag_1", "log_mean_3", "log_std_3")
-NUMERIC_FEATURES = ("unit_price", *HISTORY_FEATURES)
+
+def numeric_features(window: int = WINDOW) -> tuple[str, ...]:
+    """The names of the price and the six history features, such as ``log_mean_3``."""
+    history = "lag_1", f"mean_{window}", f"std_{window}"
+    return "unit_price", *history, *(f"log_{name}" for name in history)
+
+
+NUMERIC_FEATURES = numeric_features()
+HISTORY_FEATURES = NUMERIC_FEATURES[1:]
 CATEGORIES = ("product", "weekday", "season")
-FEATURE_ROW = (
-    "product", "sale_date", "split", "quantity", "unit_price", "weekday", "season",
-    *HISTORY_FEATURES,
-)
+_LABELLED_DAY = ("product", "sale_date", "split", "quantity", "unit_price", "weekday", "season")
 
 
 def time_split(panel: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
@@ -66,22 +71,27 @@ def holdout_rows(rows: DataFrame) -> DataFrame:
 
 
 def rolling_features(
-    days: DataFrame, keys: Sequence[str] = ("product",), include_current: bool = True
+    days: DataFrame,
+    keys: Sequence[str] = ("product",),
+    include_current: bool = True,
+    window: int = WINDOW,
 ) -> DataFrame:
     """Add the lag, mean and sample deviation of quantity and of log quantity to gap-free days.
 
-    ``keys`` identify a series. The rolling features are null until their frame is full.
+    ``keys`` identify a series. The rolling features are null until they cover ``window`` days.
     """
+    if window < 2:
+        raise InputError("A rolling window must cover at least two days")
     back = 0 if include_current else 1
     series = Window.partitionBy(*keys).orderBy("sale_date")
     lags, features = {}, {}
     for prefix in ("", "log_"):
         column = f"{prefix}quantity"
-        frame = trailing_frame(column, WINDOW, back)
-        lags |= lag_columns(column, series, WINDOW - 1 + back)
+        frame = trailing_frame(column, window, back)
+        lags |= lag_columns(column, series, window - 1 + back)
         features[f"{prefix}lag_1"] = lagged(column, 1)
-        features[f"{prefix}mean_3"] = rolling_mean(frame)
-        features[f"{prefix}std_3"] = rolling_std(frame)
+        features[f"{prefix}mean_{window}"] = rolling_mean(frame)
+        features[f"{prefix}std_{window}"] = rolling_std(frame)
     return days.withColumns(lags).withColumns(features).drop(*lags)
 
 
@@ -120,13 +130,16 @@ def tail_features(state: DataFrame) -> DataFrame:
     )
 
 
-def drop_warmup(rows: DataFrame) -> DataFrame:
+def drop_warmup(rows: DataFrame, window: int = WINDOW) -> DataFrame:
     """Drop the days whose frame is not yet full."""
-    return rows.where(F.col("mean_3").isNotNull())
+    return rows.where(F.col(f"mean_{window}").isNotNull())
 
 
 def training_features(
-    panel: DataFrame, holdout_days: int = HOLDOUT_DAYS, include_current: bool = True
+    panel: DataFrame,
+    holdout_days: int = HOLDOUT_DAYS,
+    include_current: bool = True,
+    window: int = WINDOW,
 ) -> DataFrame:
     """The rows that a model is fitted and evaluated on; days without any price are dropped.
 
@@ -135,13 +148,16 @@ def training_features(
     With ``include_current=False`` features use earlier days only, across the split's border.
     """
     keys = ["product", "split"] if include_current else ["product"]
-    rows = rolling_features(time_split(panel, holdout_days), keys, include_current)
-    return drop_warmup(rows).where(F.col("unit_price").isNotNull()).select(*FEATURE_ROW)
+    rows = rolling_features(time_split(panel, holdout_days), keys, include_current, window)
+    priced = drop_warmup(rows, window).where(F.col("unit_price").isNotNull())
+    return priced.select(*_LABELLED_DAY, *numeric_features(window)[1:])
 
 
-def leak_free_features(panel: DataFrame, holdout_days: int = HOLDOUT_DAYS) -> DataFrame:
-    """Training rows whose features depend on earlier days only."""
-    return training_features(panel, holdout_days, include_current=False)
+def leak_free_features(
+    panel: DataFrame, holdout_days: int = HOLDOUT_DAYS, window: int = WINDOW
+) -> DataFrame:
+    """Training rows whose features depend on the ``window`` earlier days only."""
+    return training_features(panel, holdout_days, include_current=False, window=window)
 
 
 def last_quantities(rows: DataFrame, key: str, order: Order, *carried: str) -> DataFrame:

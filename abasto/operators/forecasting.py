@@ -1,8 +1,8 @@
 """One-step and recursive forecasts.
 
 A recursive forecast is sequential in time but independent between series. So each series is one
-row, the model fills in its whole ``path`` of daily quantities at once, and the flat, nested and
-total views are all derived from that array without another shuffle.
+row, the model fills in its ``path`` of daily quantities, and the flat, nested and total views are
+all derived from that array without another shuffle. Flat views take a long path slice by slice.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from abasto.functions.calendar import horizon_steps
-from abasto.functions.numeric import array_mean, array_total, round_forecast
+from abasto.functions.numeric import array_total, clip_at_zero, round_forecast
 from abasto.functions.packs import base_name
 from abasto.functions.rolling import lag_columns, trailing_frame
-from abasto.models.ensemble import Ensemble
+from abasto.models import kernels
+from abasto.models.ensemble import SLICE_DAYS, Ensemble, forecast_series
 from abasto.operators.features import WINDOW, last_quantities
 from abasto.operators.frames import Measured
 from abasto.operators.orders import (
@@ -26,14 +26,17 @@ from abasto.operators.orders import (
     recent_history,
     recent_quantities,
 )
-from abasto.operators.panel import panel_tail
+from abasto.operators.panel import panel_tail, priced_panel
 from abasto.operators.sales import FREQUENT_LINES
 from abasto.operators.skew import join_lookup
 from abasto.session import checkpoint, run_concurrently, shuffle_tasks
+from abasto.sources.requests import request_entries
 from abasto.sources.tables import OrderTables
 
 ENTRY_KEY = ("request_id", "entry_no")
 PRICE_PERCENTS = (80, 90, 100, 110, 120)
+# An answer is one value, which Spark limits to 2 GiB, and a forecast day takes up to 64 bytes.
+MOST_ANSWER_DAYS = 2**31 // 64
 
 
 def forecast_latest(model: Ensemble, history: DataFrame) -> DataFrame:
@@ -52,37 +55,51 @@ def forecast_recursive(
     state: DataFrame | Measured,
     on: Sequence[str] = ("product_name",),
 ) -> DataFrame:
-    """The entries that have starting ``quantities`` in ``state``, each with its ``path``."""
-    series = _spread(join_lookup(entries, state, on), *ENTRY_KEY)
-    return model.forecast(series.withColumn("unit_price", F.col("price")))
+    """The entries that have starting ``quantities`` in ``state``, each with its whole ``path``."""
+    return model.forecast(_matched(entries, state, on))
 
 
-def moving_average_forecast(entries: DataFrame, orders: OrderTables) -> DataFrame:
-    """Like ``forecast_recursive`` without a model: each day is the mean of the three before it."""
+def forecast_in_slices(
+    model: Ensemble,
+    entries: DataFrame,
+    state: DataFrame | Measured,
+    on: Sequence[str] = ("product_name",),
+) -> DataFrame:
+    """Like ``forecast_recursive`` for the flat views, with a row for each slice of a path."""
+    return model.forecast(_matched(entries, state, on), slice_days=SLICE_DAYS)
 
-    def extend(series: Column, _: Column) -> Column:
-        tail = F.slice(series, F.greatest(F.size(series) - WINDOW + 1, F.lit(1)), WINDOW)
-        return F.concat(series, F.array(F.greatest(F.lit(0.0), round_forecast(array_mean(tail)))))
 
+def moving_average_forecast(entries: DataFrame, orders: OrderTables) -> DataFrame:
+    """Like ``forecast_in_slices`` without a model: each day is the mean of the three before it."""
     counted = orders._replace(order_details=orders.order_details.dropna(subset=["quantity"]))
-    state = recent_quantities(history_tail(counted))
-    path = F.aggregate(
-        horizon_steps(F.col("days")),
-        F.col("quantities").cast("array<double>"),
-        extend,
-        lambda series: F.slice(series, F.size("quantities") + 1, F.size(series)),
-    )
-    series = _spread(join_lookup(entries, state, ["product_name"]), *ENTRY_KEY)
-    return series.withColumn("path", path)
+    series = _matched(entries, recent_quantities(history_tail(counted)))
+    return forecast_series(series, kernels.moving_average, SLICE_DAYS)
+
+
+def oversized_requests(
+    decoded: DataFrame, state: DataFrame | Measured, on: Sequence[str] = ("product_name",)
+) -> DataFrame | None:
+    """The ``request_id`` and ``forecast_days`` of answers that cannot be nested in one row, if any.
+
+    ``decoded`` is read more than once, so it should be a checkpoint.
+    """
+    asked_days = F.array_size("entries").cast("long") * F.col("days")
+    suspects = decoded.where(asked_days > MOST_ANSWER_DAYS)
+    if suspects.isEmpty():
+        return None
+    matched = join_lookup(request_entries(suspects), state, on, "semi")
+    sizes = matched.groupBy("request_id").agg(F.sum("days").alias("forecast_days"))
+    oversized = checkpoint(sizes.where(F.col("forecast_days") > MOST_ANSWER_DAYS))
+    return None if oversized.isEmpty() else oversized
 
 
 def daily_rows(forecasts: DataFrame, origin: str, *carried: str) -> DataFrame:
     """One row per ``step`` of each path, dated from the day after ``origin``."""
-    day = F.posexplode("path").alias("at", "predicted_quantity")
-    return forecasts.select(*carried, F.col(origin).alias("_origin"), day).select(
+    day, step = F.posexplode("path").alias("at", "predicted_quantity"), F.expr("first_step + at")
+    return forecasts.select(*carried, "first_step", F.col(origin).alias("_origin"), day).select(
         *carried,
-        (F.col("at") + 1).alias("step"),
-        F.date_add("_origin", F.col("at") + 1).alias("forecast_date"),
+        step.alias("step"),
+        F.date_add("_origin", step).alias("forecast_date"),
         "predicted_quantity",
     )
 
@@ -99,7 +116,7 @@ def forecast_total(path: Column | str = "path") -> Column:
     return round_forecast(array_total(path))
 
 
-def nest_forecasts(forecasts: DataFrame) -> DataFrame:
+def nest_forecasts(forecasts: DataFrame, *carried: str) -> DataFrame:
     """The nested view of answered entries. Clients expect the product's name in ``product_id``."""
 
     def dated(quantity: Column, at: Column) -> Column:
@@ -111,6 +128,7 @@ def nest_forecasts(forecasts: DataFrame) -> DataFrame:
         F.col("product_name").alias("product_id"),
         forecast_total().alias("predicted_total"),
         F.transform("path", dated).alias("daily_predictions"),
+        *carried,
     )
 
 
@@ -159,17 +177,19 @@ def history_with_forecast(model: Ensemble, entries: DataFrame, history: DataFram
     )
 
     def forecast_row(quantity: Column, at: Column) -> Column:
+        step = F.col("first_step") + at
         return F.struct(
-            (at + 1).alias("step"),
+            step.alias("step"),
             F.lit("forecast").alias("kind"),
             F.lit(None).cast("bigint").alias("order_detail_id"),
-            F.date_add("request_date", at + 1).alias("series_date"),
+            F.date_add("request_date", step).alias("series_date"),
             quantity.alias("quantity"),
         )
 
-    series = F.concat("actuals", F.transform("path", forecast_row))
+    actuals = F.filter("actuals", lambda _: F.col("first_step") == 1)
+    series = F.concat(actuals, F.transform("path", forecast_row))
     return (
-        forecast_recursive(model, entries, state)
+        forecast_in_slices(model, entries, state)
         .select(*ENTRY_KEY, "product_name", F.inline(series))
         .select(
             *ENTRY_KEY, "step", "product_name", "kind", "order_detail_id", "series_date", "quantity"
@@ -186,16 +206,15 @@ def replay_requests(model: Ensemble, entries: DataFrame, history: DataFrame) ->
         entries.sparkSession, [partial(checkpoint, entries), partial(checkpoint, history)]
     )
     state = quantities_as_of(history, entries)
-    forecasts = forecast_recursive(model, entries, state, on=["product_name", "request_date"])
+    forecasts = forecast_in_slices(model, entries, state, on=["product_name", "request_date"])
     daily = daily_forecasts(forecasts)
     ordered = daily_orders(history).select(
         "product_name", F.col("order_day").alias("forecast_date"), "quantity"
     )
     last_day = history.agg(F.to_date(F.max("order_date"))).scalar()
     actual = F.when(F.col("forecast_date") <= last_day, F.coalesce("quantity", F.lit(0.0)))
-    return join_lookup(daily, ordered, ["product_name", "forecast_date"], "left").select(
-        *daily.columns, actual.alias("actual_quantity")
-    )
+    joined = join_lookup(daily, ordered, ["product_name", "forecast_date"], "left", is_costly=True)
+    return joined.select(*daily.columns, actual.alias("actual_quantity"))
 
 
 def forecast_panel(model: Ensemble, panel: DataFrame, days: int) -> DataFrame:
@@ -203,12 +222,9 @@ def forecast_panel(model: Ensemble, panel: DataFrame, days: int) -> DataFrame:
 
     Features, product identity and calendar are as in leak-free training, which needs three days.
     """
-    series = (
-        last_quantities(panel, "product", ["sale_date"], "sale_date", "unit_price")
-        .where(F.size("quantities") == WINDOW)
-        .withColumns({"origin": F.col("sale_date"), "days": F.lit(days), "season": F.lit(None)})
-    )
-    return daily_rows(model.forecast(series, as_trained=True), "origin", "product")
+    tails = last_quantities(panel, "product", ["sale_date"], "sale_date", "unit_price")
+    forecasts = _continue_days(model, tails.where(F.size("quantities") == WINDOW), days)
+    return daily_rows(forecasts, "origin", "product")
 
 
 def catalog_forecast(
@@ -219,11 +235,54 @@ def catalog_forecast(
     return forecast_panel(model, tail.withColumn("unit_price", F.col("modal_price")), days)
 
 
+def demand_ranges(
+    model: Ensemble,
+    sales: DataFrame,
+    days: int = 7,
+    tail_percent: int = 5,
+    more_than: int = FREQUENT_LINES,
+) -> DataFrame:
+    """Each modelled product's forecast total for the next ``days`` days, with a low and a high one.
+
+    The same forecast is made from every earlier day of the panel. Its errors against what was then
+    sold, with ``tail_percent`` of them left out at either end, give the range around the latest.
+    A product has no more errors than the calendar has days, so they fit in one list.
+    """
+    series = Window.partitionBy("product").orderBy("sale_date")
+    ahead, frame = series.rowsBetween(1, days), trailing_frame("quantity", WINDOW)
+    sold = F.when(F.count("*").over(ahead) == days, F.sum("quantity").over(ahead))
+    origins = (
+        _spread(priced_panel(sales, more_than), "product")
+        .withColumns({"sold": sold, **lag_columns("quantity", series, WINDOW - 1)})
+        .where(frame[0].isNotNull())
+        .withColumns({"unit_price": F.col("modal_price"), "quantities": F.array(*frame)})
+        .select("product", "sale_date", "unit_price", "quantities", "sold")
+    )
+    products = (
+        _continue_days(model, origins, days)
+        .withColumn("total", forecast_total())
+        .groupBy("product")
+        .agg(
+            F.max_by("total", "origin").alias("predicted_total"),
+            F.count("sold").alias("error_count"),
+            F.sort_array(F.collect_list(F.col("sold") - F.col("total"))).alias("errors"),
+        )
+    )
+
+    def bound(percent: int) -> Column:
+        error = F.get("errors", F.expr(f"cast((error_count * {percent} + 99) div 100 - 1 as int)"))
+        return clip_at_zero(F.col("predicted_total") + error)
+
+    bounds = {"low_total": bound(tail_percent), "high_total": bound(100 - tail_percent)}
+    return products.withColumns(bounds).drop("errors")
+
+
 def forecast_as_trained(model: Ensemble, entries: DataFrame, panel: DataFrame) -> DataFrame:
-    """Like ``forecast_recursive``, but with the inputs that the model saw in training.
+    """Like ``forecast_in_slices``, but with the inputs that the model saw in training.
 
     An entry is matched by its base name. It starts from the panel's three days up to the request's
-    date, or the last three if the panel ends sooner. Without a price, it takes that day's.
+    date, or the last three if the panel ends sooner. A price that is absent, zero or negative is
+    none that goods sell at, and gives way to the panel's price on the last of those days.
     """
     series = Window.partitionBy("product").orderBy("sale_date")
     panel = checkpoint(panel.withColumns(lag_columns("quantity", series, WINDOW - 1)))
@@ -241,7 +300,7 @@ def forecast_as_trained(model: Ensemble, entries: DataFrame, panel: DataFrame) -
     price = F.when(F.col("price") > 0, F.col("price")).otherwise(F.col("unit_price"))
     matched = _spread(join_lookup(entries, state, list(keys)), *ENTRY_KEY)
     inputs = matched.withColumns({"unit_price": price, "origin": F.col("request_date")})
-    return model.forecast(inputs, as_trained=True)
+    return model.forecast(inputs, as_trained=True, slice_days=SLICE_DAYS)
 
 
 def price_scenarios(
@@ -268,6 +327,20 @@ def price_scenarios(
     )
 
 
+def _matched(
+    entries: DataFrame, state: DataFrame | Measured, on: Sequence[str] = ("product_name",)
+) -> DataFrame:
+    series = _spread(join_lookup(entries, state, on, is_costly=True), *ENTRY_KEY)
+    return series.withColumn("unit_price", F.col("price"))
+
+
+def _continue_days(model: Ensemble, tails: DataFrame, days: int) -> DataFrame:
+    """Forecast the days after ``sale_date`` from the ``quantities`` that end on it."""
+    horizon = {"origin": F.col("sale_date"), "days": F.lit(days)}
+    series = tails.withColumns({**horizon, "season": F.lit(None).cast("string")})
+    return model.forecast(series, as_trained=True)
+
+
 def _spread(series: DataFrame, *keys: str) -> DataFrame:
     """Series are few bytes but much work, so they are not left to size-based partitioning."""
     return series.repartition(shuffle_tasks(series.sparkSession), *keys)

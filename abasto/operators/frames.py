@@ -12,6 +12,7 @@ from abasto.session import checkpoint
 
 _VARIABLE_WIDTH = (T.StringType, T.BinaryType, T.ArrayType, T.MapType, T.StructType)
 _FIELD_BYTES = 16
+_MOST_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,26 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(*nulls).limit(0)
 
 
+def near_values(table: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """The rows whose ``column``, an integer or a date, is among ``values``, and some near them.
+
+    The one column of ``values`` is covered by a few ranges, which reach the scan as a filter. Ids
+    and dates mostly rise, so Parquet statistics let it skip most of an old table.
+    """
+    is_date = isinstance(values.schema[0].dataType, T.DateType)
+    number = F.unix_date(values[0]) if is_date else values[0]
+    low, high = values.agg(F.min(number), F.max(number)).first()
+    if low is None:
+        return table.limit(0)
+    band = F.floor(number / float((high - low) // _MOST_RANGES + 1))
+    bound = "date_from_unix_date({})" if is_date else "{}"
+    ranges = (
+        f"`{column}` >= {bound.format(first)} and `{column}` <= {bound.format(last)}"
+        for _, first, last in values.groupBy(band).agg(F.min(number), F.max(number)).collect()
+    )
+    return table.where(" or ".join(ranges))
+
+
 def require_columns(frame: DataFrame, names: Iterable[str], what: str) -> None:
     """Fail with one clear message that names every absent column."""
     absent = [name for name in names if name not in frame.columns]

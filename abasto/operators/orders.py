@@ -16,7 +16,7 @@ from abasto.operators.features import (
     partial_features,
     rolling_features,
 )
-from abasto.operators.ordering import add_lags, last_rows
+from abasto.operators.ordering import add_lags, last_rows, running_total
 from abasto.operators.panel import calendar_span, densify, fill_zero_demand
 from abasto.operators.sales import FREQUENT_LINES
 from abasto.operators.skew import join_lookup, join_table
@@ -145,6 +145,36 @@ def quantities_as_of(history: DataFrame, moments: DataFrame) -> DataFrame:
     )
 
 
+def quantities_at(history: DataFrame, moments: DataFrame) -> DataFrame:
+    """``recent_quantities`` and the ``last_detail_id`` as of each ``received_at`` of ``moments``.
+
+    Lines dated at that very time count. Lines and moments are sorted together across the cluster,
+    which tells each moment how many of its product's lines precede it, however many those are.
+    """
+    probes = moments.select("product_name", F.col("received_at").alias("order_date")).distinct()
+    events = history.unionByName(probes, allowMissingColumns=True)
+    events = checkpoint(events.dropna(subset=["product_name", "order_date"]))
+    is_probe = F.isnull("order_detail_id")
+    order = ["order_date", is_probe, "order_detail_id"]
+    timeline = checkpoint(
+        running_total(events, ["product_name"], order, (~is_probe).cast("int"), "line_no")
+    )
+    wanted = timeline.where(is_probe).select(
+        "product_name",
+        F.col("order_date").alias("received_at"),
+        F.explode(F.sequence(F.col("line_no") - WINDOW + 1, "line_no")).alias("line_no"),
+    )
+    oldest_first = F.sort_array(F.collect_list(F.struct("line_no", "quantity")))
+    return (
+        join_table(wanted, timeline.where(~is_probe), ["product_name", "line_no"])
+        .groupBy("product_name", "received_at")
+        .agg(
+            oldest_first["quantity"].alias("quantities"),
+            F.max_by("order_detail_id", "line_no").alias("last_detail_id"),
+        )
+    )
+
+
 def daily_orders(history: DataFrame) -> DataFrame:
     """The lines and quantity ordered per product and ``order_day``, from complete lines only."""
     return (
@@ -177,7 +207,7 @@ def match_requests(entries: DataFrame, history: DataFrame) -> DataFrame:
     # A request's entries came out of one row, so they fit in one task.
     so_far = Window.partitionBy("request_id").orderBy("entry_no")
     is_matched = F.col("lines").isNotNull()
-    return join_lookup(entries, known, ["product_name"], "left").select(
+    return join_lookup(entries, known, ["product_name"], "left", is_costly=True).select(
         *entries.columns,
         F.coalesce("lines", F.lit(0)).alias("history_lines"),
         is_matched.alias("is_matched"),

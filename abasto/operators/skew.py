@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.operators.frames import Measured, measure, unused_name
-from abasto.session import BROADCAST_BYTES, ROWS_PER_TASK, limit, shuffle_tasks
+from abasto.session import BROADCAST_BYTES, ROWS_PER_TASK, checkpoint, limit, shuffle_tasks
 
 # Beyond this many hot keys, the next holds under a thousandth of the rows. It is joined unsalted,
 # and adaptive execution splits its partition if that is still too large.
@@ -40,17 +40,20 @@ def join_lookup(
     keys: Sequence[str],
     how: str = "inner",
     key_source: DataFrame | None = None,
+    is_costly: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a derived table with few rows per key; ``how`` is inner, left, semi or anti.
+    """Join ``rows`` to a derived table with few rows per key: inner, left, semi or anti.
 
     The lookup is broadcast only if its measured size allows; pass a ``Measured`` one to reuse it.
-    A larger one is shuffled, with the hot keys of ``rows`` salted. Those are looked for in
-    ``key_source``, if that has the same keys and is cheaper to read.
+    A larger one is shuffled, with the hot keys of ``rows`` salted. Looking for those reads ``rows``
+    a second time. To spare that, name a cheaper ``key_source`` with the same keys, or have them
+    checkpointed first with ``is_costly``.
     """
     _require_one_sided(how)
     lookup = measure(lookup)
     if lookup.size_bytes <= limit(rows.sparkSession, BROADCAST_BYTES):
         return rows.join(F.broadcast(lookup.frame), list(keys), how)
+    rows = checkpoint(rows) if is_costly else rows
     return _salted_join(rows, lookup.frame.hint("merge"), keys, how, key_source)
 
 

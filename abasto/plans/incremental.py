@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abasto.functions.calendar import days_between
+from abasto.operators.frames import near_values
 from abasto.operators.ordering import last_rows
 from abasto.operators.panel import complete_days, product_date_grid
 from abasto.operators.sales import (
@@ -128,7 +129,8 @@ def upsert_forecasts(daily: DataFrame, path: str, load_id: str) -> None:
         return
     keys = list(CURRENT_FORECASTS.keys)
     offered = last_rows(daily, keys, _PRECEDENCE, 1)
-    stored = store.read_range(CURRENT_FORECASTS, daily, "forecast_date")
+    days = daily.select("forecast_date")
+    stored = near_values(store.read(CURRENT_FORECASTS), "forecast_date", days)
     held = stored.select(*keys, F.struct(*_PRECEDENCE).alias("held"))
     wins = F.isnull("held") | (F.struct(*_PRECEDENCE) > F.col("held"))
     store.commit(load_id, {CURRENT_FORECASTS: offered.join(held, keys, "left").where(wins)})
@@ -145,7 +147,7 @@ def _merged_days(store: StoredTables, sales: DataFrame, load_id: str) -> DataFra
     keys = list(DAILY_TOTALS.keys)
     added = daily_totals(sales)
     amounts = [name for name in added.columns if name not in keys]
-    stored = store.read_range(DAILY_TOTALS, sales, "sale_date")
+    stored = near_values(store.read(DAILY_TOTALS), "sale_date", sales.select("sale_date"))
     change = F.when(F.count("load_id") == 0, INSERTED).when(F.count("*") > 1, UPDATED)
     return (
         added.unionByName(stored, allowMissingColumns=True)

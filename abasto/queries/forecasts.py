@@ -13,7 +13,7 @@ from abasto.plans import forecasting as jobs
 from abasto.plans.incremental import CURRENT_FORECASTS, upsert_forecasts
 from abasto.queries import inputs
 from abasto.session import checkpoint, fresh_folder
-from abasto.sources.requests import audit_requests, decode_requests
+from abasto.sources.requests import audit_requests
 from abasto.sources.stored_tables import StoredTables
 from abasto.sources.tables import read_order_tables, table_path
 
@@ -26,7 +26,7 @@ def parse_forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request: whether it is usable, why not, and how often it was delivered."""
-    return audit_requests(decode_requests(inputs.requests(spark, data_dir)))
+    return audit_requests(inputs.requests(spark, data_dir))
 
 
 def stored_model_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +90,12 @@ def catalog_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.forecast_catalog(sales, model, fresh_folder(spark, "catalog"))
 
 
+def weekly_demand_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next week's forecast of every modelled product, with a range from earlier weeks' errors."""
+    model, sales = inputs.stored_model(spark, data_dir), inputs.sales(spark, data_dir)
+    return forecasting.demand_ranges(model, sales)
+
+
 def history_with_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each requested forecast appended to the order lines that it started from."""
     return forecasting.history_with_forecast(
@@ -135,7 +141,7 @@ def upsert_current_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _requested_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return forecasting.forecast_recursive(
+    return forecasting.forecast_in_slices(
         inputs.stored_model(spark, data_dir),
         inputs.entries(spark, data_dir),
         recent_quantities(inputs.last_lines(spark, data_dir)),

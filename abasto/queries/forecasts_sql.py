@@ -174,12 +174,14 @@ _MATCHED_ENTRIES = f"FROM ({REQUEST_ENTRIES}) JOIN ({RECENT_QUANTITIES}) USING (
 
 DAILY_FORECASTS = _answered(_MATCHED_ENTRIES)
 
-NESTED_FORECASTS = f"""
-SELECT request_id, entry_no, product_name AS product_id,
+_TOTAL_AND_DAYS = f"""
     {cents("coalesce(sum(predicted_quantity ORDER BY step), 0)")} AS predicted_total,
     coalesce(list(
         {{'date': forecast_date::VARCHAR, 'predicted_quantity': predicted_quantity}} ORDER BY step)
-        FILTER (step > 0), []) AS daily_predictions
+        FILTER (step > 0), []) AS daily_predictions"""
+
+NESTED_FORECASTS = f"""
+SELECT request_id, entry_no, product_name AS product_id, {_TOTAL_AND_DAYS}
 FROM ({_MATCHED_ENTRIES}) LEFT JOIN ({DAILY_FORECASTS}) USING (request_id, entry_no, product_name)
 GROUP BY request_id, entry_no, product_name"""
 
@@ -273,3 +275,38 @@ SELECT product_name, forecast_date, predicted_quantity, step, request_id, entry_
 FROM ({DAILY_FORECASTS}) JOIN ({REQUEST_AUDIT}) USING (request_id)
 QUALIFY row_number() OVER (PARTITION BY product_name, forecast_date
     ORDER BY received_at DESC, request_id DESC, entry_no DESC) = 1"""
+
+_ORIGINS = f"""
+SELECT product, modal_price AS unit_price, sale_date AS origin, 7 AS days, NULL AS asked_season,
+    list(quantity) OVER (series ROWS 2 PRECEDING) AS quantities,
+    list(quantity) OVER (series ROWS BETWEEN 1 FOLLOWING AND 7 FOLLOWING) AS week
+FROM ({DEMAND_PANEL}) JOIN ({PRODUCT_SUMMARY}) USING (product)
+WINDOW series AS (PARTITION BY product ORDER BY sale_date) QUALIFY len(quantities) = 3"""
+
+WEEKLY_RANGES = f"""
+WITH totals AS (
+    SELECT product, origin, {cents("sum(predicted_quantity ORDER BY step)")} AS total
+    FROM ({_recursion(_ORIGINS, _PANEL_SERIES, _PANEL_STEP)}) GROUP BY product, origin),
+errors AS (
+    SELECT product, max_by(total, origin) AS predicted_total,
+        count(*) FILTER (len(week) = 7) AS n,
+        list_sort(list(list_sum(week) - total) FILTER (len(week) = 7)) AS sorted
+    FROM totals JOIN ({_ORIGINS}) USING (product, origin) GROUP BY product)
+SELECT product, predicted_total, n AS error_count,
+    CASE WHEN n > 0 THEN greatest(predicted_total + sorted[ceil(n / 20)::INT], 0) END AS low_total,
+    CASE WHEN n > 0 THEN greatest(predicted_total + sorted[ceil(19 * n / 20)::INT], 0) END
+        AS high_total
+FROM errors"""
+
+_ENTRIES_ON_RECEIPT = f"""
+SELECT request_id, entry_no, product_name, request_date, days, price,
+    list(quantity ORDER BY order_date, order_detail_id)[-3:] AS quantities,
+    last(order_detail_id ORDER BY order_date, order_detail_id) AS last_detail_id
+FROM ({REQUEST_ENTRIES}) JOIN ({REQUEST_AUDIT}) USING (request_id)
+JOIN ({ORDER_HISTORY}) USING (product_name) WHERE order_date <= received_at GROUP BY ALL"""
+
+FORECASTS_ON_RECEIPT = f"""
+SELECT request_id, entry_no, product_name, last_detail_id, {_TOTAL_AND_DAYS}
+FROM ({_ENTRIES_ON_RECEIPT})
+LEFT JOIN ({_answered(_ENTRIES_ON_RECEIPT)}) USING (request_id, entry_no, product_name)
+GROUP BY request_id, entry_no, product_name, last_detail_id"""

@@ -8,12 +8,12 @@ from abasto.operators.features import training_features
 from abasto.operators.orders import history_tail, order_history
 from abasto.operators.panel import build_panel
 from abasto.sources.requests import decode_requests, request_entries
-from abasto.sources.tables import read_export_lines, read_order_tables, read_table, table_path
+from abasto.sources.tables import read_order_tables, read_table, table_path
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the sales export, as text."""
-    return read_export_lines(spark, data_dir)
+    return read_table(spark, data_dir, "raw_sales")
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:

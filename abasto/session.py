@@ -16,16 +16,12 @@ T = TypeVar("T")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.abasto.rowsPerTask"
 BROADCAST_BYTES = "spark.abasto.broadcastBytes"
-MAX_PRODUCT_INDICATORS = "spark.abasto.maxProductIndicators"
-MAX_FORECAST_DAYS = "spark.abasto.maxForecastDays"
 BATCH_BYTES = "spark.abasto.batchBytes"
 CONCURRENT_JOBS = "spark.abasto.concurrentJobs"
 
 DEFAULT_LIMITS = {
     ROWS_PER_TASK: 200_000,
     BROADCAST_BYTES: 32 * 1024**2,
-    MAX_PRODUCT_INDICATORS: 512,
-    MAX_FORECAST_DAYS: 2**31 - 1,
     BATCH_BYTES: 256 * 1024**3,
     CONCURRENT_JOBS: 6,
 }
@@ -38,8 +34,6 @@ RECOMMENDED_SETTINGS = {
     # Parsing and windows cost much per byte, so even a small shuffle should use all cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.codegen.cache.maxEntries": "1000",
-    # Otherwise a request is rejected if a mistyped member is an object that repeats a key.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -12,19 +12,23 @@ from pyspark.sql import functions as F
 from abasto.errors import InputError
 from abasto.functions.parsing import parse_iso_date
 from abasto.operators.frames import require_columns, with_columns_once
-from abasto.session import MAX_FORECAST_DAYS, limit
+from abasto.operators.skew import one_row_per_key
 
 ACCEPTED = "accepted"
 
-# Members are read as variants, which keep a quoted "7" apart from 7. The list has a schema of its
-# own so that a mistyped list can be told from a malformed body.
-HEAD_SCHEMA = "days variant, date variant, season variant, _corrupt_record string"
-LIST_SCHEMA = "products array<struct<productName variant, price variant>>, _corrupt_record string"
+REQUEST_COLUMNS = ("request_id", "received_at", "body")
+
+# Before a body is parsed, every string in it, names included, gets an underscore in front. Members
+# can then be read as plain text that still tells a quoted "7" from 7, whatever else they hold.
+_JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
+# The list has a schema of its own so that a mistyped list can be told from a malformed body.
+HEAD_SCHEMA = "_days string, _date string, _season string, corrupt string"
+LIST_SCHEMA = "_products array<struct<_productName string, _price string>>, corrupt string"
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_corrupt_record",
+    "columnNameOfCorruptRecord": "corrupt",
 }
 
 
@@ -49,49 +53,51 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     """One row per request, however often it was delivered, with its ``status`` and typed members.
 
     The status is the first of not_an_object, bad_date, bad_days and bad_products that applies,
-    else accepted. Only an accepted request has ``entries``. Any 32-bit number of days is accepted,
-    unless the session sets ``spark.abasto.maxForecastDays``.
+    else accepted. Only an accepted request has ``entries``. Any 32-bit number of days is accepted.
     """
-    columns = ["request_id", "received_at", "body"]
-    require_columns(requests, columns, "The requests table")
+    require_columns(requests, REQUEST_COLUMNS, "The requests table")
+    return _decode(one_row_per_key(requests.select(*REQUEST_COLUMNS), "request_id"))
+
+
+def _decode(deliveries: DataFrame) -> DataFrame:
+    marked = F.regexp_replace("body", _JSON_STRING, '"_$1')
     parsed = with_columns_once(
-        requests.groupBy(*columns).agg(F.count("*").alias("deliveries")),
+        deliveries.withColumn("marked", marked),
         {
-            "head": F.from_json("body", HEAD_SCHEMA, _STRICT_JSON),
-            "list": F.from_json("body", LIST_SCHEMA, _STRICT_JSON),
+            "head": F.from_json("marked", HEAD_SCHEMA, _STRICT_JSON),
+            "list": F.from_json("marked", LIST_SCHEMA, _STRICT_JSON),
         },
     ).withColumns(
         {
-            "request_date": parse_iso_date(_text(F.col("head.date"))),
-            "days": _integer(F.col("head.days"), default=1),
+            "request_date": parse_iso_date(_text(F.col("head._date"))),
+            "days": _integer(F.col("head._days"), default=1),
         }
     )
 
-    is_object = F.col("head").isNotNull() & F.isnull("head._corrupt_record") & _is_one_value("body")
-    request_date, days = F.col("request_date"), F.col("days")
+    is_object = F.col("head").isNotNull() & F.isnull("head.corrupt") & _is_one_value("body")
     has_bad_entry = F.exists(
-        "list.products", lambda entry: entry.isNull() | _number(entry.price, 0.0).isNull()
+        "list._products", lambda entry: entry.isNull() | _number(entry["_price"], 0.0).isNull()
     )
     status = (
         F.when(~is_object.eqNullSafe(True), "not_an_object")
-        .when(request_date.isNull(), "bad_date")
-        .when(days.isNull() | (days > limit(requests.sparkSession, MAX_FORECAST_DAYS)), "bad_days")
-        .when(F.col("list._corrupt_record").isNotNull() | has_bad_entry, "bad_products")
+        .when(F.isnull("request_date"), "bad_date")
+        .when(F.isnull("days"), "bad_days")
+        .when(F.col("list.corrupt").isNotNull() | has_bad_entry, "bad_products")
         .otherwise(ACCEPTED)
     )
     entries = F.transform(
-        "list.products",
+        "list._products",
         lambda entry: F.struct(
-            _text(entry.productName).alias("product_name"), _number(entry.price, 0.0).alias("price")
+            _text(entry["_productName"]).alias("product_name"),
+            _number(entry["_price"], 0.0).alias("price"),
         ),
     )
     return with_columns_once(parsed, {"status": status}).select(
-        *columns,
-        "deliveries",
+        *REQUEST_COLUMNS,
         "status",
-        request_date,
-        days,
-        _text(F.col("head.season")).alias("season"),
+        "request_date",
+        "days",
+        _text(F.col("head._season")).alias("season"),
         F.when(F.col("status") == ACCEPTED, F.coalesce(entries, F.array())).alias("entries"),
     )
 
@@ -116,14 +122,18 @@ def request_entries(decoded: DataFrame) -> DataFrame:
     ).select("request_id", "entry_no", *members, "entry.*")
 
 
-def audit_requests(decoded: DataFrame) -> DataFrame:
-    """Per request: how often it came, its status and, if accepted, how many products it lists."""
-    return decoded.select(
-        "request_id",
-        "received_at",
-        "deliveries",
-        "status",
-        F.array_size("entries").alias("entry_count"),
+def audit_requests(requests: DataFrame) -> DataFrame:
+    """Per request: how often it came, its status and, if accepted, how many products it lists.
+
+    Every delivery is decoded where it is read, so only the findings are shuffled.
+    """
+    require_columns(requests, REQUEST_COLUMNS, "The requests table")
+    return (
+        _decode(requests.select(*REQUEST_COLUMNS))
+        .withColumn("entry_count", F.array_size("entries"))
+        .groupBy("request_id", "received_at", "status", "entry_count")
+        .agg(F.count("*").alias("deliveries"))
+        .select("request_id", "received_at", "deliveries", "status", "entry_count")
     )
 
 
@@ -145,20 +155,13 @@ def _is_one_value(body: str) -> Column:
     return (length_with("]") == 1) & (length_with(",0]") == 2)
 
 
-def _kind(member: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(member), F.lit("VOID"))
-
-
 def _text(member: Column) -> Column:
-    return F.when(_kind(member) == "STRING", member.cast("string"))
+    return F.when(member.startswith("_"), F.substr(member, F.lit(2)))
 
 
 def _integer(member: Column, default: int) -> Column:
-    kind = _kind(member)
-    return F.when(kind == "VOID", default).when(kind == "BIGINT", member.try_cast("int"))
+    return F.when(member.isNull(), default).when(member.rlike(r"^-?\d+$"), member.try_cast("int"))
 
 
 def _number(member: Column, default: float) -> Column:
-    kind = _kind(member)
-    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    return F.when(kind == "VOID", default).when(is_number, member.try_cast("double"))
+    return F.when(member.isNull(), default).otherwise(member.try_cast("double"))

@@ -35,9 +35,6 @@ SCHEMAS = {
     ),
 }
 
-# By default Spark makes no file split smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
-
 
 class OrderTables(NamedTuple):
     """The three tables of the order database."""
@@ -83,38 +80,35 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name], f"Table {name}")
 
 
-def read_export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``raw_sales`` table, spread over all cores if its splits would leave most of them idle.
-
-    Its text compresses well and is costly to parse, so even a megabyte is worth sharing out. A
-    large table is never shuffled for this.
-    """
-    lines = read_table(spark, data_dir, "raw_sales")
-    cores = spark.sparkContext.defaultParallelism
-    if len(lines.inputFiles()) >= cores:
-        return lines
-    splits = files.size_of(spark, table_path(data_dir, "raw_sales")) / _SMALLEST_SPLIT_BYTES
-    return lines.repartition(cores, "line_id") if 0.25 < splits < cores / 2 else lines
-
-
 def read_order_tables(spark: SparkSession, data_dir: str) -> OrderTables:
     """The order database's tables from a data folder."""
     return OrderTables(*(read_table(spark, data_dir, name) for name in OrderTables._fields))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, paced: bool = True) -> DataFrame:
     """A table as a stream: its present files first, then each file that is added to it.
 
-    A backlog is taken in batches of ``spark.abasto.batchBytes``, so a stop loses little work.
+    If ``paced``, a backlog is taken in batches of ``spark.abasto.batchBytes``, so that a stop loses
+    little work.
     """
     path = table_path(data_dir, name)
     # Fails clearly if the table or a column is absent; an empty folder may still fill up.
     if not files.exists(spark, path) or files.size_of(spark, path):
         read_table(spark, data_dir, name)
     reader = spark.readStream.schema(SCHEMAS[name])
-    reader = reader.option("maxBytesPerTrigger", limit(spark, BATCH_BYTES))
+    if paced:
+        reader = reader.option("maxBytesPerTrigger", limit(spark, BATCH_BYTES))
     # Without these, a file with an old modification time is skipped, and a table that is a single
     # file is refused unless it is named by a pattern.
     reader = reader.option("maxFileAge", "36500d")
     literal = files.escape_glob(path)
     return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")
+
+
+def stream_order_tables(spark: SparkSession, data_dir: str, paced: bool = True) -> OrderTables:
+    """The order lines and headers of a data folder as streams, with the catalogue as it is now."""
+    return OrderTables(
+        stream_table(spark, data_dir, "order_details", paced),
+        stream_table(spark, data_dir, "order_headers", paced),
+        read_table(spark, data_dir, "products"),
+    )

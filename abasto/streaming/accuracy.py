@@ -16,7 +16,9 @@ DAILY_ACCURACY = Table(
     "abs_error double, percent_error double",
     keys=("run_id", "sale_date"),
 )
-SEEN_ROWS = Table("seen_rows", "run_id bigint, product string, sale_date date")
+SEEN_ROWS = Table(
+    "seen_rows", "run_id bigint, product string, sale_date date", order=("run_id", "sale_date")
+)
 
 
 def track_accuracy(log: DataFrame, path: str, interval: str | None = None) -> StreamingQuery:

@@ -10,11 +10,11 @@ from abasto.operators.cleaning import (
     DEFAULT_RULES,
     CleaningRules,
     Fences,
-    drop_incomplete,
     fenced_reason,
     iqr_bounds,
     line_defect,
     parse_sales_lines,
+    quantity_tally,
 )
 from abasto.operators.packs import normalize_packs
 from abasto.operators.sales import label_sales
@@ -34,7 +34,7 @@ REJECTED_RECORDS = Table(
     "rejected_records",
     "file_id bigint, file_name string, record_no int, reason string, detail string",
 )
-SEEN_FILES = Table("seen_files", "file_id bigint")
+SEEN_FILES = Table("seen_files", "file_id bigint", order=("file_id",))
 CLEAN_LINES = Table(
     "clean_lines",
     "line_id bigint, product string, quantity double, unit_price double, sale_date date, "
@@ -67,7 +67,7 @@ def fix_fences(raw: DataFrame, path: str, rules: CleaningRules = DEFAULT_RULES)
     spark = raw.sparkSession
     saved = Output(spark, f"{path}/fences")
     if not saved.versions():
-        fences = iqr_bounds(drop_incomplete(parse_sales_lines(raw)), rules.iqr_multiplier)
+        fences = iqr_bounds(quantity_tally(raw, rules), rules.iqr_multiplier, weight="lines")
         with saved.publish() as version:
             write_report(spark, version, asdict(fences))
     return saved_fences(spark, path)
@@ -88,7 +88,8 @@ def clean_lines(
     fences = saved_fences(raw.sparkSession, path)
 
     def handle(batch: DataFrame, _: StoredTables) -> dict[Table, DataFrame]:
-        lines = parse_sales_lines(batch).withColumn("reason", fenced_reason(line_defect(), fences))
+        lines = parse_sales_lines(batch, rules.date_layouts)
+        lines = lines.withColumn("reason", fenced_reason(line_defect(), fences))
         passing = normalize_packs(lines.where(F.isnull("reason")), rules.whole_words)
         return {CLEAN_LINES: label_sales(passing), REJECTED_LINES: lines.dropna(subset=["reason"])}
 

@@ -4,7 +4,11 @@ import re
 
 import pytest
 
-from abasto.queries import cleaning, demand, forecasts, orders
+from abasto.operators import skew
+from abasto.operators.cleaning import quantity_tally
+from abasto.queries import cleaning, demand, forecasts, inputs, orders
+from abasto.sources.exports import split_records
+from abasto.sources.tables import read_table
 from tests.support import physical_plan, session_settings
 
 
@@ -45,4 +49,42 @@ def test_the_preview_sorts_no_table(plan):
 
 
 def test_a_recursive_forecast_calls_the_model_once(plan):
-    assert plan(forecasts.forecast_requests_daily).count("ArrowEvalPython") == 1
+    assert plan(forecasts.forecast_requests_daily).count("MapInArrow") == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        forecasts.replay_requests_as_of,
+        forecasts.forecast_requests_daily,
+        forecasts.moving_average_forecast,
+        orders.match_requests,
+    ],
+)
+def test_looking_for_hot_keys_repeats_no_decoding_and_no_forecast(plan, query, monkeypatch):
+    search, searched = skew.hot_key_hashes, []
+
+    def noted_search(rows, keys):
+        searched.append(physical_plan(rows))
+        return search(rows, keys)
+
+    monkeypatch.setattr(skew, "hot_key_hashes", noted_search)
+    plan(query)
+    assert searched
+    assert not re.search("from_json|MapInArrow", "".join(searched))
+
+
+def test_the_fences_shuffle_nothing_but_quantities(plan):
+    tally = plan(lambda spark, data_dir: quantity_tally(inputs.export_lines(spark, data_dir)))
+    assert re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\)", tally) == ["quantity"]
+    assert tally.count("Exchange") == 1
+
+
+def test_the_panel_scans_the_sales_once_more_after_their_summary(plan):
+    assert plan(demand.demand_panel).count("FileScan") == 1
+
+
+def test_only_repeated_deliveries_are_shuffled(spark, data_dir):
+    records = physical_plan(split_records(read_table(spark, data_dir, "sales_csv_files")))
+    once, repeated = records.split("Exchange hashpartitioning", 1)
+    assert "LeftAnti" in once and "LeftSemi" in repeated

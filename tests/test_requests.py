@@ -1,11 +1,11 @@
 """Decoding forecast requests. The bodies, malformed ones included, are made up for the tests."""
 
+import json
 from datetime import date, datetime
 
 import pytest
 
 from abasto.plans.forecasting import QUARANTINE_PART, screen_requests
-from abasto.session import MAX_FORECAST_DAYS
 from abasto.sources.outputs import resolve
 from abasto.sources.requests import (
     audit_requests,
@@ -56,7 +56,7 @@ BODIES = {
         dated('"days": null, "products": null, "season": null'),
         dated('"Days": "x", "origin": {"days": "x", "products": 1}'),
         dated('"products": [{}, {"price": null}, {"price": 1e3, "Price": "x", "productName": []}]'),
-        dated('"_corrupt_record": "x"'),
+        dated('"_corrupt_record": "x", "corrupt": "x", "_days": "x"'),
         '{"d\\u0061te": "2024\\u002d02-27"}',
     ],
 }
@@ -80,15 +80,27 @@ def test_entries_keep_their_order_and_take_the_defaults(spark):
     ]
 
 
-def test_a_session_may_bound_the_horizon(spark):
-    with session_settings(spark, {MAX_FORECAST_DAYS: 90}):
-        decoded = decode_requests(requests(spark, dated('"days": 90'), dated('"days": 91')))
-    assert tuples(decoded, "days", "status") == [(90, "accepted"), (91, "bad_days")]
+@pytest.mark.parametrize("setting", ["true", "false"])
+def test_a_mistyped_member_may_repeat_a_key_in_any_session(spark, setting):
+    repeats = '{"a": 1, "a": 2}'
+    body = dated(f'"season": {repeats}, "products": [{{"productName": {repeats}, "price": 1e1}}]')
+    names = ["variant.allowDuplicateKeys"]
+    names += ["json.enablePartialResults", "json.enableExactStringParsing"]
+    with session_settings(spark, {f"spark.sql.{name}": setting for name in names}):
+        entries = request_entries(decode_requests(requests(spark, body)))
+        assert tuples(entries, "season", "product_name", "price") == [(None, None, 10.0)]
+
+
+def test_text_that_looks_like_something_else_stays_text(spark):
+    names = ["", "_", "7", "null", '{"a": 1}', "\\", '\\"' * 50_000]
+    body = json.dumps({"date": str(DAY), "products": [{"productName": name} for name in names]})
+    entries = request_entries(decode_requests(requests(spark, body)))
+    assert tuples(entries, "entry_no", "product_name") == list(enumerate(names))
 
 
 def test_retries_count_as_deliveries_of_one_request(spark):
     once = requests(spark, dated('"products": [{}, {}]'), dated(), None)
-    audit = audit_requests(decode_requests(once.union(once)))
+    audit = audit_requests(once.union(once))
     assert tuples(audit.drop("received_at")) == [
         (0, 2, "accepted", 2),
         (1, 2, "accepted", 0),
@@ -107,5 +119,5 @@ def test_each_file_of_a_folder_is_one_request(spark, tmp_path):
     for name in ("17.json", "a.json", "b.json"):
         (tmp_path / name).write_text(dated('\n"days": 2\n'))
     decoded = decode_requests(read_forecast_requests(spark, str(tmp_path)))
-    assert tuples(decoded, "deliveries", "days") == [(1, 2)] * 3
+    assert tuples(decoded, "days") == [(2,)] * 3
     assert (17,) in tuples(decoded, "request_id")
