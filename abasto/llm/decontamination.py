@@ -44,7 +44,7 @@ def benchmark_windows(benchmark: DataFrame, width: int) -> DataFrame:
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, width: int = 13, percent: int = 5
 ) -> DataFrame:
-    """Tell how much of each document (``doc_id``, ``text``) repeats an item (``item_id``, ``text``).
+    """How much of each document (``doc_id``, ``text``) repeats an item (``item_id``, ``text``).
 
     A word is *hit* if it lies inside an occurrence of one of the ``benchmark_windows``. Returns per
     document ``doc_id``, ``n_words``, ``n_hit``, the sorted zero-based positions ``hit_words``, the

@@ -3,7 +3,7 @@
 A text's tokens are its words, with A-Z in lower case, and one end. The commonest tokens are each a
 *symbol* of the ``MaxEnt`` model; the others share symbols by their last two bytes, and divide a
 symbol's probability in proportion to their smoothed counts. Unseen tokens keep the probability that
-smoothing gives them. So the model is a proper distribution over the whole vocabulary, however large.
+smoothing gives them. So the model is a proper distribution over a vocabulary of any size.
 """
 
 import math

@@ -50,7 +50,7 @@ def tempered_weights(sizes: Weights, exponent: float = 0.5, most_epochs: float =
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive whole numbers in the proportions of ``weights``: slots per period of the schedule."""
+    """Positive whole numbers in the proportions of ``weights``: the slots per period."""
     total = sum(weights)
     ratios = [Fraction(weight / total).limit_denominator(LONGEST_PERIOD) for weight in weights]
     period = math.lcm(*(ratio.denominator for ratio in ratios))
@@ -83,7 +83,7 @@ def mix_sources(
     total_size: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """Lay the documents (``doc_id``, ``source``) out as one stream in which sources have ``weights``.
+    """Lay documents (``doc_id``, ``source``) out as one stream in which sources have ``weights``.
 
     ``size`` measures a document, in tokens or characters for example; by default each counts 1.
     Every block holds exactly ``block_size``, and the stream holds ``total_size`` (by default as
@@ -174,6 +174,7 @@ def _schedule(
 
 def _cut_into_blocks(queued: DataFrame, block_size: int) -> DataFrame:
     """Repeat each source's queue until it fills its blocks, and cut documents at their borders."""
+    blocks = F.expr(f"sequence(begin div {block_size}, (end - 1) div {block_size})")
     part_begin = F.greatest("begin", F.col("block") * block_size)
     part_end = F.least("end", (F.col("block") + 1) * block_size)
     return (
@@ -182,9 +183,7 @@ def _cut_into_blocks(queued: DataFrame, block_size: int) -> DataFrame:
         .withColumn("epoch", F.expr("explode(sequence(0, (quota - begin - 1) div source_size))"))
         .withColumn("begin", F.expr("begin + epoch * source_size"))
         .withColumn("end", F.expr("least(begin + size, quota)"))
-        .withColumn(
-            "block", F.expr(f"explode(sequence(begin div {block_size}, (end - 1) div {block_size}))")
-        )
+        .withColumn("block", F.explode(blocks))
         .withColumns(
             {
                 "start": part_begin - F.col("begin"),

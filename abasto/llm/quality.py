@@ -1,4 +1,4 @@
-"""A quality classifier that needs no hand-made labels, after data programming (Ratner et al., 2016).
+"""A quality classifier without hand-made labels, after data programming (Ratner et al., 2016).
 
 Rules of thumb vote on every document. Expectation-maximisation infers how accurate each rule is
 from where they agree and disagree, which gives each document a posterior label. A linear scorer on
@@ -68,7 +68,7 @@ class LabelModel:
 
     @classmethod
     def fit(cls, labellers: Sequence[Labeller], votes: np.ndarray, counts: np.ndarray):
-        """Estimate both from patterns of who ``votes`` and the ``counts`` of documents with each."""
+        """Estimate both from the patterns of ``votes`` and the ``counts`` of their documents."""
         says_good = np.array([labeller.is_good for labeller in labellers])
         first = np.array([_FIRST_ACCURACY[labeller.is_good] for labeller in labellers])
         model = cls(labellers, first, _FIRST_GOOD_SHARE)

@@ -40,7 +40,7 @@ def text_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all pages to WARC files, storing repeated payloads once, and index what is read back."""
+    """Write all pages to WARC files, repeated payloads once, and index what is read back."""
     folder = fresh_folder(spark, "warc")
     warc.write_warc(read_table(spark, data_dir, "pages"), folder)
     return warc.page_index(warc.read_warc(spark, folder)).drop("path", "offset")
@@ -69,7 +69,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's links at a Jaccard similarity of 0.75 on five-word shingles, and its group."""
+    """Every document's links at a Jaccard similarity of 0.75 on 5-word shingles, and its group."""
     return jaccard_join(read_table(spark, data_dir, "documents"))
 
 

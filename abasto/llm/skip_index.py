@@ -105,7 +105,7 @@ class SkipIndex:
     def _derive(
         self, leader: _Answers, tokens: np.ndarray, needed: np.ndarray
     ) -> np.ndarray | None:
-        """A probe's overlaps, exact where they reach ``needed``; None if it is unlike ``leader``."""
+        """A probe's overlaps, exact where they reach ``needed``; None if unlike the ``leader``."""
         gained = tokens[~self._are_among(tokens, leader.tokens)]
         lost = leader.tokens[~self._are_among(leader.tokens, tokens)]
         if len(gained) + len(lost) > len(tokens):

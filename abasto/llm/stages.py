@@ -38,7 +38,7 @@ def keep_good_quality(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """Of each group of linked near duplicates keep the smallest id; texts without words all stay."""
+    """Of each group of near duplicates keep the smallest id; texts without words all stay."""
     docs = _documents(docs)
     return _without(docs, jaccard_join(docs).where("not kept"))
 

@@ -16,7 +16,7 @@ TEXTS = "doc_id bigint, text string, url string, declared string"
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(ENGLISH + EITHER, "EN-gb"), (GERMAN + EITHER, "de"), ("unlabelled", None), (None, "de")]
+    rows = [(ENGLISH + EITHER, "EN-gb"), (GERMAN + EITHER, "de"), ("no label", None), (None, "de")]
     return fit_text_model(with_clashing_columns(frame(spark, rows, "text string, lang string")))
 
 
@@ -49,7 +49,8 @@ def test_an_ambiguous_text_follows_the_nearest_level_that_knows(spark, model, an
 
 
 def test_a_declaration_settles_a_short_text_but_not_a_long_one(spark, model):
-    rows = [(EITHER, None, "de-AT"), (EITHER, None, "en"), (ENGLISH, "a.de", "de"), (GERMAN, None, "xx")]
+    rows = [(EITHER, None, "de-AT"), (EITHER, None, "en")]
+    rows += [(ENGLISH, "a.de", "de"), (GERMAN, None, "xx")]
     found = identify(spark, model, rows)
     assert [row.language for row in found] == ["de", "en", "en", "de"]
     assert all(row.accepted for row in found)

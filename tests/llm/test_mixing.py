@@ -40,7 +40,8 @@ def test_every_block_is_placed_between_its_release_and_its_deadline(shares):
     assert sorted(slot for own in slots for slot in own) == list(range(period))
     for share, own in zip(shares, slots, strict=True):
         assert len(own) == share
-        assert all(k * period // share <= at < -(-(k + 1) * period // share) for k, at in enumerate(own))
+        for block, slot in enumerate(own):
+            assert block * period // share <= slot < -(-(block + 1) * period // share)
 
 
 def test_simple_weights_are_kept_exactly_and_others_closely():

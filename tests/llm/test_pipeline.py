@@ -26,7 +26,7 @@ def test_each_stage_removes_what_is_planted_for_it(spark):
     # Made up for the test from the words of a good document: cases for each stage, then clean ones.
     planted = {
         "language": [None, "", "12 34 56", "совсем другой язык, которого здесь нет"],
-        "quality": ["!! ".join(words[:40]).upper(), " ".join(word for word in words[:9] for _ in range(30))],
+        "quality": ["!! ".join(words[:40]).upper(), " ".join(sorted(words[:9] * 30))],
         "near_duplicates": [" ".join(words[:150]), " ".join(["the", *words[:149]])],
         "decontamination": [" ".join([*words[150:250], item])],
         "mixing": [" ".join(words[:150]), " ".join(words[250:400])],
@@ -40,7 +40,8 @@ def test_each_stage_removes_what_is_planted_for_it(spark):
         assert kept.columns == COLUMNS
         assert kept.exceptAll(docs.select(*COLUMNS).distinct()).isEmpty()
         removed = ids(docs) - ids(kept) - {None}
-        assert {n for n in removed if n < 0} == {-1 - n for n, (by, _) in enumerate(cases) if by == name}
+        meant = {-1 - number for number, (by, _) in enumerate(cases) if by == name}
+        assert {doc_id for doc_id in removed if doc_id < 0} == meant
         assert len(removed) < 0.3 * len(ids(docs))
         docs = with_odd_ids(kept)
 

@@ -15,7 +15,7 @@ from abasto.llm.quality import (
 from abasto.llm.quality_features import describe
 from abasto.llm.tables import read_table
 from tests.llm.corpus import by_id, documents, with_odd_ids
-from tests.support import data_folder, tuples
+from tests.support import data_folder
 
 GOOD = [
     "The harbour opened at dawn, as it always did, and the boats went out. Nobody waved.",
@@ -80,7 +80,8 @@ def test_junk_and_odd_texts_are_rejected(spark):
 
 @pytest.mark.parametrize(("texts", "verdicts"), [(GOOD, {True}), (JUNK, {False}), ([], set())])
 def test_a_corpus_of_one_kind_is_not_split_in_two(spark, texts, verdicts):
-    assert {kept for kept, in tuples(classify_quality(documents(spark, texts * 9)), "kept")} == verdicts
+    judged = classify_quality(documents(spark, texts * 9))
+    assert {row.kept for row in judged.collect()} == verdicts
 
 
 def test_accuracy_on_labelled_documents_that_the_model_never_saw(spark):

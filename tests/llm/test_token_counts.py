@@ -78,7 +78,8 @@ def test_odd_texts_and_edits(spark, ranks, count_afresh):
 
 
 def test_huge_runs_without_a_boundary(counter, count_afresh):
-    assert TokenTree.of(counter.segments("ab" * 200_000, 256)).tokens[1] == count_afresh("ab") * 200_000
+    word = "ab" * 200_000
+    assert TokenTree.of(counter.segments(word, 256)).tokens[1] == count_afresh(word)
     assert TokenTree.of(counter.segments(" " * 1_200_000 + "a", 256)).tokens[1] == 1_200_000
 
 

@@ -63,7 +63,8 @@ def test_damage_is_never_passed_over(split):
 
 
 def test_pages_come_back_with_repeats_as_revisits(spark, tmp_path, any_size):
-    large, small, huge = "é" * 500, "x" * 999, "<p>\r\n\r\n" + random.Random(1).randbytes(10**6).hex()
+    large, small = "é" * 500, "x" * 999
+    huge = "<p>\r\n\r\n" + random.Random(1).randbytes(10**6).hex()
     htmls = [large, small, None, large, "", small, large, huge, large + " "]
     urls = ["http://a.example/é b\r\nWARC-Type: forged", None, ""] + ["http://a.example/"] * 6
     pages = with_odd_ids(frame(spark, zip(range(9), urls, htmls, strict=True), PAGES))
