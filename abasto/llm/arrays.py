@@ -92,3 +92,30 @@ def to_rows(matrix: np.ndarray) -> pa.ListArray:
 def from_rows(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """A non-empty Arrow column of equally long lists as a matrix."""
     return from_lists(lists)[0].reshape(len(lists), -1)
+
+
+def pack(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Like ``to_lists``, but as bytes, which Spark copies at once instead of item by item."""
+    ends = pa.py_buffer((offsets * values.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, ends, pa.py_buffer(values)])
+
+
+def unpack(packed: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The flat values and offsets of a column made by ``pack``."""
+    if isinstance(packed, pa.ChunkedArray):
+        packed = packed.combine_chunks()
+    packed = packed.cast(pa.large_binary())
+    _, ends, data = packed.buffers()
+    ends = np.frombuffer(ends, np.int64, packed.offset + len(packed) + 1)[packed.offset :]
+    values = np.frombuffer(data[ends[0] : ends[-1]], dtype)
+    return values, (ends - ends[0]) // values.itemsize
+
+
+def pack_rows(matrix: np.ndarray) -> pa.BinaryArray:
+    """A matrix as an Arrow column with the bytes of each row."""
+    return pack(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+
+
+def unpack_rows(packed: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """A non-empty column made by ``pack_rows`` as a matrix."""
+    return unpack(packed, dtype)[0].reshape(len(packed), -1)
