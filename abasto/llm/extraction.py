@@ -22,6 +22,8 @@ _PUNCTUATION = ".,;:!?。，、；：！？،।"
 _MENU_LINK_SHARE = 0.6
 # What text counts for outside the parts marked as an article, which may be mere teasers.
 _OUTSIDE_ARTICLE = 0.05
+# What it counts for outside the element that holds the title, if no part is marked.
+_AWAY_FROM_TITLE = 0.15
 # What is left of a score that spreads to another part of the page, or into a box among the text.
 _ACROSS_LAYOUT = 0.2
 _INTO_BOX = 0.6
@@ -105,22 +107,32 @@ def _score_page(html: str) -> list[tuple[str, str, float]]:
 
 
 def _landmark_weights(paths: list[TagPath], with_text: list[TagPath]) -> dict[TagPath, float]:
-    """What each path counts for, given the parts that the page marks as its article.
+    """What each path counts for, given the title and the parts that are marked as the article.
 
-    If one of them holds the title and text besides, nothing outside it counts at all.
+    If one such part holds the title and text besides, nothing outside it counts at all.
     """
-    article = next((path for path in with_text if path.tag == "h1" and path.in_article), None)
+    titles = [path for path in with_text if path.tag == "h1"]
+    if not any(path.in_article for path in with_text):
+        beside_title = _subtrees(paths, {title.parent for title in titles})
+        return {path: 1 if path in beside_title else _AWAY_FROM_TITLE for path in paths}
+
+    article = next((title for title in titles if title.in_article), None)
     while article and article.tag != "article" and article.parent.in_article:
         article = article.parent
-    inside = set()
-    for path in paths:
-        if path is article or path.parent in inside:
-            inside.add(path)
+    inside = _subtrees(paths, {article})
     if any(path in inside and path.tag not in HEADINGS for path in with_text):
         return {path: float(path in inside) for path in paths}
     return {path: 1 if path.in_article else _OUTSIDE_ARTICLE for path in paths}
 
 
+def _subtrees(paths: list[TagPath], tops: set[TagPath | None]) -> set[TagPath]:
+    inside = set()
+    for path in paths:
+        if path in tops or path.parent in inside:
+            inside.add(path)
+    return inside
+
+
 def _smooth(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
     """Raise each path to the best score near it in the tree, faded by the layout between them.
 

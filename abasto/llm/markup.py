@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Block elements that structure running text, and those that lay out the page around it.
@@ -51,7 +52,10 @@ _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """The block elements from the root down to some text, told apart by tag, class and id."""
+    """The block elements from the root down to some text.
+
+    They are told apart by tag, class and id, and by whether they hold an ``h1``.
+    """
 
     parent: "TagPath | None" = None
     tag: str = "html"
@@ -67,20 +71,6 @@ class Block:
     link_chars: int
 
 
-@dataclass(eq=False, slots=True)
-class _Element:
-    parent: "_Element | None"
-    tag: str
-    path: TagPath
-    is_unseen: bool = False
-    is_link: bool = False
-    is_frame: bool = False
-    is_title_box: bool = False
-    holds_main: bool = False
-    holds_title: bool = False
-    chars: int = 0
-
-
 def parse_page(html: str) -> tuple[list[TagPath], list[Block]]:
     """A page's tag paths, parents first, and its blocks in order.
 
@@ -88,19 +78,81 @@ def parse_page(html: str) -> tuple[list[TagPath], list[Block]]:
     hidden, or labelled as a menu, advert, comment or the like, is left out.
     """
     parser = _PageParser()
-    parser.feed(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
+    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     parser.close()
-    return list(parser.paths.values()), parser.unframed_blocks()
+
+    root, *boxes = parser.boxes
+    for box in reversed(boxes):
+        box.parent.chars += box.chars
+        box.parent.holds_main |= box.holds_main
+        box.parent.holds_title |= box.holds_title
+    paths, steps = {root: TagPath()}, {}
+    for box in boxes:
+        if box.parent in paths and not box.is_frame(root.chars):
+            above = paths[box.parent]
+            step = above, box.tag, box.words, box.holds_title
+            paths[box] = steps.setdefault(step, TagPath(above, box.tag, box.in_article))
+    blocks = [
+        Block(paths[box], text, link_chars)
+        for box, text, link_chars in parser.texts
+        if box in paths and (box.tag in HEADINGS or not box.in_article_header)
+    ]
+    return [paths[root], *steps.values()], blocks
+
+
+@dataclass(eq=False, slots=True)
+class _Box:
+    """A block element, the ``words`` of its names, and those that are ``labels`` of a frame."""
+
+    parent: "_Box | None" = None
+    tag: str = ""
+    words: frozenset[str] = frozenset()
+    labels: frozenset[str] = frozenset()
+    in_article: bool = False
+    in_article_header: bool = False
+    holds_main: bool = False
+    holds_title: bool = False
+    chars: int = 0
+
+    def child(self, tag: str, words: frozenset[str], labels: frozenset[str], is_main: bool):
+        # Of an article's own header, the headings are its title and the rest is about it.
+        is_header = labels == {"header"} and (self.in_article or bool(words & _ARTICLE_WORDS))
+        # A heading's id repeats its words, and the classes of the body describe the whole page.
+        is_exempt = is_header or tag in HEADINGS or tag in ("html", "body")
+        return _Box(
+            self,
+            tag,
+            words,
+            labels=frozenset() if is_exempt else labels,
+            in_article=self.in_article or is_main or tag == "article",
+            in_article_header=self.in_article_header or is_header,
+            holds_main=is_main,
+            holds_title=tag == "h1",
+        )
+
+    def is_frame(self, page_chars: int) -> bool:
+        """Whether it is labelled as something around the article, and does not wrap the article."""
+        is_most = self.holds_title and 2 * self.chars > page_chars and self.tag != "header"
+        return bool(self.labels) and not (self.holds_main or is_most)
+
+
+class _Open(NamedTuple):
+    """An element that has not ended yet, and the box that its text goes into."""
+
+    tag: str
+    box: _Box
+    is_unseen: bool = False
+    is_link: bool = False
 
 
 class _PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
-        self.paths: dict[tuple, TagPath] = {(): TagPath()}
-        self._top = _Element(None, "", self.paths[()])
-        self._elements = [self._top]
+        self.boxes = [_Box()]
+        self.texts: list[tuple[_Box, str, int]] = []
+        self._stack = [_Open("", self.boxes[0])]
         self._open_tags: Counter[str] = Counter()
-        self._blocks: list[tuple[_Element, Block]] = []
         self._pieces: list[str] = []
         self._link_chars = 0
 
@@ -113,85 +165,51 @@ class _PageParser(HTMLParser):
             self._end_implied_by(tag)
             self._end_block()
         if tag not in _VOID_TAGS:
-            self._top = self._element(tag, dict(attrs))
-            self._elements.append(self._top)
-            self._open_tags[tag] += 1
+            self._open(tag, dict(attrs))
 
     def handle_endtag(self, tag: str) -> None:
         closed = None
         while self._open_tags[tag] and closed != tag:
-            closed = self._top.tag
-            if closed in _BLOCK_TAGS:
+            if self._stack[-1].tag in _BLOCK_TAGS:
                 self._end_block()
+            closed = self._stack.pop().tag
             self._open_tags[closed] -= 1
-            self._top = self._top.parent
 
     def handle_data(self, data: str) -> None:
-        if not self._top.is_unseen:
+        if not self._stack[-1].is_unseen:
             self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._top.is_link else 0
+            self._link_chars += len(data.strip()) if self._stack[-1].is_link else 0
 
-    def unframed_blocks(self) -> list[Block]:
-        """The blocks outside labelled elements, unless such an element wraps the article itself."""
+    def close(self) -> None:
+        super().close()
         self._end_block()
-        root, *elements = self._elements
-        for element in reversed(elements):
-            element.parent.chars += element.chars
-            element.parent.holds_main |= element.holds_main
-            element.parent.holds_title |= element.holds_title
-        for element in elements:
-            is_most = element.holds_title and 2 * element.chars > root.chars
-            is_wrapper = element.holds_main or (is_most and element.tag != "header")
-            element.is_frame = element.parent.is_frame or (element.is_frame and not is_wrapper)
-            element.is_title_box |= element.parent.is_title_box
-        return [
-            block
-            for element, block in self._blocks
-            if not element.is_frame and (not element.is_title_box or block.path.tag in HEADINGS)
-        ]
-
-    def _element(self, tag: str, attrs: dict[str, str | None]) -> _Element:
-        parent, words = self._top, _name_words(attrs)
+
+    def _open(self, tag: str, attrs: dict[str, str | None]) -> None:
+        _, box, is_unseen, is_link = self._stack[-1]
+        words = _name_words(attrs)
         labels = (_FRAME_TAGS & {tag}) | (_FRAME_WORDS & words)
-        is_unseen = parent.is_unseen or tag in _UNSEEN_TAGS or _is_hidden(attrs)
-        is_link = parent.is_link or (tag == "a" and "href" in attrs)
-        if tag not in _BLOCK_TAGS:
-            is_label = bool(labels) and parent.path.tag != "pre"
-            return _Element(parent, tag, parent.path, is_unseen or is_label, is_link)
-
-        is_main = "main" in (tag, attrs.get("role")) or attrs.get("itemprop") == "articleBody"
-        step = parent.path, tag, words
-        if step not in self.paths:
-            in_article = parent.path.in_article or is_main or tag == "article"
-            self.paths[step] = TagPath(parent.path, tag, in_article)
-        # Of an article's own header, the headings are its title and the rest is about it.
-        is_title_box = labels == {"header"} and (parent.path.in_article or words & _ARTICLE_WORDS)
-        # An article within an article is a comment on it.
-        is_labelled = labels or (tag == "article" and self._open_tags[tag])
-        # A heading's id repeats its words, and the classes of the body describe the whole page.
-        is_exempt = is_title_box or tag in HEADINGS or tag in ("html", "body")
-        return _Element(
-            parent,
-            tag,
-            self.paths[step],
-            is_unseen,
-            is_link,
-            is_frame=bool(is_labelled) and not is_exempt,
-            is_title_box=bool(is_title_box),
-            holds_main=is_main,
-            holds_title=tag == "h1",
-        )
+        if tag == "article" and self._open_tags[tag]:
+            labels |= {"comment"}
+        if tag in _BLOCK_TAGS:
+            is_main = "main" in (tag, attrs.get("role")) or attrs.get("itemprop") == "articleBody"
+            box = box.child(tag, words, labels, is_main)
+            self.boxes.append(box)
+        elif labels and box.tag != "pre":
+            is_unseen = True
+        is_unseen = is_unseen or tag in _UNSEEN_TAGS or _is_hidden(attrs)
+        self._stack.append(_Open(tag, box, is_unseen, is_link or (tag == "a" and "href" in attrs)))
+        self._open_tags[tag] += 1
 
     def _end_implied_by(self, tag: str) -> None:
         ends = _IMPLIED_ENDS.get(tag, ())
-        while (current := self._top.path.tag) == "p" or current in HEADINGS or current in ends:
+        while (current := self._stack[-1].box.tag) == "p" or current in HEADINGS or current in ends:
             self.handle_endtag(current)
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            block = Block(self._top.path, text, min(self._link_chars, len(text)))
-            self._blocks.append((self._top, block))
-            self._top.chars += len(text)
+            box = self._stack[-1].box
+            self.texts.append((box, text, min(self._link_chars, len(text))))
+            box.chars += len(text)
         self._pieces, self._link_chars = [], 0
 
 
