@@ -48,6 +48,7 @@ def near_values(table: DataFrame, column: str, values: DataFrame) -> DataFrame:
     The one column of ``values`` is covered by a few ranges, which reach the scan as a filter. Ids
     and dates mostly rise, so Parquet statistics let it skip most of an old table.
     """
+    values = values.dropna()
     is_date = isinstance(values.schema[0].dataType, T.DateType)
     number = F.unix_date(values[0]) if is_date else values[0]
     low, high = values.agg(F.min(number), F.max(number)).first()
