@@ -9,7 +9,6 @@ import os
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,7 +21,7 @@ from abasto.operators.panel import build_panel
 from abasto.plans import chain, cleaning, forecasting, incremental, training
 from abasto.plans.training import DEFAULT_FEATURES, FeatureRules
 from abasto.queries.registry import QUERIES, STREAMS
-from abasto.session import build_session
+from abasto.session import build_session, checkpoint, shuffle_tasks
 from abasto.sources.database import Database
 from abasto.sources.exports import read_deliveries, read_raw_sales
 from abasto.sources.outputs import Output, resolve
@@ -265,7 +264,12 @@ def _table_or_files(
 
 
 def _export(spark: SparkSession, args: Namespace) -> DataFrame:
-    read_csv = partial(read_raw_sales, multi_line=not args.single_line)
+    def read_csv(spark: SparkSession, path: str) -> DataFrame:
+        if args.single_line:
+            return read_raw_sales(spark, path, multi_line=False)
+        # Only one task can read such a file, so it is read once and its lines are shared out.
+        return checkpoint(read_raw_sales(spark, path).repartition(shuffle_tasks(spark)))
+
     return _table_or_files(spark, args.export, "raw_sales", read_csv)
 
 
