@@ -1,9 +1,9 @@
 """A hashed maximum-entropy model of the next symbol, with a class-factored softmax.
 
 Symbols are numbered so that each class is a run of ``class_size`` of them. The model predicts the
-class and then the symbol within it (Goodman, 2001). Each of the two steps adds up one row of weights
-per feature of the context, found by hashing (Mikolov et al., 2011), on top of the log frequencies.
-With all weights zero it is therefore the unigram model.
+class and then the symbol within it (Goodman, 2001). Each of the two steps adds up one row of
+weights per feature of the context, found by hashing (Mikolov et al., 2011), on top of the log
+frequencies. With all weights zero it is therefore the unigram model.
 """
 
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from abasto.llm.arrays import GOLDEN, bucket_of, mix, ranges
+from abasto.llm.arrays import ranges
 
 
 class Feature(NamedTuple):
@@ -42,6 +42,10 @@ class Design:
     class_features: tuple[Feature, ...] = (BIGRAM, CLASS_TRIGRAM, SKIP_BIGRAM, SKIP_CLASS_TRIGRAM)
     symbol_features: tuple[Feature, ...] = (BIGRAM, TRIGRAM)
 
+    def __post_init__(self) -> None:
+        if self.classes % 2 or self.class_size % 2:
+            raise ValueError("classes and class_size must be even")
+
     @property
     def symbols(self) -> int:
         """The number of different symbols."""
@@ -64,7 +68,7 @@ class _Examples(NamedTuple):
     outcomes: np.ndarray
 
     def batch(self, chosen: slice) -> "_Examples":
-        return _Examples(self.rows[:, chosen], self.priors[chosen], self.outcomes[chosen])
+        return _Examples(*(part[..., chosen].astype(np.intp, order="C") for part in self))
 
 
 @dataclass(frozen=True)
@@ -75,23 +79,30 @@ class _Softmax:
     weights: np.ndarray
     used: np.ndarray
 
-    def chances(self, batch: _Examples) -> np.ndarray:
-        logits = self.log_priors.take(batch.priors, axis=0)
-        for rows in batch.rows:
-            logits += self.weights.take(rows, axis=0)
-        odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
-        odds /= np.einsum("ij->i", odds)[:, None]
-        return odds
+    def log10_chances(self, batch: _Examples) -> np.ndarray:
+        odds, totals = self._odds(batch)
+        return np.log10(odds[np.arange(len(odds)), batch.outcomes] / totals.astype(float))
 
     def descend(self, batch: _Examples) -> None:
-        gradients = self.chances(batch)
+        gradients, totals = self._odds(batch)
+        gradients *= (1 / totals)[:, None]
         gradients[np.arange(len(gradients)), batch.outcomes] -= 1
-        outcomes = np.arange(self.weights.shape[1])
-        for rows in np.ascontiguousarray(batch.rows):
+        # Seen as complex numbers, the weights are added to two at a time.
+        pairs, width = self.weights.view(np.complex64).ravel(), self.weights.shape[1] // 2
+        columns = np.tile(np.arange(width), len(gradients))
+        for rows in batch.rows:
             np.add.at(self.used, rows, 1.0)
-            rates = (-_RATE / (self.used[rows] + _PATIENCE)).astype(np.float32)
-            cells = (rows * len(outcomes))[:, None] + outcomes
-            np.add.at(self.weights.ravel(), cells.ravel(), (gradients * rates[:, None]).ravel())
+            rates = (-_RATE / (self.used.take(rows) + _PATIENCE)).astype(np.float32)
+            cells = (rows * width).repeat(width)
+            cells += columns
+            np.add.at(pairs, cells, (gradients * rates[:, None]).view(np.complex64).ravel())
+
+    def _odds(self, batch: _Examples) -> tuple[np.ndarray, np.ndarray]:
+        logits = self.log_priors.take(batch.priors, axis=0)
+        for rows in batch.rows:
+            logits += self.weights.take(rows, axis=0)
+        odds = np.exp(logits.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=logits), out=logits)
+        return odds, odds @ np.ones(odds.shape[1], np.float32)
 
 
 @dataclass(frozen=True)
@@ -124,9 +135,7 @@ class MaxEnt:
         for step, examples in zip(self.steps, self._examples(symbols, lengths), strict=True):
             for start in range(0, len(symbols), _BATCH_SYMBOLS):
                 chosen = slice(start, start + _BATCH_SYMBOLS)
-                batch = examples.batch(chosen)
-                chances = step.chances(batch)
-                logs[chosen] += np.log10(chances[np.arange(len(chances)), batch.outcomes])
+                logs[chosen] += step.log10_chances(examples.batch(chosen))
         return logs
 
     def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
@@ -161,25 +170,26 @@ class MaxEnt:
         return MaxEnt(self.design, tuple(steps))
 
     def _examples(self, symbols: np.ndarray, lengths: np.ndarray) -> list[_Examples]:
-        design, positions = self.design, ranges(0, lengths)
-        classes, members = np.divmod(symbols, design.class_size)
-
-        def earlier(feature: Feature, distance: int) -> np.ndarray:
-            """One more than each earlier symbol or class, and 0 before a sequence begins."""
-            values = np.roll(classes if feature.of_classes else symbols, distance) + 1
-            return (values * (positions >= distance)).view(np.uint64)
+        design, positions, symbols = self.design, ranges(0, lengths), symbols.astype(np.uint32)
+        classes = symbols // design.class_size
 
         def rows(features: tuple[Feature, ...], given: np.ndarray) -> np.ndarray:
-            found = np.empty((len(features), len(symbols)), np.int64)
+            """Hash each context by reading it as a number, in which 0 stands for no symbol yet.
+
+            A feature with fewer contexts than rows thus has no collisions, and stays in cache.
+            """
+            found = np.empty((len(features), len(symbols)), np.uint32)
             for number, feature in enumerate(features):
-                context = given.view(np.uint64)
+                values = classes if feature.of_classes else symbols
+                base = (design.classes if feature.of_classes else design.symbols) + 1
+                context = given
                 for distance in feature.distances:
-                    context = context * GOLDEN + earlier(feature, distance)
-                found[number] = bucket_of(mix(context), design.rows_per_feature)
-                found[number] += number * design.rows_per_feature
+                    earlier = np.roll(values + 1, distance) * (positions >= distance)
+                    context = context * base + earlier
+                found[number] = context % design.rows_per_feature + number * design.rows_per_feature
             return found
 
-        nothing = np.zeros_like(classes)
+        nothing, members = np.zeros_like(classes), symbols - classes * design.class_size
         return [
             _Examples(rows(design.class_features, nothing), nothing, classes),
             _Examples(rows(design.symbol_features, classes), classes, members),
