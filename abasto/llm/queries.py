@@ -11,6 +11,7 @@ from abasto.llm.jaccard import jaccard_join
 from abasto.llm.mixing import mix_sources
 from abasto.llm.quality import classify_quality
 from abasto.llm.tables import read_table
+from abasto.llm.token_counts import Tokenizer, read_vocabulary
 from abasto.session import fresh_folder
 
 # About one training sequence of 2,048 tokens.
@@ -89,6 +90,12 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_main_text(read_table(spark, data_dir, "pages"))
 
 
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its token count, and the tree that keeps that current under edits."""
+    counted = Tokenizer(read_vocabulary()).count(read_table(spark, data_dir, "documents"))
+    return counted.select("doc_id", "n_tokens", "text", "token_tree")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in 13-word benchmark passages, and of which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
