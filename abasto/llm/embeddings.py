@@ -3,19 +3,29 @@
 Counting follows query-aware hashing (Huang et al., 2015). Over a whole table its windows would
 hold a fixed share of all vectors, so it runs inside buckets: random hyperplanes cut the table into
 buckets of a few hundred vectors, several times over, and each such cut is called a *layout*.
+
+Only a vector's *sketch*, its projections as one byte each, travels to all its buckets. The vector
+itself follows to those where some pair passes the count, to be verified.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abasto.llm.arrays import from_rows, to_rows
-from abasto.llm.linking import clique_findings, copy_classes, tile_findings, with_classes
+from abasto.llm.arrays import from_rows, pack_rows, to_rows, unpack_rows
+from abasto.llm.linking import (
+    clique_findings,
+    copy_classes,
+    promising_visits,
+    tile_findings,
+    with_classes,
+)
 from abasto.llm.tables import identified, stored
 from abasto.operators.skew import join_lookup
 from abasto.session import checkpoint
@@ -25,6 +35,8 @@ _NO_HUB = -1
 _MOST_HUBS = 256
 # A window reaches this many standard deviations of a just-similar pair's gap to either side.
 _WINDOW_DEVIATIONS = 1.7
+# Projections are standard normal, so bytes in these steps span four deviations to either side.
+_SKETCH_STEP = 1 / 32
 
 
 @dataclass(frozen=True)
@@ -51,9 +63,9 @@ class Search:
         return 8 * self.bucket_rows
 
     @property
-    def reach(self) -> float:
-        """How far a window extends to either side of its query."""
-        return _WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold)
+    def reach(self) -> int:
+        """How many steps of a sketch a window extends to either side of its query."""
+        return math.ceil(_WINDOW_DEVIATIONS * math.sqrt(2 - 2 * self.threshold) / _SKETCH_STEP)
 
     @property
     def least_collisions(self) -> int:
@@ -75,19 +87,28 @@ class Search:
         """Gaussian directions as columns, the same in every task."""
         return np.random.default_rng([self.seed, purpose]).standard_normal((dimensions, count))
 
-    def collisions(self, queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-        """For each pair, the projections in which the vector lies in the window of the query."""
-        directions = self.directions(0, queries.shape[1], self.projections).T
-        counts = np.zeros((len(queries), len(vectors)), np.min_scalar_type(self.projections))
-        rank_type = np.min_scalar_type(len(vectors))
-        ranks = np.empty(len(vectors), rank_type)
-        for centres, values in zip(directions @ queries.T, directions @ vectors.T, strict=True):
-            order = np.argsort(values)
-            ranks[order] = np.arange(len(vectors))
-            window = [centres - self.reach, centres + self.reach]
-            first, end = np.searchsorted(values[order], window).astype(rank_type)[:, :, None]
+    def sketches(self, units: np.ndarray) -> np.ndarray:
+        """The projections of unit vectors, each as a byte."""
+        projections = units @ self.directions(0, units.shape[1], self.projections)
+        return np.rint(projections / _SKETCH_STEP).clip(-128, 127).astype(np.int8)
+
+    def collisions(self, queries: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """For each two sketches, the projections in which the other lies in the query's window."""
+        # All projections are sorted at once, laid end to end with room for a window between them.
+        numbers = np.arange(self.projections)[:, None]
+        values, centres = (each.T + numbers * (256 + self.reach) for each in (others, queries))
+        ordered = np.sort(values, axis=None)
+
+        def rank(bounds: np.ndarray) -> np.ndarray:
+            ranks = np.searchsorted(ordered, bounds) - numbers * len(others)
+            return ranks.astype(np.min_scalar_type(len(others)))
+
+        firsts = rank(centres - self.reach)[:, :, None]
+        widths = rank(centres + self.reach + 1)[:, :, None] - firsts
+        counts = np.zeros((len(queries), len(others)), np.min_scalar_type(self.projections))
+        for ranks, first, width in zip(rank(values), firsts, widths, strict=True):
             # Unsigned ranks below the window wrap around, so one comparison tests both ends.
-            counts += (ranks - first < end - first).view(np.uint8)
+            counts += (ranks - first < width).view(np.uint8)
         return counts
 
 
@@ -108,11 +129,10 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search | None = None) ->
     distinct = items.join(classes.select("id", "copies"), "id").select("id", "copies", "vector")
     placed = _with_hubs(_with_buckets(distinct, search, classes.count()), search)
 
-    def compare(left: pa.Table, right: pa.Table) -> np.ndarray:
-        return _similar_vectors(left, right, search)
-
+    sketched = placed.select("id", "sketch", "buckets")
+    visits = promising_visits(sketched, _visits(placed, search), partial(_candidates, search))
     near_hubs = placed.where(F.col("hub") != _NO_HUB).withColumnRenamed("hub", "clique")
-    findings = tile_findings(placed, _visits(placed, search), compare)
+    findings = tile_findings(placed, visits, partial(_verified, search))
     findings = findings.unionByName(clique_findings(near_hubs))
     return with_classes(items.select("id", "fingerprint"), classes, findings).select(
         F.col("id").alias("vec_id"), "n_links", "component_id", "kept"
@@ -149,16 +169,18 @@ def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
 
 
 def _with_buckets(vectors: DataFrame, search: Search, count: int) -> DataFrame:
-    """Add ``buckets``: the side of each hyperplane that the vector is on, per layout."""
+    """Add the ``sketch``, and ``buckets``: the vector's side of each hyperplane, per layout."""
     layouts, planes = search.layouts_and_planes(count)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, units in _by_length(batches):
             sides = units @ search.directions(1, units.shape[1], layouts * planes) > 0
             buckets = sides.reshape(-1, layouts, planes) @ (1 << np.arange(planes))
-            yield part.append_column("buckets", to_rows(buckets))
+            sketched = part.append_column("sketch", pack_rows(search.sketches(units)))
+            yield sketched.append_column("buckets", to_rows(buckets))
 
-    return checkpoint(vectors.mapInArrow(place, f"{vectors.schema.toDDL()}, buckets array<long>"))
+    schema = f"{vectors.schema.toDDL()}, sketch binary, buckets array<long>"
+    return checkpoint(vectors.mapInArrow(place, schema))
 
 
 def _with_hubs(vectors: DataFrame, search: Search) -> DataFrame:
@@ -227,18 +249,20 @@ def _visits(vectors: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def _similar_vectors(left: pa.Table, right: pa.Table, search: Search) -> np.ndarray:
-    (queries, query_norms), (vectors, norms) = _scaled(left["vector"]), _scaled(right["vector"])
-    linked = search.collisions(queries / query_norms, vectors / norms) >= search.least_collisions
+def _candidates(search: Search, left: pa.Table, right: pa.Table) -> np.ndarray:
+    """The pairs that collide often enough, and that no earlier layout has brought together."""
+    sketches = (unpack_rows(side["sketch"], np.int8) for side in (left, right))
+    passes = search.collisions(*sketches) >= search.least_collisions
     if left is right:
-        np.fill_diagonal(linked, False)
-
-    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-    cosines = queries[rows] @ vectors[columns].T / (query_norms[rows] * norms[columns].T)
-    is_link = cosines >= search.threshold
-    # A pair is counted in the first layout that brings it together.
-    own, theirs = from_rows(left["buckets"])[rows], from_rows(right["buckets"])[columns]
-    for earlier in range(left["group"][0]["layout"].as_py()):
-        is_link &= own[:, earlier, None] != theirs[:, earlier]
-    linked[np.ix_(rows, columns)] &= is_link
-    return linked
+        np.fill_diagonal(passes, False)
+    if passes.any():
+        own, theirs = from_rows(left["buckets"]), from_rows(right["buckets"])
+        for earlier in range(left["group"][0]["layout"].as_py()):
+            passes &= own[:, earlier, None] != theirs[:, earlier]
+    return passes
+
+
+def _verified(search: Search, left: pa.Table, right: pa.Table) -> np.ndarray:
+    (queries, query_norms), (vectors, norms) = _scaled(left["vector"]), _scaled(right["vector"])
+    cosines = queries @ vectors.T / (query_norms * norms.T)
+    return _candidates(search, left, right) & (cosines >= search.threshold)

@@ -10,7 +10,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from abasto.llm.components import connected_components
@@ -45,36 +45,25 @@ def tile_findings(items: DataFrame, visits: DataFrame, compare: Compare) -> Data
     ``compare`` gets the two sides of a tile, with the columns of ``items`` and of ``visits``, and
     returns the matrix of their links. If a cell meets itself, both sides are the same object.
     """
-    visits = checkpoint(visits)
-    sides = visits.groupBy("group", "other").agg(F.ceil(F.sum("load")).alias("cells"))
-    own = measure(sides.where("cells > 1"))
-    facing = Measured(own.frame.toDF("other", "group", "other_cells"), own.rows, own.size_bytes)
-    sized = visits
-    for cells in (own, facing):
-        sized = join_lookup(sized, cells, ["group", "other"], "left", key_source=visits)
 
-    here = F.struct("group", F.pmod(F.xxhash64("id"), "cells").alias("cell"))
-    there = F.struct(F.col("other").alias("group"), F.col("other_cell").alias("cell"))
-    seats = (
-        sized.fillna(1, ["cells", "other_cells"])
-        .withColumn("other_cell", F.explode(F.sequence(F.lit(0), F.col("other_cells") - 1)))
-        .select(
-            "id",
-            "group",
-            F.least(here, there).alias("left_cell"),
-            F.greatest(here, there).alias("right_cell"),
-            F.when(here != there, here < there).alias("is_left"),
-        )
-    )
+    def examine(tile: pa.Table) -> pa.Table:
+        return _findings(*_compared(tile, compare))
+
+    return _tiles(items, visits).applyInArrow(examine, "id long, root long, links long")
+
+
+def promising_visits(items: DataFrame, visits: DataFrame, screen: Compare) -> DataFrame:
+    """The ``visits`` in which ``screen``, a cheap test on light ``items``, finds some partner."""
+    columns = visits.columns
 
     def examine(tile: pa.Table) -> pa.Table:
-        is_left = tile["is_left"]
-        if is_left.null_count:
-            return _findings(tile, tile, compare)
-        return _findings(tile.filter(is_left), tile.filter(pc.invert(is_left)), compare)
+        both, linked = _compared(tile, screen)
+        has_partner = np.zeros(len(both), bool)
+        has_partner[: len(linked)] = linked.any(axis=1)
+        has_partner[len(both) - linked.shape[1] :] |= linked.any(axis=0)
+        return both.select(columns).filter(has_partner)
 
-    tiles = items.join(seats, "id").groupBy("left_cell", "right_cell")
-    return tiles.applyInArrow(examine, "id long, root long, links long")
+    return _tiles(items, visits).applyInArrow(examine, visits.schema).distinct()
 
 
 def with_classes(items: DataFrame, classes: DataFrame, findings: DataFrame) -> DataFrame:
@@ -104,16 +93,45 @@ def with_classes(items: DataFrame, classes: DataFrame, findings: DataFrame) -> D
     )
 
 
-def _findings(left: pa.Table, right: pa.Table, compare: Compare) -> pa.Table:
-    both = left if left is right else pa.concat_tables([left, right])
-    ids, copies = both["id"].to_numpy(), both["copies"].to_numpy()
+def _tiles(items: DataFrame, visits: DataFrame) -> GroupedData:
+    visits = checkpoint(visits)
+    sides = visits.groupBy("group", "other").agg(F.ceil(F.sum("load")).alias("cells"))
+    own = measure(sides.where("cells > 1"))
+    facing = Measured(own.frame.toDF("other", "group", "other_cells"), own.rows, own.size_bytes)
+    sized = visits
+    for cells in (own, facing):
+        sized = join_lookup(sized, cells, ["group", "other"], "left", key_source=visits)
+
+    here = F.struct("group", F.pmod(F.xxhash64("id"), "cells").alias("cell"))
+    there = F.struct(F.col("other").alias("group"), F.col("other_cell").alias("cell"))
+    seats = (
+        sized.fillna(1, ["cells", "other_cells"])
+        .withColumn("other_cell", F.explode(F.sequence(F.lit(0), F.col("other_cells") - 1)))
+        .select(
+            *visits.columns,
+            F.least(here, there).alias("left_cell"),
+            F.greatest(here, there).alias("right_cell"),
+            F.when(here != there, here < there).alias("is_left"),
+        )
+    )
+    return items.join(seats, "id").groupBy("left_cell", "right_cell")
+
+
+def _compared(tile: pa.Table, compare: Compare) -> tuple[pa.Table, np.ndarray]:
+    """The tile's items, and the links from its first ones to its last ones, each link once."""
+    is_left = tile["is_left"]
+    if is_left.null_count:
+        return tile, np.triu(compare(tile, tile), 1)
+    left, right = tile.filter(is_left), tile.filter(pc.invert(is_left))
     linked = compare(left, right) if len(left) and len(right) else np.zeros((0, 0), bool)
-    if left is right:
-        linked = np.triu(linked, 1)
+    return pa.concat_tables([left, right]), linked
 
+
+def _findings(both: pa.Table, linked: np.ndarray) -> pa.Table:
+    ids, copies = both["id"].to_numpy(), both["copies"].to_numpy()
     roots, links = ids.copy(), np.zeros(len(ids), np.int64)
     for row in np.flatnonzero(linked.any(axis=1)):
-        partners = np.flatnonzero(linked[row]) + (len(both) - len(right))
+        partners = np.flatnonzero(linked[row]) + (len(both) - linked.shape[1])
         links[row] += copies[partners].sum()
         links[partners] += copies[row]
         merged = np.append(roots[partners], roots[row])

@@ -28,15 +28,16 @@ def pairs_at(cosine: float, count: int, seed: int) -> tuple[np.ndarray, np.ndarr
 
 
 def test_collisions_are_the_projections_within_reach():
-    search, (queries, vectors) = Search(), pairs_at(0.95, 300, 0)
-    directions = search.directions(0, 48, search.projections)
-    gaps = np.abs((queries[:40] @ directions)[:, None] - (vectors @ directions)[None])
-    assert (search.collisions(queries[:40], vectors) == (gaps < search.reach).sum(axis=2)).all()
+    search = Search()
+    queries, others = map(search.sketches, pairs_at(0.95, 300, 0))
+    gaps = np.abs(queries[:40, None].astype(int) - others[None])
+    assert (search.collisions(queries[:40], others) == (gaps <= search.reach).sum(axis=2)).all()
 
 
 def test_the_calibrated_count_passes_similar_pairs_and_few_others():
     search = Search()
-    passes = search.collisions(*pairs_at(0.95, 2000, 1)) >= search.least_collisions
+    sketches = map(search.sketches, pairs_at(0.95, 2000, 1))
+    passes = search.collisions(*sketches) >= search.least_collisions
     assert passes.diagonal().mean() > 0.985
     assert np.triu(passes, 1).mean() < 0.001
 
