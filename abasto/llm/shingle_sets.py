@@ -1,22 +1,20 @@
 """Each document's set of word shingles, ordered by how many documents of the corpus have them."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from abasto.llm.arrays import (
     bucket_of,
     distinct_per_list,
-    from_lists,
     list_sums,
     mix,
     offsets_of,
+    pack,
     run_starts,
-    to_lists,
+    unpack,
 )
 from abasto.llm.batches import text_slices
 from abasto.llm.skip_index import prefix_length
@@ -25,6 +23,7 @@ from abasto.session import shuffle_tasks
 
 _BLOCK_BYTES = 16 * 1024**2
 _ROW_BYTES = 64
+_ADDRESS = "block int, bucket int"
 _SET_SCHEMA = "id long, size long, fingerprint binary, family long, prefix int, shared array<long>"
 
 
@@ -45,25 +44,25 @@ def shingle_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """
     text_bytes = docs.agg(F.sum(F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)).first()[0]
     tasks = shuffle_tasks(docs.sparkSession)
-    parts = max(tasks, (text_bytes or 0) // _BLOCK_BYTES + 1)
+    parts = tasks * ((text_bytes or 0) // (tasks * _BLOCK_BYTES) + 1)
 
-    def by(rows: DataFrame, part: str):
+    def by(rows: DataFrame, part: str) -> GroupedData:
         return rows.repartitionById(tasks, part).groupBy(part)
 
-    def blocks():
+    def blocks() -> GroupedData:
+        """Both uses have the same plan, so the texts are shuffled once."""
         block = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")
         return by(docs.select(block, "doc_id", "text").toDF("block", "doc_id", "text"), "block")
 
-    count = partial(_count_in_block, width=width, buckets=parts)
-    order = partial(_order_sets, width=width, percent=percent)
-    counts = blocks().applyInArrow(
-        lambda block: count(block), "block int, bucket int, keys array<int>, counts array<int>"
-    )
-    totals = by(counts, "bucket").applyInArrow(
-        _total_in_bucket, "block int, bucket int, commonness array<tinyint>"
-    )
-    answered = blocks().cogroup(by(totals, "block"))
-    return answered.applyInArrow(lambda block, answers: order(block, answers), _SET_SCHEMA)
+    def count(block: pa.Table) -> pa.Table:
+        return _count_in_block(block, width, parts)
+
+    def order(block: pa.Table, answers: pa.Table) -> pa.Table:
+        return _order_sets(block, answers, width, percent)
+
+    counts = blocks().applyInArrow(count, f"{_ADDRESS}, keys binary, counts binary")
+    totals = by(counts, "bucket").applyInArrow(_total_in_bucket, f"{_ADDRESS}, commonness binary")
+    return blocks().cogroup(by(totals, "block")).applyInArrow(order, _SET_SCHEMA)
 
 
 def _sets_of(block: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -89,21 +88,21 @@ def _count_in_block(block: pa.Table, width: int, buckets: int) -> pa.Table:
         {
             "block": pa.repeat(block["block"][0], len(used)),
             "bucket": used.astype(np.int32),
-            "keys": to_lists(shingles.astype(np.int32), offsets_of(lengths)),
-            "counts": to_lists(counts.astype(np.int32), offsets_of(lengths)),
+            "keys": pack(shingles.astype(np.int32), offsets_of(lengths)),
+            "counts": pack(counts.astype(np.int32), offsets_of(lengths)),
         }
     )
 
 
 def _total_in_bucket(bucket: pa.Table) -> pa.Table:
     """Answer each row with its shingles' commonness: the whole part of log2 of their totals."""
-    keys, offsets = from_lists(bucket["keys"])
+    keys, offsets = unpack(bucket["keys"], np.int32)
     order = np.sort((keys.astype(np.int64) << 32) + np.arange(len(keys))) & 0xFFFFFFFF
     runs = np.append(np.flatnonzero(run_starts(keys[order])), len(keys))
-    totals = list_sums(from_lists(bucket["counts"])[0][order].astype(np.int64), runs)
+    totals = list_sums(unpack(bucket["counts"], np.int32)[0][order].astype(np.int64), runs)
     commonness = np.empty(len(keys), np.int8)
     commonness[order] = np.repeat(np.log2(totals).astype(np.int8), np.diff(runs))
-    answers = to_lists(commonness, offsets)
+    answers = pack(commonness, offsets)
     return bucket.select(["block", "bucket"]).append_column("commonness", answers)
 
 
@@ -138,7 +137,7 @@ def _commonness_of(shingles: np.ndarray, answers: pa.Table) -> np.ndarray:
     """Look shingles up in the buckets' answers, which follow the order of the block's hashes."""
     asked = np.sort(shingles)
     asked = asked[run_starts(asked)]
-    answered = from_lists(answers.sort_by("bucket")["commonness"])[0]
+    answered = unpack(answers.sort_by("bucket")["commonness"], np.int8)[0]
     is_shared = answered > 0
     places = pd.Index(asked[is_shared]).get_indexer(shingles)
     return np.append(answered[is_shared], np.int8(0))[places]
