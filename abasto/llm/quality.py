@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from abasto.llm.arrays import from_rows, to_rows
+from abasto.llm.arrays import from_rows, pack_rows, unpack_rows
 from abasto.llm.batches import map_text_slices, sum_over_tasks
 from abasto.llm.quality_features import FEATURE_SCALE, FEATURES, STATISTICS, describe
 from abasto.llm.tables import identified, stored
@@ -106,10 +106,10 @@ def describe_documents(docs: DataFrame) -> DataFrame:
     def describe_slice(part: pa.RecordBatch) -> dict:
         statistics, features = describe(part["text"])
         doc_ids = part["doc_id"].cast(pa.int64())
-        return {"doc_id": doc_ids, **statistics, "features": to_rows(features)}
+        return {"doc_id": doc_ids, **statistics, "features": pack_rows(features)}
 
     statistics = ", ".join(f"{name} double" for name in STATISTICS)
-    schema = f"doc_id long, {statistics}, features array<tinyint>"
+    schema = f"doc_id long, {statistics}, features binary"
     described = map_text_slices(identified(docs, "doc_id", "text"), describe_slice, schema)
     return stored(described, "quality-features")
 
@@ -135,7 +135,7 @@ def fit_quality_model(
     def add_products(products: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
         for part in _short_batches(batches):
             targets = labels.posteriors(from_rows(part["votes"])) - labels.good_share
-            rows = np.column_stack([from_rows(part["features"]) / FEATURE_SCALE, targets])
+            rows = np.column_stack([_features(part), targets])
             products += rows.T @ rows
 
     products = sum_over_tasks(voted, add_products, (FEATURES + 1, FEATURES + 1))
@@ -149,7 +149,7 @@ def score_quality(described: DataFrame, model: QualityModel, threshold: float =
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _short_batches(batches):
-            scores = labels.good_share + from_rows(part["features"]) @ model.weights / FEATURE_SCALE
+            scores = labels.good_share + _features(part) @ model.weights
             yield pa.record_batch(
                 {
                     "doc_id": part["doc_id"],
@@ -198,6 +198,10 @@ def _votes(labellers: Sequence[Labeller]) -> Column:
     return F.array(*holds).cast("array<boolean>").alias("votes")
 
 
+def _features(batch: pa.RecordBatch) -> np.ndarray:
+    return unpack_rows(batch["features"], np.int8) / FEATURE_SCALE
+
+
 def _short_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_PER_PRODUCT):
