@@ -126,7 +126,8 @@ class MaxEnt:
 
     def copy(self) -> "MaxEnt":
         """A model that can learn without changing this one."""
-        steps = (_Softmax(s.log_priors, s.weights.copy(), s.used.copy()) for s in self.steps)
+        # An unpickled array has a dtype object of its own, for which ``add.at`` is far slower.
+        steps = (_Softmax(s.log_priors, s.weights.copy(), s.used.astype(float)) for s in self.steps)
         return MaxEnt(self.design, tuple(steps))
 
     def log10_chances(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
