@@ -31,11 +31,16 @@ def measure(frame: DataFrame | Measured) -> Measured:
     stored = checkpoint(frame)
     variable = [f.name for f in stored.schema if isinstance(f.dataType, _VARIABLE_WIDTH)]
     lengths = [F.sum(F.octet_length(F.col(name).cast("string"))) for name in variable]
-    rows, *sizes = stored.agg(F.count("*"), *lengths).collect()[0]
+    rows, *sizes = task_per_core(stored).agg(F.count("*"), *lengths).collect()[0]
     fixed = rows * len(stored.columns) * _FIELD_BYTES
     return Measured(stored, rows, fixed + sum(size or 0 for size in sizes))
 
 
+def task_per_core(stored: DataFrame) -> DataFrame:
+    """Read a checkpoint in one wave of tasks, which for light work cost more than their rows."""
+    return stored.coalesce(stored.sparkSession.sparkContext.defaultParallelism)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimiser knows to be empty and plans away."""
     nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in T.StructType.fromDDL(schema)]

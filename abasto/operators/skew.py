@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abasto.operators.frames import Measured, measure, unused_name
+from abasto.operators.frames import Measured, measure, task_per_core, unused_name
 from abasto.session import BROADCAST_BYTES, ROWS_PER_TASK, checkpoint, limit, shuffle_tasks
 
 # Beyond this many hot keys, the next holds under a thousandth of the rows. It is joined unsalted,
@@ -52,7 +52,7 @@ def join_lookup(
     _require_one_sided(how)
     lookup = measure(lookup)
     if lookup.size_bytes <= limit(rows.sparkSession, BROADCAST_BYTES):
-        return rows.join(F.broadcast(lookup.frame), list(keys), how)
+        return rows.join(F.broadcast(task_per_core(lookup.frame)), list(keys), how)
     rows = checkpoint(rows) if is_costly else rows
     return _salted_join(rows, lookup.frame.hint("merge"), keys, how, key_source)
 
