@@ -61,7 +61,7 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     The text is the ``scored_blocks`` that reach ``threshold``, in page order and separated by an
     empty line. It is empty if there are none, as for null html. Broken markup is read as far as it
     makes sense. Rows without an id are left out, a repeated id counts once, and no pages give no
-    rows. Each page is judged on its own, so no text is shuffled.
+    rows. Each page is scored on its own, so no text is shuffled.
     """
     pages = identified(pages, "page_id", "url", "html")
     texts = pages.select("page_id", "url", main_text(F.col("html"), threshold).alias("text"))

@@ -2,7 +2,7 @@
 
 Rules of thumb vote on every document. Expectation-maximisation infers how accurate each rule is
 from where they agree and disagree, which gives each document a posterior label. A linear scorer on
-hashed features learns from those labels, and so also judges texts on which the rules are silent.
+hashed features learns from those labels, and so also rates texts on which the rules are silent.
 """
 
 from collections.abc import Iterator, Sequence
@@ -180,7 +180,7 @@ def score_quality(described: DataFrame, model: QualityModel, threshold: float =
 def classify_quality(
     docs: DataFrame, labellers: Sequence[Labeller] = LABELLERS, threshold: float = 0.5
 ) -> DataFrame:
-    """Learn from the documents (``doc_id``, ``text``) what good text is, and judge each of them.
+    """Learn from the documents (``doc_id``, ``text``) what good text is, and rate each of them.
 
     Returns ``doc_id``, the scorer's ``score`` from 0 to 1, ``kept`` (it reaches ``threshold``), the
     posterior ``weak_label``, and the names of the labellers that raised ``objections``.

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -68,7 +68,7 @@ class Tokenizer:
         """Apply ``edits`` to counted documents, encoding only the segments that they touch."""
         return self._update(counted, F.col("token_tree"), F.col("edits"))
 
-    def _update(self, docs: DataFrame, tree, edits) -> DataFrame:
+    def _update(self, docs: DataFrame, tree: Column, edits: Column) -> DataFrame:
         ranks, leaf_chars = self.ranks, self.leaf_chars
         schema = to_arrow_schema(StructType.fromDDL(_COUNTED_SCHEMA))
 

@@ -78,10 +78,10 @@ def test_junk_and_odd_texts_are_rejected(spark):
     assert found[24].score == 0
 
 
-@pytest.mark.parametrize(("texts", "verdicts"), [(GOOD, {True}), (JUNK, {False}), ([], set())])
-def test_a_corpus_of_one_kind_is_not_split_in_two(spark, texts, verdicts):
-    judged = classify_quality(documents(spark, texts * 9))
-    assert {row.kept for row in judged.collect()} == verdicts
+@pytest.mark.parametrize(("texts", "outcomes"), [(GOOD, {True}), (JUNK, {False}), ([], set())])
+def test_a_corpus_of_one_kind_is_not_split_in_two(spark, texts, outcomes):
+    rated = classify_quality(documents(spark, texts * 9))
+    assert {row.kept for row in rated.collect()} == outcomes
 
 
 def test_accuracy_on_labelled_documents_that_the_model_never_saw(spark):
@@ -89,6 +89,6 @@ def test_accuracy_on_labelled_documents_that_the_model_never_saw(spark):
     described = describe_documents(read_table(spark, folder, "documents"))
     labels = spark.read.parquet(f"{folder}/labels.parquet")
     model = fit_quality_model(described.join(labels, "doc_id", "anti"))
-    judged = score_quality(described, model).join(labels, "doc_id").toArrow().to_pandas()
-    kept = judged.groupby("quality").kept.mean()
+    rated = score_quality(described, model).join(labels, "doc_id").toArrow().to_pandas()
+    kept = rated.groupby("quality").kept.mean()
     assert kept[0] < 0.05 and kept[1] > 0.99
