@@ -1,6 +1,5 @@
 """Tolerant readers for the text fields of a sales export. What cannot be read becomes null."""
 
-import datetime
 import re
 import sys
 from collections.abc import Sequence
@@ -22,17 +21,15 @@ WHITE_SPACE = (
     "\u2028\u2029\u202f\u205f\u3000"
 )
 
-# A sale date outside these bounds is a typing error.
-EARLIEST_DATE = datetime.date(1678, 1, 1)
-LATEST_DATE = datetime.date(2261, 12, 31)
-
 # How the tills write dates, unless a job is told otherwise.
 DATE_LAYOUTS = ("M/d/yyyy", "yyyy-MM-dd")
 
 _NUMBER_CHARACTERS = r"^[0-9.eE+\s-]++\z"
 _TIME_OF_DAY = r"(?: (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d)?"
+# The years from 2261 down to 1678. A sale date outside them is a typing error.
+_SALE_YEAR = r"226[01]|22[0-5]\d|2[01]\d\d|1[7-9]\d\d|16[89]\d|167[89]"
 # The fields of a date layout, and the digits that each stands for.
-_DATE_FIELDS = {"yyyy": r"\d{4}", "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
+_DATE_FIELDS = {"yyyy": _SALE_YEAR, "MM": r"\d\d", "M": r"\d\d?", "dd": r"\d\d", "d": r"\d\d?"}
 _LAYOUT_PART = re.compile(r"y+|M+|d+|.")
 
 
@@ -70,10 +67,10 @@ def date_in_layout(text: Column, layout: str, allow_time: bool = False) -> Colum
     """
     parts = _layout_parts(layout)
     fields = [part[0] for part in parts if part in _DATE_FIELDS]
-    # Anything else is rewritten as "--", which is no date.
-    pattern = rf"(?s)^(?:{_pattern(parts)}{_TIME_OF_DAY if allow_time else ''}\z|.*)"
+    pattern = rf"^{_pattern(parts)}{_TIME_OF_DAY if allow_time else ''}\z"
     in_order = "-".join(f"${fields.index(field) + 1}" for field in "yMd")
-    return _sale_date(F.regexp_replace(F.replace(trim_space(text), F.lit('"')), pattern, in_order))
+    bare = F.replace(trim_space(text), F.lit('"'))
+    return _date_if(bare.rlike(pattern), F.regexp_replace(bare, pattern, in_order))
 
 
 def parse_iso_date(text: Column) -> Column:
@@ -86,7 +83,7 @@ def _padded_date(text: Column, layout: str) -> Column:
     parts = [part * 2 if part in ("M", "d") else part for part in _layout_parts(layout)]
     padded = "".join(parts)
     fields = (text.substr(padded.index(field) + 1, len(field)) for field in ("yyyy", "MM", "dd"))
-    return _sale_date(F.when(text.rlike(rf"^{_pattern(parts)}\z"), F.concat_ws("-", *fields)))
+    return _date_if(text.rlike(rf"^{_pattern(parts)}\z"), F.concat_ws("-", *fields))
 
 
 def _layout_parts(layout: str) -> list[str]:
@@ -102,6 +99,6 @@ def _pattern(parts: list[str]) -> str:
     return "".join(pieces)
 
 
-def _sale_date(year_month_day: Column) -> Column:
-    day = year_month_day.try_cast("date")
-    return F.when(day.between(EARLIEST_DATE, LATEST_DATE), day)
+def _date_if(fits: Column, year_month_day: Column) -> Column:
+    """Cast only the texts that fit: a cast that fails raises and catches a costly exception."""
+    return F.when(fits, year_month_day).try_cast("date")

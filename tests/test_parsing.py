@@ -71,6 +71,12 @@ def test_sale_dates(spark):
     check(spark, parse_sale_date, cases)
 
 
+@pytest.mark.parametrize("spelling", ["07/04/{:04}", "7/4/{:04}", "{:04}-07-04"])
+def test_every_year_is_read_only_within_the_bounds(spark, spelling):
+    days = {year: date(year, 7, 4) for year in range(1678, 2262)}
+    check(spark, parse_sale_date, {spelling.format(year): days.get(year) for year in range(10_000)})
+
+
 def test_a_request_date_is_strict(spark):
     bad = ["2023-02-29", "2024-2-29", " 2024-02-29", "2024-02-29\n", "2024-02", "0000-01-01"]
     check(spark, parse_iso_date, {"2024-02-29": date(2024, 2, 29)} | dict.fromkeys(bad))
