@@ -4,8 +4,8 @@ Counting follows query-aware hashing (Huang et al., 2015). Over a whole table it
 hold a fixed share of all vectors, so it runs inside buckets: random hyperplanes cut the table into
 buckets of a few hundred vectors, several times over, and each such cut is called a *layout*.
 
-Only a vector's *sketch*, its projections as one byte each, travels to all its buckets. The vector
-itself follows to those where some pair passes the count, to be verified.
+Only a vector's *sketch*, its projections as one byte each, is stored and travels to its buckets.
+The vector itself stays in its table, and is fetched only if it is in a pair that passes the count.
 """
 
 import math
@@ -20,13 +20,15 @@ from pyspark.sql import functions as F
 
 from abasto.llm.arrays import from_rows, pack_rows, to_rows, unpack_rows
 from abasto.llm.linking import (
+    Compare,
     clique_findings,
     copy_classes,
     promising_visits,
     tile_findings,
     with_classes,
 )
-from abasto.llm.tables import identified, stored
+from abasto.llm.tables import identified
+from abasto.operators.frames import measure
 from abasto.operators.skew import join_lookup
 from abasto.session import checkpoint
 
@@ -122,19 +124,27 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search | None = None) ->
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing,
     and neither do vectors of different lengths. Rows without an id are left out, a repeated id
     counts once, and no vectors give no rows.
+
+    ``vectors`` is read more than once, so it should be a stored table or a checkpoint.
     """
     search = search or Search()
     items = _fingerprinted(vectors)
-    classes = copy_classes(items)
-    distinct = items.join(classes.select("id", "copies"), "id").select("id", "copies", "vector")
-    placed = _with_hubs(_with_buckets(distinct, search, classes.count()), search)
-
-    sketched = placed.select("id", "sketch", "buckets")
-    visits = promising_visits(sketched, _visits(placed, search), partial(_candidates, search))
+    fingerprints = checkpoint(items.select("id", "fingerprint"))
+    classes = copy_classes(fingerprints)
+    layouts, planes = search.layouts_and_planes(classes.count())
+    usable = items.dropna(subset=["fingerprint"]).select("id", "vector")
+    placed = _sketched(usable, search, layouts, planes).join(classes.select("id", "copies"), "id")
+    placed = _with_hubs(checkpoint(placed), usable, search)
+
+    candidates = partial(_candidates, search, planes)
+    sketches = placed.select("id", "copies", "sketch", "packed_buckets")
+    visits = promising_visits(sketches.drop("copies"), _visits(placed, search), candidates)
+    visits = checkpoint(visits)
+    suspects = _with_vectors(sketches.join(visits, "id", "semi"), usable)
+    findings = tile_findings(suspects, visits, partial(_verified, search, candidates))
     near_hubs = placed.where(F.col("hub") != _NO_HUB).withColumnRenamed("hub", "clique")
-    findings = tile_findings(placed, visits, partial(_verified, search))
     findings = findings.unionByName(clique_findings(near_hubs))
-    return with_classes(items.select("id", "fingerprint"), classes, findings).select(
+    return with_classes(fingerprints, classes, findings).select(
         F.col("id").alias("vec_id"), "n_links", "component_id", "kept"
     )
 
@@ -144,12 +154,16 @@ def _fingerprinted(vectors: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     is_usable = F.forall(vector, lambda x: F.abs(x) < math.inf) & F.exists(vector, lambda x: x != 0)
     halves = [F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low")]
-    items = identified(vectors, "vec_id", "embedding").select(
+    return identified(vectors, "vec_id", "embedding").select(
         F.col("vec_id").cast("long").alias("id"),
         vector.alias("vector"),
         F.when(is_usable, F.struct(*halves)).alias("fingerprint"),
     )
-    return stored(items, "vectors")
+
+
+def _with_vectors(wanted: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Add ``vector`` to rows with an ``id``; if they are few, the vectors are not shuffled."""
+    return join_lookup(vectors, wanted, ["id"])
 
 
 def _scaled(vectors: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
@@ -168,30 +182,44 @@ def _by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBat
             yield part, np.divide(*_scaled(part["vector"]))
 
 
-def _with_buckets(vectors: DataFrame, search: Search, count: int) -> DataFrame:
-    """Add the ``sketch``, and ``buckets``: the vector's side of each hyperplane, per layout."""
-    layouts, planes = search.layouts_and_planes(count)
+def _bucket_type(planes: int) -> np.dtype:
+    return np.min_scalar_type(2**planes - 1)
+
+
+def _sketched(vectors: DataFrame, search: Search, layouts: int, planes: int) -> DataFrame:
+    """Replace each vector by its ``length``, its ``sketch`` and its ``buckets``.
+
+    A bucket is the vector's side of each hyperplane of one layout. ``packed_buckets`` holds the
+    same in as few bytes as they need, to travel with the sketch.
+    """
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, units in _by_length(batches):
             sides = units @ search.directions(1, units.shape[1], layouts * planes) > 0
             buckets = sides.reshape(-1, layouts, planes) @ (1 << np.arange(planes))
-            sketched = part.append_column("sketch", pack_rows(search.sketches(units)))
-            yield sketched.append_column("buckets", to_rows(buckets))
+            yield pa.record_batch(
+                {
+                    "id": part["id"],
+                    "length": np.full(len(part), units.shape[1], np.int32),
+                    "sketch": pack_rows(search.sketches(units)),
+                    "buckets": to_rows(buckets),
+                    "packed_buckets": pack_rows(buckets.astype(_bucket_type(planes))),
+                }
+            )
 
-    schema = f"{vectors.schema.toDDL()}, sketch binary, buckets array<long>"
-    return checkpoint(vectors.mapInArrow(place, schema))
+    schema = "id long, length int, sketch binary, buckets array<long>, packed_buckets binary"
+    return vectors.mapInArrow(place, schema)
 
 
-def _with_hubs(vectors: DataFrame, search: Search) -> DataFrame:
+def _with_hubs(placed: DataFrame, vectors: DataFrame, search: Search) -> DataFrame:
     """Add ``hub``: the number of a crowd's centre within half the threshold's angle, if any.
 
     Vectors that near one hub all link with each other, so they need not be compared, and a huge
     group of near copies costs time in proportion to its size.
     """
-    hubs = _crowd_centres(vectors, search)
+    hubs = _crowd_centres(placed, vectors, search)
     if not hubs:
-        return vectors.withColumn("hub", F.lit(_NO_HUB))
+        return placed.withColumn("hub", F.lit(_NO_HUB))
     least_cosine = math.cos(math.acos(search.threshold) / 2) + 1e-12
 
     def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,22 +228,24 @@ def _with_hubs(vectors: DataFrame, search: Search) -> DataFrame:
             for number, hub in enumerate(hubs):
                 if len(hub) == units.shape[1]:
                     nearest[(nearest == _NO_HUB) & (units @ hub >= least_cosine)] = number
-            yield part.append_column("hub", pa.array(nearest))
+            yield pa.record_batch({"id": part["id"], "hub": nearest})
 
-    return checkpoint(vectors.mapInArrow(attach, f"{vectors.schema.toDDL()}, hub int"))
+    return checkpoint(placed.join(vectors.mapInArrow(attach, "id long, hub int"), "id"))
 
 
-def _crowd_centres(vectors: DataFrame, search: Search) -> list[np.ndarray]:
+def _crowd_centres(placed: DataFrame, vectors: DataFrame, search: Search) -> list[np.ndarray]:
     """The mean directions of the first layout's most crowded buckets, fullest first."""
-    bucket = F.struct(F.array_size("vector").alias("length"), F.col("buckets")[0].alias("sides"))
-    vectors = vectors.select(bucket.alias("bucket"), "vector")
-    sizes = vectors.groupBy("bucket").count().where(F.col("count") > search.cell_rows)
-    crowded = sizes.orderBy(F.desc("count"), "bucket").limit(_MOST_HUBS)
+    bucket = F.struct("length", F.col("buckets")[0].alias("sides"))
+    members = placed.select("id", bucket.alias("bucket"))
+    sizes = members.groupBy("bucket").count().where(F.col("count") > search.cell_rows)
+    crowded = measure(sizes.orderBy(F.desc("count"), "bucket").limit(_MOST_HUBS))
+    if not crowded.rows:
+        return []
     norm = F.aggregate("vector", F.lit(0.0), F.hypot)
     # Whole numbers add up alike in any order, so the centres do not depend on partitioning.
     component = F.round(F.col("col") / F.col("norm") * 2**20).cast("long")
     centres = (
-        vectors.join(F.broadcast(crowded), "bucket")
+        _with_vectors(members.join(F.broadcast(crowded.frame), "bucket"), vectors)
         .withColumn("norm", norm)
         .select("bucket", "count", "norm", F.posexplode("vector"))
         .groupBy("bucket", "count", "pos")
@@ -229,10 +259,10 @@ def _crowd_centres(vectors: DataFrame, search: Search) -> list[np.ndarray]:
     return [total / np.linalg.norm(total) for total in sums if total.any()]
 
 
-def _visits(vectors: DataFrame, search: Search) -> DataFrame:
+def _visits(placed: DataFrame, search: Search) -> DataFrame:
     """In each layout, a vector meets all of its bucket but those that share its hub."""
-    bucket = F.struct("layout", F.array_size("vector").alias("length"), "sides").alias("bucket")
-    seats = vectors.select("*", F.posexplode("buckets").alias("layout", "sides")).select(
+    bucket = F.struct("layout", "length", "sides").alias("bucket")
+    seats = placed.select("*", F.posexplode("buckets").alias("layout", "sides")).select(
         "id", bucket, "hub"
     )
     parties = seats.groupBy("bucket", F.col("hub").alias("other_hub")).count()
@@ -249,20 +279,21 @@ def _visits(vectors: DataFrame, search: Search) -> DataFrame:
     )
 
 
-def _candidates(search: Search, left: pa.Table, right: pa.Table) -> np.ndarray:
+def _candidates(search: Search, planes: int, left: pa.Table, right: pa.Table) -> np.ndarray:
     """The pairs that collide often enough, and that no earlier layout has brought together."""
     sketches = (unpack_rows(side["sketch"], np.int8) for side in (left, right))
     passes = search.collisions(*sketches) >= search.least_collisions
     if left is right:
         np.fill_diagonal(passes, False)
     if passes.any():
-        own, theirs = from_rows(left["buckets"]), from_rows(right["buckets"])
+        packed = left["packed_buckets"], right["packed_buckets"]
+        own, theirs = (unpack_rows(buckets, _bucket_type(planes)) for buckets in packed)
         for earlier in range(left["group"][0]["layout"].as_py()):
             passes &= own[:, earlier, None] != theirs[:, earlier]
     return passes
 
 
-def _verified(search: Search, left: pa.Table, right: pa.Table) -> np.ndarray:
+def _verified(search: Search, candidates: Compare, left: pa.Table, right: pa.Table) -> np.ndarray:
     (queries, query_norms), (vectors, norms) = _scaled(left["vector"]), _scaled(right["vector"])
     cosines = queries @ vectors.T / (query_norms * norms.T)
-    return _candidates(search, left, right) & (cosines >= search.threshold)
+    return candidates(left, right) & (cosines >= search.threshold)
