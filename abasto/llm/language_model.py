@@ -1,28 +1,36 @@
 """Scoring documents with a maximum-entropy language model that is trained on the corpus.
 
-A text's tokens are its words, with A-Z in lower case, and one end. The commonest tokens are each a
-*symbol* of the ``MaxEnt`` model; the others share symbols by their last two bytes, and divide a
-symbol's probability in proportion to their smoothed counts. Unseen tokens keep the probability that
-smoothing gives them. So the model is a proper distribution over a vocabulary of any size.
+A text's tokens are its words, with A-Z in lower case, and one end. Every token seen in training is
+an outcome of its own, reached in steps that all take whole words as their context:
+
+1. ``MaxEnt`` predicts a *symbol*: one of the very commonest tokens, or a class of word endings.
+2. ``WordTrees`` lead from a shared symbol to a word of the *lexicon*, which every task holds, or to
+   a *shelf* of rarer words.
+3. A shelf's own tree leads to each of its words. Shelves stay in a table, and a larger corpus has
+   more of them.
+
+Unseen tokens keep the probability that smoothing gives them. So the model is a proper distribution
+over a vocabulary of any size.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abasto.llm.arrays import bucket_of, list_sums, mix, offsets_of, owners_of
+from abasto.llm.arrays import bucket_of, list_sums, mix, offsets_of, owners_of, run_starts
 from abasto.llm.batches import map_text_slices, sum_over_tasks, text_slices
 from abasto.llm.maxent import Design, MaxEnt, order_by_company
 from abasto.llm.tables import identified
+from abasto.llm.word_trees import WordTrees, contexts_of
 from abasto.llm.words import Words
-from abasto.operators.skew import join_lookup
 from abasto.session import checkpoint
 
 SMOOTHING = 0.1
@@ -30,6 +38,12 @@ _END = 0
 # The bit in each of two bytes by which an ASCII capital differs from its small letter.
 _CASE_BITS = 0x2020
 _TOKENS_PER_COUNT = 2_000_000
+_TOKENS_PER_SHELF = 500_000
+_WEIGHTS_PER_SHELVED_TOKEN = 4
+_TREE_WEIGHTS_PER_ROW = 64
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHELF_SCHEMA = "shelf long, mass double, tokens binary, counts binary, weights binary"
+_SUMS_SCHEMA = "doc_id long, n_tokens long, n_known long, log_counts double, gain double"
 
 
 @dataclass(frozen=True)
@@ -51,18 +65,23 @@ class _Tokens:
             words.counts + 1,
         )
 
+    @cached_property
+    def contexts(self) -> np.ndarray:
+        return contexts_of(self.hashes, self.lengths)
+
 
 @dataclass(frozen=True)
 class _Lexicon:
     """The commonest ``tokens`` with their ``counts``, most frequent first, which tasks look up.
 
     The first half of the ``numbering`` gives the symbols of the first tokens, and the second half
-    those of hashed endings.
+    those of hashed endings. A symbol's other tokens are dealt to its shelves by their hashes.
     """
 
     tokens: np.ndarray
     counts: np.ndarray
     numbering: np.ndarray
+    shelves_per_symbol: int = 1
 
     def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray]:
         """Each token's symbol, and its place in the lexicon or -1."""
@@ -74,18 +93,38 @@ class _Lexicon:
         shared = own + bucket_of(mix(endings), len(self.numbering) - own)
         return self.numbering[np.where((places >= 0) & (places < own), places, shared)]
 
+    def shelves(self, symbols: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        turns = bucket_of(hashes.view(np.uint64), self.shelves_per_symbol)
+        return symbols * self.shelves_per_symbol + turns
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.tokens)
 
 
 @dataclass(frozen=True)
-class LanguageModel:
-    """A fitted model. The counts of tokens beyond the ``lexicon`` stay in a table, ``rare``."""
+class _Steps:
+    """The steps that all tasks share. ``leaves`` is by place in the lexicon, and then by shelf."""
 
-    maxent: MaxEnt
     lexicon: _Lexicon
-    rare: DataFrame
+    leaves: np.ndarray
+    maxent: MaxEnt
+    trees: WordTrees
+
+    def look_up(self, tokens: _Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's symbol, its place in the lexicon or -1, and its leaf."""
+        symbols, places = self.lexicon.look_up(tokens)
+        shelved = len(self.lexicon.tokens) + self.lexicon.shelves(symbols, tokens.hashes)
+        return symbols, places, self.leaves[np.where(places >= 0, places, shelved)]
+
+
+@dataclass(frozen=True)
+class LanguageModel:
+    """A fitted model. The counts and weights of tokens beyond the lexicon are in ``shelves``."""
+
+    steps: _Steps
+    shelves: DataFrame
+    shelf_tasks: int
     symbol_masses: np.ndarray
     train_tokens: int
     distinct_tokens: int
@@ -105,15 +144,31 @@ def fit_language_model(
     own from the current weights, and the changes are averaged. The weights thus depend slightly on
     how the documents are partitioned; the counts do not. Tokens are told apart by 64-bit hashes.
 
-    At most ``lexicon_size`` tokens are sent to the tasks, which bounds memory but changes no score.
+    Every task holds up to ``design.symbols ** 2`` of the commonest tokens. The others are scored by
+    enough tasks for each to get about ``lexicon_size`` of them at most, which changes no score.
     Rows without an id are left out, and a repeated id counts once. Without documents, every token
     is unseen and has probability 1.
     """
-    design = design or Design()
     docs = identified(docs, "doc_id", "text")
+    with _releasing_shuffles(docs.sparkSession):
+        return _fit(docs, design or Design(), rounds, lexicon_size)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each job's shuffle when the job ends, so that they do not pile up on disk."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def _fit(docs: DataFrame, design: Design, rounds: int, lexicon_size: int) -> LanguageModel:
     counted = docs.select("text").mapInArrow(_count_tokens, "token long, ending int, count long")
     counts = checkpoint(counted.groupBy("token", "ending").agg(F.sum("count").alias("count")))
-    common, rare = _split_vocabulary(counts, lexicon_size, design.symbols // 2)
+    common, rare = _split_vocabulary(counts, design.symbols**2, design.symbols // 2)
     lexicon = _Lexicon(common["token"], common["count"], np.arange(design.symbols))
     order = order_by_company(_count_pairs(docs, lexicon), design)
     lexicon = replace(lexicon, numbering=np.argsort(order))
@@ -125,14 +180,21 @@ def fit_language_model(
     masses = np.concatenate([common["count"] + SMOOTHING, rest["count"] + SMOOTHING * rest["n"]])
     symbol_masses = np.bincount(symbols, masses, design.symbols)
 
-    maxent = MaxEnt.unigram(design, symbol_masses)
+    fullest = np.bincount(symbols[len(lexicon.tokens) :], rest["count"], design.symbols).max()
+    lexicon = replace(lexicon, shelves_per_symbol=int(fullest // _TOKENS_PER_SHELF) + 1)
+    shelves = checkpoint(_train_shelves(docs, lexicon))
+    shelved = _to_numpy(shelves.select("shelf", "mass"))
+    leaves, trees = _plant_trees(lexicon, symbols[: len(lexicon.tokens)], shelved, design)
+
+    steps = _Steps(lexicon, leaves, MaxEnt.unigram(design, symbol_masses), trees)
     for turn in range(rounds):
         share = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(rounds)) == turn)
-        maxent = _train_round(share, lexicon, maxent)
+        steps = _train_round(share, steps)
+    cores = docs.sparkSession.sparkContext.defaultParallelism
     return LanguageModel(
-        maxent,
-        lexicon,
-        rare.select("token", "count"),
+        steps,
+        shelves,
+        max(cores, math.ceil(rest["n"].sum() / lexicon_size)),
         symbol_masses,
         train_tokens=int(common["count"].sum() + rest["count"].sum()),
         distinct_tokens=len(lexicon.tokens) + int(rest["n"].sum()),
@@ -147,20 +209,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     empty, and has the end as its only token. Rows without an id are left out, a repeated id counts
     once, and no documents give no rows.
     """
-    parts = checkpoint(_score_parts(identified(docs, "doc_id", "text"), model))
-    is_known = F.col("count").isNotNull()
-    looked_up = join_lookup(parts.dropna(subset=["token"]), model.rare, ["token"], "left").select(
-        "doc_id",
-        "n_tokens",
-        F.when(is_known, F.col("n_tokens")).alias("n_known"),
-        (F.col("n_tokens") * F.log10(F.zeroifnull("count") + SMOOTHING)).alias("log_counts"),
-        F.when(is_known, F.col("gain")).alias("gain"),
-    )
-    in_lexicon = parts.where("token is null").withColumn("n_known", F.col("n_tokens"))
+    parts = _score_parts(identified(docs, "doc_id", "text"), model)
     log_total = math.log10(model.train_tokens + SMOOTHING * (model.distinct_tokens + 1))
     base_score = F.sum("log_counts") - F.sum("n_tokens") * log_total
     return (
-        looked_up.unionByName(in_lexicon.drop("token"))
+        _score_shelved(parts, model)
         .groupBy("doc_id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"),
@@ -229,55 +282,165 @@ def _count_pairs(docs: DataFrame, lexicon: _Lexicon) -> np.ndarray:
     return sum_over_tasks(docs.select("text"), count, (size, size), np.int64)
 
 
-def _train_round(docs: DataFrame, lexicon: _Lexicon, start: MaxEnt) -> MaxEnt:
+def _shelved(
+    lexicon: _Lexicon, tokens: _Tokens, symbols: np.ndarray, places: np.ndarray
+) -> dict[str, np.ndarray]:
+    rare = np.flatnonzero(places < 0)
+    return {
+        "shelf": lexicon.shelves(symbols[rare], tokens.hashes[rare]),
+        "token": tokens.hashes[rare],
+        "context": tokens.contexts[rare],
+    }
+
+
+def _shelf_tree(counts: np.ndarray) -> WordTrees:
+    weights = _WEIGHTS_PER_SHELVED_TOKEN * int(counts.sum())
+    return WordTrees.unigram(np.zeros(len(counts)), counts + SMOOTHING, weights)
+
+
+def _train_shelves(docs: DataFrame, lexicon: _Lexicon) -> DataFrame:
+    """A row for each shelf: its tokens in ascending order, their counts, and its tree's weights."""
+
+    def examples(part: pa.RecordBatch) -> dict:
+        tokens = _Tokens.of(part["text"])
+        return _shelved(lexicon, tokens, *lexicon.look_up(tokens))
+
+    def train(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("token", "ascending"), ("context", "ascending")])
+        tokens, counts = np.unique(rows["token"].to_numpy(), return_counts=True)
+        tree = _shelf_tree(counts).copy()
+        tree.learn(owners_of(counts), rows["context"].to_numpy())
+        arrays = {"tokens": tokens, "counts": counts, "weights": tree.weights.astype(np.float16)}
+        shelf = {"shelf": rows["shelf"][:1], "mass": [(counts + SMOOTHING).sum()]}
+        return pa.table(shelf | {name: [values.tobytes()] for name, values in arrays.items()})
+
+    rows = map_text_slices(docs.select("text"), examples, "shelf long, token long, context long")
+    return rows.groupBy("shelf").applyInArrow(train, _SHELF_SCHEMA)
+
+
+def _plant_trees(
+    lexicon: _Lexicon, symbols: np.ndarray, shelved: dict[str, np.ndarray], design: Design
+) -> tuple[np.ndarray, WordTrees]:
+    """The leaf of each of the lexicon's tokens and of each shelf, and a tree for each symbol."""
+    places = np.concatenate([np.arange(len(symbols)), len(symbols) + shelved["shelf"]])
+    groups = np.concatenate([symbols, shelved["shelf"] // lexicon.shelves_per_symbol])
+    masses = np.concatenate([lexicon.counts + SMOOTHING, shelved["mass"]])
+    order = np.lexsort((places, -masses, groups))
+    # Only unseen tokens fall to an empty shelf, and their leaf plays no part in their score.
+    leaves = np.zeros(len(symbols) + design.symbols * lexicon.shelves_per_symbol, np.int64)
+    leaves[places[order]] = np.arange(len(order))
+    weights = _TREE_WEIGHTS_PER_ROW * design.rows_per_feature
+    return leaves, WordTrees.unigram(groups[order], masses[order], weights)
+
+
+def _train_round(docs: DataFrame, start: _Steps) -> _Steps:
+    border = start.maxent.update_length
+    shared = docs.sparkSession.sparkContext.broadcast(start)
+
     def train(update: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
-        local = start.copy()
+        steps = shared.value
+        maxent, trees = steps.maxent.copy(), steps.trees.copy()
         for part in text_slices(batches):
             tokens = _Tokens.of(part["text"])
-            local.learn(lexicon.look_up(tokens)[0], tokens.lengths)
-        update += local.update_since(start)
+            symbols, _, leaves = steps.look_up(tokens)
+            maxent.learn(symbols, tokens.lengths, tokens.hashes)
+            trees.learn(leaves, tokens.contexts)
+        update[:border] += maxent.update_since(steps.maxent)
+        update[border:] += trees.update_since(steps.trees)
 
-    update = sum_over_tasks(docs.select("text"), train, (start.update_length,), np.float32)
-    return start.updated(update)
+    shape = (border + 2 * len(start.trees.weights),)
+    upper, lower = np.split(sum_over_tasks(docs.select("text"), train, shape, np.float32), [border])
+    shared.destroy()
+    return replace(start, maxent=start.maxent.updated(upper), trees=start.trees.updated(lower))
 
 
 def _score_parts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per document, a row for all its tokens in the lexicon and a row for each other ``token``.
 
     ``gain`` is by how much, in log10, the context makes those tokens likelier than their counts do.
+    For a token beyond the lexicon, it covers the way to its ``shelf``. The other rows need no
+    shelf, and have a negative one that only spreads them over the tasks.
     """
-    maxent, lexicon = model.maxent, model.lexicon
+    steps, lexicon = model.steps, model.steps.lexicon
     shares = model.symbol_masses / max(model.symbol_masses.sum(), 1)
     log_shares = np.log10(shares, where=shares > 0, out=np.zeros(len(shares)))
 
     def score(part: pa.RecordBatch) -> dict:
         tokens = _Tokens.of(part["text"])
-        symbols, places = lexicon.look_up(tokens)
-        gains = maxent.log10_chances(symbols, tokens.lengths) - log_shares[symbols]
+        symbols, places, leaves = steps.look_up(tokens)
+        gains = steps.maxent.log10_chances(symbols, tokens.lengths, tokens.hashes)
+        gains -= log_shares[symbols]
+        if len(lexicon.tokens):
+            gains += steps.trees.gains(leaves, tokens.contexts)
         doc_ids, is_common = part["doc_id"].cast(pa.int64()), places >= 0
 
         n_common = list_sums(is_common, offsets_of(tokens.lengths))
         log_counts = np.log10(lexicon.counts[places[is_common]] + SMOOTHING)
         common = {
             "doc_id": doc_ids,
-            "token": pa.nulls(len(part), pa.int64()),
             "n_tokens": n_common,
             "gain": list_sums(gains[is_common], offsets_of(n_common)),
             "log_counts": list_sums(log_counts, offsets_of(n_common)),
+            "shelf": np.full(len(part), -1 - doc_ids[0].as_py() % 2**31),
         }
         others = {
             "doc_id": doc_ids.take(owners_of(tokens.lengths)[~is_common]),
-            "token": tokens.hashes[~is_common],
             "gain": gains[~is_common],
+            **_shelved(lexicon, tokens, symbols, places),
         }
-        rare = (
-            pa.table(others)
-            .group_by(["doc_id", "token"], use_threads=False)
-            .aggregate([("gain", "count"), ("gain", "sum")])
-            .rename_columns({"gain_count": "n_tokens", "gain_sum": "gain"})
-        )
-        both = pa.concat_tables([pa.table(common), rare], promote_options="default")
-        return {name: both[name].combine_chunks() for name in common}
+        both = pa.concat_tables([pa.table(common), pa.table(others)], promote_options="default")
+        return {name: both[name].combine_chunks() for name in both.column_names}
 
-    schema = "doc_id long, token long, n_tokens long, gain double, log_counts double"
+    schema = (
+        "doc_id long, n_tokens long, gain double, log_counts double, "
+        "shelf long, token long, context long"
+    )
     return map_text_slices(docs, score, schema)
+
+
+def _score_shelved(parts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Finish the tokens beyond the lexicon. They stream past behind the row of their shelf."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shelf = None
+        for rows in _runs_of_shelves(batches):
+            if rows["n_tokens"][0].is_valid:
+                done = rows.select(["doc_id", "n_tokens", "log_counts", "gain"])
+                yield done.add_column(2, "n_known", rows["n_tokens"])
+                continue
+            if rows["tokens"][0].is_valid:
+                tokens = pd.Index(np.frombuffer(rows["tokens"][0].as_py(), np.int64))
+                counts = np.frombuffer(rows["counts"][0].as_py(), np.int64)
+                weights = np.frombuffer(rows["weights"][0].as_py(), np.float16).astype(np.float32)
+                tree = replace(_shelf_tree(counts), weights=weights)
+                shelf, rows = rows["shelf"][0].as_py(), rows.slice(1)
+            seen, gains = np.zeros(len(rows)), np.zeros(len(rows))
+            if len(rows) and rows["shelf"][0].as_py() == shelf:
+                leaves = tokens.get_indexer(rows["token"].to_numpy())
+                known = np.flatnonzero(leaves >= 0)
+                seen[known] = counts[leaves[known]]
+                gains[known] = rows["gain"].to_numpy()[known]
+                gains[known] += tree.gains(leaves[known], rows["context"].to_numpy()[known])
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "n_tokens": np.ones(len(rows), np.int64),
+                    "n_known": (seen > 0).astype(np.int64),
+                    "log_counts": np.log10(seen + SMOOTHING),
+                    "gain": gains,
+                }
+            )
+
+    return (
+        parts.unionByName(model.shelves.drop("mass"), allowMissingColumns=True)
+        .repartition(model.shelf_tasks, "shelf")
+        .sortWithinPartitions(F.col("shelf") * 2 + F.col("tokens").isNull().cast("long"))
+        .mapInArrow(score, _SUMS_SCHEMA)
+    )
+
+
+def _runs_of_shelves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        starts = np.flatnonzero(run_starts(batch["shelf"].to_numpy()))
+        for start, length in zip(starts, np.diff(starts, append=len(batch)), strict=True):
+            yield batch.slice(start, length)

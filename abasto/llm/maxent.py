@@ -4,6 +4,8 @@ Symbols are numbered so that each class is a run of ``class_size`` of them. The
 class and then the symbol within it (Goodman, 2001). Each of the two steps adds up one row of
 weights per feature of the context, found by hashing (Mikolov et al., 2011), on top of the log
 frequencies. With all weights zero it is therefore the unigram model.
+
+Where several words share a symbol, their hashes are given as ``words`` and make up the contexts.
 """
 
 from dataclasses import dataclass
@@ -11,11 +13,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from abasto.llm.arrays import ranges
+from abasto.llm.arrays import GOLDEN, bucket_of, mix, ranges
 
 
 class Feature(NamedTuple):
-    """The symbols, or only their classes, that lie these ``distances`` before the predicted one."""
+    """The words, or only their classes, that lie these ``distances`` before the predicted one."""
 
     distances: tuple[int, ...]
     of_classes: bool = False
@@ -130,19 +132,23 @@ class MaxEnt:
         steps = (_Softmax(s.log_priors, s.weights.copy(), s.used.astype(float)) for s in self.steps)
         return MaxEnt(self.design, tuple(steps))
 
-    def log10_chances(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    def log10_chances(
+        self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
+    ) -> np.ndarray:
         """log10 P(symbol | those before it) in sequences of these ``lengths``, laid end to end."""
         logs = np.zeros(len(symbols))
-        for step, examples in zip(self.steps, self._examples(symbols, lengths), strict=True):
+        for step, examples in zip(self.steps, self._examples(symbols, lengths, words), strict=True):
             for start in range(0, len(symbols), _BATCH_SYMBOLS):
                 chosen = slice(start, start + _BATCH_SYMBOLS)
                 logs[chosen] += step.log10_chances(examples.batch(chosen))
         return logs
 
-    def learn(self, symbols: np.ndarray, lengths: np.ndarray) -> None:
+    def learn(
+        self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None = None
+    ) -> None:
         """Take gradient steps that use every symbol once, in batches that span the sequences."""
         batches = -(-len(symbols) // _BATCH_SYMBOLS)
-        for step, examples in zip(self.steps, self._examples(symbols, lengths), strict=True):
+        for step, examples in zip(self.steps, self._examples(symbols, lengths, words), strict=True):
             for first in range(batches):
                 step.descend(examples.batch(slice(first, None, batches)))
 
@@ -170,24 +176,29 @@ class MaxEnt:
             steps.append(_Softmax(step.log_priors, step.weights + moves.astype(np.float32), used))
         return MaxEnt(self.design, tuple(steps))
 
-    def _examples(self, symbols: np.ndarray, lengths: np.ndarray) -> list[_Examples]:
+    def _examples(
+        self, symbols: np.ndarray, lengths: np.ndarray, words: np.ndarray | None
+    ) -> list[_Examples]:
         design, positions, symbols = self.design, ranges(0, lengths), symbols.astype(np.uint32)
         classes = symbols // design.class_size
+        words = mix(symbols) if words is None else words.view(np.uint64)
 
         def rows(features: tuple[Feature, ...], given: np.ndarray) -> np.ndarray:
-            """Hash each context by reading it as a number, in which 0 stands for no symbol yet.
+            """Hash each context by reading it as a number, in which 0 stands for no word yet.
 
-            A feature with fewer contexts than rows thus has no collisions, and stays in cache.
+            A feature of classes with fewer contexts than rows thus has no collisions. Features of
+            words each have a base of their own, so words that collide in one differ in the others.
             """
+            size = design.rows_per_feature
             found = np.empty((len(features), len(symbols)), np.uint32)
             for number, feature in enumerate(features):
-                values = classes if feature.of_classes else symbols
-                base = (design.classes if feature.of_classes else design.symbols) + 1
+                values = classes + 1 if feature.of_classes else words
+                base = design.classes + 1 if feature.of_classes else GOLDEN + np.uint64(2 * number)
                 context = given
                 for distance in feature.distances:
-                    earlier = np.roll(values + 1, distance) * (positions >= distance)
-                    context = context * base + earlier
-                found[number] = context % design.rows_per_feature + number * design.rows_per_feature
+                    context = context * base + np.roll(values, distance) * (positions >= distance)
+                row = context % size if feature.of_classes else bucket_of(context * base, size)
+                found[number] = row + number * size
             return found
 
         nothing, members = np.zeros_like(classes), symbols - classes * design.class_size
