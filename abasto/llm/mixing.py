@@ -6,27 +6,24 @@ Serving the earliest deadline first meets them all, so in every prefix of the mi
 less than one block away from its target.
 """
 
-import heapq
-import math
-from bisect import bisect_left
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Iterator, Mapping
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abasto.errors import InputError
+from abasto.llm.scheduling import extend_lows, range_lows, range_turns, served_before, whole_shares
 from abasto.llm.tables import identified
 from abasto.operators.frames import empty_table
 from abasto.operators.ordering import running_total
-from abasto.session import checkpoint
+from abasto.session import ROWS_PER_TASK, checkpoint, limit, shuffle_tasks
 
 Weights = Mapping[str | None, float]
 
 MOST_SOURCES = 10_000
-# The schedule repeats. Weights that would need a longer period than this are rounded.
-LONGEST_PERIOD = 100_000
+_TURN_COLUMNS = ("number", "block", "release", "deadline", "slot")
 
 MIXTURE_SCHEMA = (
     "doc_id long, source string, target_weight double, epoch long, start long, length long, "
@@ -49,32 +46,6 @@ def tempered_weights(sizes: Weights, exponent: float = 0.5, most_epochs: float =
     return weights
 
 
-def whole_shares(weights: Sequence[float]) -> list[int]:
-    """Positive whole numbers in the proportions of ``weights``: the slots per period."""
-    total = sum(weights)
-    ratios = [Fraction(weight / total).limit_denominator(LONGEST_PERIOD) for weight in weights]
-    period = math.lcm(*(ratio.denominator for ratio in ratios))
-    if period > LONGEST_PERIOD or not all(ratios):
-        period = LONGEST_PERIOD
-    return [max(1, round(ratio * period)) for ratio in ratios]
-
-
-def period_slots(shares: Sequence[int]) -> list[list[int]]:
-    """The slots that each source gets in one period; equal deadlines go to the earlier source."""
-    period = sum(shares)
-    slots: list[list[int]] = [[] for _ in shares]
-    unreleased, released = [(0, source) for source in range(len(shares))], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            source = heapq.heappop(unreleased)[1]
-            deadline = -(-(len(slots[source]) + 1) * period // shares[source])
-            heapq.heappush(released, (deadline, source))
-        source = heapq.heappop(released)[1]
-        slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
-    return slots
-
-
 def mix_sources(
     docs: DataFrame,
     weights: Weights | None = None,
@@ -117,23 +88,18 @@ def mix_sources(
     queued = running_total(shuffled, ["number"], ["draw", "doc_id"], F.col("size"), "end")
     parts = _cut_into_blocks(queued.join(F.broadcast(sources), "number"), block_size)
 
-    slot = F.expr("block div share * period + slot_in_period")
-    return (
-        parts.withColumn("turn", F.col("block") % F.col("share"))
-        .join(F.broadcast(turns), ["number", "turn"])
-        .select(
-            F.col("doc_id").cast("long"),
-            F.col("name").alias("source"),
-            (F.col("share") / F.col("period")).alias("target_weight"),
-            "epoch",
-            "start",
-            "length",
-            "block",
-            F.expr("block * period div share").alias("release"),
-            F.expr("((block + 1) * period + share - 1) div share").alias("deadline"),
-            slot.alias("slot"),
-            (slot * block_size + F.col("offset")).alias("position"),
-        )
+    return parts.join(turns, ["number", "block"]).select(
+        F.col("doc_id").cast("long"),
+        F.col("name").alias("source"),
+        "target_weight",
+        "epoch",
+        "start",
+        "length",
+        "block",
+        "release",
+        "deadline",
+        "slot",
+        (F.col("slot") * block_size + F.col("offset")).alias("position"),
     )
 
 
@@ -147,29 +113,43 @@ def _source_sizes(sized: DataFrame) -> dict[str | None, int]:
 def _schedule(
     spark: SparkSession, weights: Weights, sizes: Mapping[str | None, int], slots: int
 ) -> tuple[DataFrame, DataFrame]:
-    """A row for each weighted source, and a row for each slot of one period."""
+    """A row for each weighted source, and a row for each slot, made range by range in tasks."""
     absent = [name for name, weight in weights.items() if weight > 0 and name not in sizes]
     names = [name for name in sizes if weights.get(name, 0) > 0]
     if absent or not names:
         raise InputError(f"There are no documents of the weighted source(s) {absent}")
 
     shares = whole_shares([weights[name] for name in names])
-    schedule, period = period_slots(shares), sum(shares)
-    periods, rest = divmod(slots, period)
+    period, step = sum(shares), limit(spark, ROWS_PER_TASK)
+    tasks = min(-(-slots // step), max(shuffle_tasks(spark), spark.sparkContext.defaultParallelism))
+    starts = spark.range(0, slots, step, max(1, tasks))
+
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+        for batch in batches:
+            yield from ((start, min(start + step, slots)) for start in batch["id"].to_pylist())
+
+    def find_lows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start, end in spans(batches):
+            yield pa.record_batch({"start": [start], "lows": [range_lows(shares, start, end)]})
+
+    found = starts.mapInArrow(find_lows, "start long, lows array<array<long>>").collect()
+    lows = list(accumulate((row.lows for row in sorted(found)), extend_lows, initial=[]))
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for start, end in spans(batches):
+            columns = zip(*range_turns(shares, start, end, lows[start // step]), strict=True)
+            yield pa.record_batch(dict(zip(_TURN_COLUMNS, columns, strict=True)))
+
     sources = {
         "number": range(len(names)),
         "name": pa.array(names, pa.string()),
         "source_size": [sizes[name] for name in names],
-        "share": shares,
-        "period": [period] * len(names),
-        "blocks": [periods * len(own) + bisect_left(own, rest) for own in schedule],
+        "target_weight": [share / period for share in shares],
+        "blocks": served_before(shares, max(slots, 0), lows[-1]),
     }
-    own_slots = pa.table({"number": range(len(names)), "slots": schedule})
-    turns = F.posexplode("slots").alias("turn", "slot_in_period")
-    return (
-        spark.createDataFrame(pa.table(sources)),
-        spark.createDataFrame(own_slots).select("number", turns),
-    )
+    turns = starts.mapInArrow(assign, ", ".join(f"{name} long" for name in _TURN_COLUMNS))
+    # Spark sizes the turns by the few starts behind them, and would broadcast them all.
+    return spark.createDataFrame(pa.table(sources)), turns.hint("merge")
 
 
 def _cut_into_blocks(queued: DataFrame, block_size: int) -> DataFrame:

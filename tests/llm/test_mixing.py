@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from abasto.errors import InputError
 from abasto.llm import queries
-from abasto.llm.mixing import mix_sources, period_slots, tempered_weights, whole_shares
+from abasto.llm.mixing import mix_sources, tempered_weights
+from abasto.llm.scheduling import extend_lows, range_lows, range_turns, whole_shares
 from tests.llm.corpus import with_odd_ids
 from tests.support import data_folder, frame, tuples
 
@@ -36,7 +37,9 @@ def assert_is_fair(mixture, block_size: int) -> list:
 
 @given(st.lists(st.integers(1, 60), min_size=1, max_size=12))
 def test_every_block_is_placed_between_its_release_and_its_deadline(shares):
-    period, slots = sum(shares), period_slots(shares)
+    period, slots = sum(shares), [[] for _ in shares]
+    for source, *_, slot in range_turns(shares, 0, period, []):
+        slots[source].append(slot)
     assert sorted(slot for own in slots for slot in own) == list(range(period))
     for share, own in zip(shares, slots, strict=True):
         assert len(own) == share
@@ -44,11 +47,31 @@ def test_every_block_is_placed_between_its_release_and_its_deadline(shares):
             assert block * period // share <= slot < -(-(block + 1) * period // share)
 
 
-def test_simple_weights_are_kept_exactly_and_others_closely():
+@given(st.lists(st.floats(1e-3, 1), min_size=1, max_size=12), st.integers(1, 70))
+def test_ranges_of_any_length_give_the_same_schedule(weights, step):
+    shares, lows, turns = whole_shares([weight**3 for weight in weights]), [], []
+    for start in range(0, 300, step):
+        turns += range_turns(shares, start, start + step, lows)
+        lows = extend_lows(lows, range_lows(shares, start, start + step))
+    assert turns == list(range_turns(shares, 0, len(turns), []))
+
+
+def test_all_weights_are_kept_exactly():
     assert whole_shares([0.5, 1 / 3, 1 / 6]) == [3, 2, 1]
     shares = whole_shares([2**0.5, 3**0.5, 1e-9])
-    assert shares[0] / shares[1] == pytest.approx((2 / 3) ** 0.5, rel=1e-4)
-    assert shares[2] == 1
+    assert shares[0] / shares[1] == 2**0.5 / 3**0.5
+    assert shares[2] / shares[0] == 1e-9 / 2**0.5
+
+
+def test_a_long_mixture_does_not_drift_from_the_weights_asked_for(spark):
+    weights, total = {"a": 2**0.5, "b": 3**0.5, "c": 4e-6}, 1_000_000
+    mixture = mix_sources(sources(spark, a=50, b=50, c=1), weights, total_size=total)
+    drawn = mixture.groupBy("source", "target_weight").count().collect()
+    assert sum(count for *_, count in drawn) == total
+    for source, target_weight, count in drawn:
+        asked = weights[source] / sum(weights.values())
+        assert abs(count - asked * total) < 1
+        assert target_weight == pytest.approx(asked, rel=1e-12)
 
 
 def test_tempering_favours_small_sources_up_to_a_point():
