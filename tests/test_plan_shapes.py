@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from abasto.operators import skew
+from abasto.operators import panel, skew
 from abasto.operators.cleaning import quantity_tally
 from abasto.queries import cleaning, demand, forecasts, inputs, orders
 from abasto.sources.exports import split_records
@@ -40,6 +40,12 @@ def test_the_dense_panel_is_never_shuffled(plan, query):
     assert not re.search("Exchange hashpartitioning", above_densifying)
 
 
+def test_the_panel_has_tasks_in_proportion_to_its_dense_rows(spark, data_dir, monkeypatch):
+    rows = inputs.panel(spark, data_dir).count()
+    monkeypatch.setattr(panel, "_PANEL_ROWS_PER_TASK", rows // 40)
+    assert inputs.feature_rows(spark, data_dir).rdd.getNumPartitions() > 40
+
+
 def test_each_task_keeps_only_its_last_lines_per_product(plan):
     assert re.search(r"WindowGroupLimit .* 3, Partial", plan(orders.recent_order_state))
 
