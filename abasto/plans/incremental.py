@@ -148,13 +148,15 @@ def _merged_days(store: StoredTables, sales: DataFrame, load_id: str) -> DataFra
     added = daily_totals(sales)
     amounts = [name for name in added.columns if name not in keys]
     stored = near_values(store.read(DAILY_TOTALS), "sale_date", sales.select("sale_date"))
-    change = F.when(F.count("load_id") == 0, INSERTED).when(F.count("*") > 1, UPDATED)
-    return (
-        added.unionByName(stored, allowMissingColumns=True)
-        .groupBy(*keys)
-        .agg(*(F.sum(name).alias(name) for name in amounts), change.alias("change_kind"))
-        .dropna(subset=["change_kind"])
-        .withColumn("load_id", F.lit(load_id))
+    held = stored.select(*keys, F.struct(*amounts).alias("held"))
+    totals = (
+        F.coalesce(F.col(name) + F.col(f"held.{name}"), name, f"held.{name}").alias(name)
+        for name in amounts
+    )
+    change = F.when(F.isnull("held"), INSERTED).otherwise(UPDATED)
+    # Grouping the totals a second time would keep every day in two more hash tables.
+    return added.join(held, keys, "left").select(
+        *keys, *totals, change.alias("change_kind"), F.lit(load_id).alias("load_id")
     )
 
 
