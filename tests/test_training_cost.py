@@ -4,7 +4,7 @@ import pytest
 
 from abasto.models.boosting import DemandModel, Settings, TrainingSet
 from abasto.models.tuning import Search
-from abasto.operators.features import training_features
+from abasto.operators.features import leak_free_features, training_features
 from abasto.operators.panel import build_panel
 from abasto.plans import training as jobs
 from abasto.session import cached
@@ -73,3 +73,13 @@ def test_the_training_job_reads_its_rows_from_the_cache(sales, tmp_path, fitted_
     holdout = jobs.train(sales, str(tmp_path), ONE_TRIAL, jobs.FeatureRules(more_than=0))
     assert holdout.count() == 3 * 28
     assert_cached_in_place(fitted_plans, 1)
+
+
+def test_leak_free_features_sort_the_dense_panel_once(panel):
+    plan = physical_plan(leak_free_features(panel))
+    assert plan.partition("Generate explode(sequence")[0].count("Sort [product") == 1
+
+
+def test_publishing_reads_its_rows_from_the_cache(panel, tmp_path, fitted_plans):
+    assert jobs.publish_model(panel, str(tmp_path), STUMP).count() == 1
+    assert_cached_in_place(fitted_plans, 1)
