@@ -83,3 +83,8 @@ def test_leak_free_features_sort_the_dense_panel_once(panel):
 def test_publishing_reads_its_rows_from_the_cache(panel, tmp_path, fitted_plans):
     assert jobs.publish_model(panel, str(tmp_path), STUMP).count() == 1
     assert_cached_in_place(fitted_plans, 1)
+
+
+def test_the_holdout_forecast_leaves_the_panel_where_it_is(panel, tmp_path, fitted_plans):
+    assert jobs.forecast_holdout(panel, str(tmp_path), STUMP).count() == 3 * 30
+    assert_cached_in_place(fitted_plans, 1)
