@@ -7,6 +7,7 @@ from abasto.models.tuning import Search
 from abasto.operators.features import leak_free_features, training_features
 from abasto.operators.panel import build_panel
 from abasto.plans import training as jobs
+from abasto.queries import inputs, training
 from abasto.session import cached
 from tests.support import fail, physical_plan
 
@@ -88,3 +89,9 @@ def test_publishing_reads_its_rows_from_the_cache(panel, tmp_path, fitted_plans)
 def test_the_holdout_forecast_leaves_the_panel_where_it_is(panel, tmp_path, fitted_plans):
     assert jobs.forecast_holdout(panel, str(tmp_path), STUMP).count() == 3 * 30
     assert_cached_in_place(fitted_plans, 1)
+
+
+def test_cross_validation_reads_its_rows_from_the_cache(spark, panel, fitted_plans, monkeypatch):
+    monkeypatch.setattr(inputs, "panel", lambda *_: panel)
+    assert training.cross_validate_model(spark, "unread").count() == 3 * 98
+    assert_cached_in_place(fitted_plans, 1)
