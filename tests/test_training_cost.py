@@ -95,3 +95,8 @@ def test_cross_validation_reads_its_rows_from_the_cache(spark, panel, fitted_pla
     monkeypatch.setattr(inputs, "panel", lambda *_: panel)
     assert training.cross_validate_model(spark, "unread").count() == 3 * 98
     assert_cached_in_place(fitted_plans, 1)
+
+
+def test_comparing_leakage_leaves_the_panel_where_it_is(panel, tmp_path, fitted_plans):
+    assert jobs.compare_leakage(panel, str(tmp_path), STUMP).count() == 3 * 28
+    assert_cached_in_place(fitted_plans, 2)
