@@ -2,6 +2,7 @@
 
 import pytest
 
+from abasto.functions import rolling
 from abasto.models.boosting import DemandModel, Settings, TrainingSet
 from abasto.models.tuning import Search
 from abasto.operators.features import leak_free_features, training_features
@@ -9,7 +10,7 @@ from abasto.operators.panel import build_panel
 from abasto.plans import training as jobs
 from abasto.queries import inputs, training
 from abasto.session import cached
-from tests.support import fail, physical_plan
+from tests.support import fail, physical_plan, tuples
 
 STUMP = Settings(tree_count=1, max_depth=1)
 ONE_TRIAL = Search(trials=1, tree_count=(1, 1), max_depth=(1, 1))
@@ -100,3 +101,15 @@ def test_cross_validation_reads_its_rows_from_the_cache(spark, panel, fitted_pla
 def test_comparing_leakage_leaves_the_panel_where_it_is(panel, tmp_path, fitted_plans):
     assert jobs.compare_leakage(panel, str(tmp_path), STUMP).count() == 3 * 28
     assert_cached_in_place(fitted_plans, 2)
+
+
+def test_comparing_windows_leaves_the_panel_where_it_is(panel, tmp_path, fitted_plans):
+    assert jobs.compare_windows(panel, str(tmp_path), STUMP).count() == 3 * 3 * 30
+    assert_cached_in_place(fitted_plans, 3)
+
+
+def test_a_long_window_is_added_in_a_loop_with_the_same_result(panel, monkeypatch):
+    looped = leak_free_features(panel, window=28)
+    assert "aggregate(array(" in physical_plan(looped)
+    monkeypatch.setattr(rolling, "_MOST_WRITTEN_TERMS", 28)
+    assert tuples(looped) == tuples(leak_free_features(panel, window=28))
