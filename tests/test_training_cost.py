@@ -113,3 +113,8 @@ def test_a_long_window_is_added_in_a_loop_with_the_same_result(panel, monkeypatc
     assert "aggregate(array(" in physical_plan(looped)
     monkeypatch.setattr(rolling, "_MOST_WRITTEN_TERMS", 28)
     assert tuples(looped) == tuples(leak_free_features(panel, window=28))
+
+
+def test_the_backtest_reads_its_rows_from_the_cache(panel, tmp_path, fitted_plans):
+    assert jobs.backtest(panel, str(tmp_path), STUMP).count() == 3 * 3 * 30
+    assert_cached_in_place(fitted_plans, 3)
