@@ -10,6 +10,7 @@ from abasto.operators.panel import build_panel
 from abasto.plans import training as jobs
 from abasto.queries import inputs, training
 from abasto.session import cached
+from abasto.streaming.serving import retrain_on_arrival
 from tests.support import fail, physical_plan, tuples
 
 STUMP = Settings(tree_count=1, max_depth=1)
@@ -118,3 +119,12 @@ def test_a_long_window_is_added_in_a_loop_with_the_same_result(panel, monkeypatc
 def test_the_backtest_reads_its_rows_from_the_cache(panel, tmp_path, fitted_plans):
     assert jobs.backtest(panel, str(tmp_path), STUMP).count() == 3 * 3 * 30
     assert_cached_in_place(fitted_plans, 3)
+
+
+def test_retraining_reads_its_rows_from_the_cache(spark, sales, tmp_path, fitted_plans):
+    sales.write.parquet(f"{tmp_path}/sales")
+    arriving = spark.readStream.schema(sales.schema).parquet(f"{tmp_path}/sales")
+    rules = jobs.FeatureRules(more_than=0)
+    retrain_on_arrival(arriving, f"{tmp_path}/models", STUMP, rules).awaitTermination()
+    [plan] = fitted_plans
+    assert "InMemoryTableScan" in plan
